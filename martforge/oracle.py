@@ -1,5 +1,28 @@
 """Reference SQL (DuckDB dialect) stating what some jobs return, over the
-delivered tables registered as views under their own names.  Used as an
-independent check of the Spark jobs."""
+delivered tables registered as views under their own names.  Each statement
+lives beside the job it checks; this module only collects them by job name."""
 
-ORACLE_SQL: dict[str, str] = {}
+from martforge.plans import quality as _q
+from martforge.plans import quarantine as _qr
+from martforge.plans import source_reports as _s
+from martforge.sources import feeds as _f
+
+ORACLE_SQL: dict[str, str] = {
+    "line_measures": _s.LINE_MEASURES_SQL,
+    "invoice_totals_from_lines": _s.INVOICE_TOTALS_FROM_LINES_SQL,
+    "product_pricing_attributes": _s.PRODUCT_PRICING_ATTRIBUTES_SQL,
+    "table_row_counts": _s.TABLE_ROW_COUNTS_SQL,
+    "late_line_arrivals": _s.LATE_LINE_ARRIVALS_SQL,
+    "basket_size_distribution": _s.BASKET_SIZE_DISTRIBUTION_SQL,
+    "feed_name_resolution": _f.FEED_NAME_RESOLUTION_SQL,
+    "products_upsert": _f.PRODUCTS_UPSERT_SQL,
+    "customers_upsert": _f.CUSTOMERS_UPSERT_SQL,
+    "product_price_history": _f.PRODUCT_PRICE_HISTORY_SQL,
+    "dq_primary_key": _q.DQ_PRIMARY_KEY_SQL,
+    "dq_foreign_key": _q.DQ_FOREIGN_KEY_SQL,
+    "dq_unique": _q.DQ_UNIQUE_SQL,
+    "dq_check_range": _q.DQ_CHECK_RANGE_SQL,
+    "dq_check_domain": _q.DQ_CHECK_DOMAIN_SQL,
+    "dq_header_vs_lines": _q.DQ_HEADER_VS_LINES_SQL,
+    "quarantine_lines": _qr.QUARANTINE_LINES_SQL,
+}

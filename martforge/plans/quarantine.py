@@ -41,3 +41,23 @@ def value_check_failures(lines: DataFrame) -> DataFrame:
               .when(~F.col("tax_rate").between(0, 100), "bad_tax"))
     return lines.withColumn("reason", reason).filter(F.col("reason").isNotNull()).select(
         *LINE_COLUMNS, "reason")
+
+
+# Reference SQL (DuckDB) over the delivered tables.
+QUARANTINE_LINES_SQL = """
+WITH l AS (SELECT DISTINCT * FROM invoice_lines),
+k AS (SELECT sale_id, line_number, MIN(item_id) AS kept FROM l GROUP BY 1, 2),
+r AS (SELECT l.*, CASE
+        WHEN l.item_id <> k.kept THEN 'repeated_line'
+        WHEN l.quantity <= 0 THEN 'bad_quantity'
+        WHEN l.unit_price < 0 THEN 'bad_price'
+        WHEN NOT (l.discount_pct BETWEEN 0 AND 100) THEN 'bad_discount'
+        WHEN NOT (l.tax_rate BETWEEN 0 AND 100) THEN 'bad_tax'
+        WHEN NOT EXISTS (SELECT 1 FROM invoices i WHERE i.sale_id = l.sale_id) THEN 'no_invoice'
+        WHEN NOT EXISTS (SELECT 1 FROM products p WHERE p.product_id = l.product_id)
+         AND NOT EXISTS (SELECT 1 FROM product_updates u WHERE u.product_id = l.product_id) THEN 'unknown_product'
+      END AS reason
+      FROM l JOIN k USING (sale_id, line_number))
+SELECT item_id, sale_id, product_id, line_number, quantity, unit_price, discount_pct, tax_rate,
+       created_at, reason FROM r WHERE reason IS NOT NULL
+"""

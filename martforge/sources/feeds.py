@@ -188,3 +188,64 @@ def source_as_of(raw: dict[str, DataFrame], cutoff) -> tuple[dict[str, DataFrame
                                      "invoice_lines"),
     }
     return state, quarantine
+
+
+# Reference SQL (DuckDB) over the delivered tables.
+FEED_NAME_RESOLUTION_SQL = """
+WITH f AS (SELECT DISTINCT * FROM product_updates),
+n AS (SELECT s.subcategory_id, s.subcategory_name, c.category_name
+      FROM subcategories s JOIN categories c USING (category_id))
+SELECT f.product_id, f.updated_at, f.category_name, f.subcategory_name, n.subcategory_id,
+       n.subcategory_id IS NOT NULL AS matched
+FROM f LEFT JOIN n ON f.category_name = n.category_name AND f.subcategory_name = n.subcategory_name
+"""
+
+PRODUCTS_UPSERT_SQL = """
+WITH n AS (SELECT s.subcategory_id AS sid, s.subcategory_name, c.category_name
+           FROM subcategories s JOIN categories c USING (category_id)),
+f AS (SELECT DISTINCT f.*, n.sid FROM product_updates f
+      JOIN n ON f.category_name = n.category_name AND f.subcategory_name = n.subcategory_name
+      WHERE f.updated_at < TIMESTAMP '2026-01-01'),
+l AS (SELECT * FROM f QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY updated_at DESC) = 1)
+SELECT COALESCE(l.product_id, p.product_id) AS product_id,
+  CASE WHEN l.product_id IS NOT NULL THEN l.sid ELSE p.subcategory_id END AS subcategory_id,
+  CASE WHEN l.product_id IS NOT NULL THEN l.product_code ELSE p.product_code END AS product_code,
+  CASE WHEN l.product_id IS NOT NULL THEN l.product_name ELSE p.product_name END AS product_name,
+  CASE WHEN l.product_id IS NOT NULL THEN l.unit_price ELSE p.unit_price END AS unit_price,
+  CASE WHEN l.product_id IS NOT NULL THEN l.cost_price ELSE p.cost_price END AS cost_price,
+  CASE WHEN l.product_id IS NOT NULL THEN l.unit_of_measure ELSE p.unit_of_measure END AS unit_of_measure,
+  CASE WHEN l.product_id IS NOT NULL THEN l.is_active ELSE p.is_active END AS is_active,
+  CASE WHEN l.product_id IS NOT NULL THEN l.updated_at ELSE p.updated_at END AS updated_at
+FROM products p FULL JOIN l ON p.product_id = l.product_id
+"""
+
+CUSTOMERS_UPSERT_SQL = """
+WITH f AS (SELECT DISTINCT * FROM customer_updates WHERE updated_at < TIMESTAMP '2026-01-01'),
+first AS (SELECT customer_id, MIN(updated_at) AS first_at FROM f GROUP BY 1),
+l AS (SELECT * FROM f QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY updated_at DESC) = 1)
+SELECT COALESCE(l.customer_id, c.customer_id) AS customer_id,
+  CASE WHEN l.customer_id IS NOT NULL THEN l.customer_code ELSE c.customer_code END AS customer_code,
+  CASE WHEN l.customer_id IS NOT NULL THEN l.first_name ELSE c.first_name END AS first_name,
+  CASE WHEN l.customer_id IS NOT NULL THEN l.last_name ELSE c.last_name END AS last_name,
+  CASE WHEN l.customer_id IS NOT NULL THEN l.email ELSE c.email END AS email,
+  CASE WHEN l.customer_id IS NOT NULL THEN l.phone ELSE c.phone END AS phone,
+  CASE WHEN l.customer_id IS NOT NULL THEN l.gender ELSE c.gender END AS gender,
+  CASE WHEN l.customer_id IS NOT NULL THEN l.birth_date ELSE c.birth_date END AS birth_date,
+  CASE WHEN l.customer_id IS NOT NULL THEN l.region_id ELSE c.region_id END AS region_id,
+  CASE WHEN l.customer_id IS NOT NULL THEN l.customer_since ELSE c.customer_since END AS customer_since,
+  CASE WHEN l.customer_id IS NOT NULL THEN l.is_active ELSE c.is_active END AS is_active,
+  COALESCE(c.created_at, first.first_at) AS created_at,
+  CASE WHEN l.customer_id IS NOT NULL THEN l.updated_at ELSE c.updated_at END AS updated_at
+FROM customers c FULL JOIN l ON c.customer_id = l.customer_id
+LEFT JOIN first ON first.customer_id = COALESCE(l.customer_id, c.customer_id)
+"""
+
+PRODUCT_PRICE_HISTORY_SQL = """
+WITH s AS (SELECT product_id, unit_price, updated_at, 0 AS src FROM products
+           UNION ALL
+           SELECT DISTINCT product_id, unit_price, updated_at, 1 AS src FROM product_updates),
+p AS (SELECT *, lag(unit_price) OVER (PARTITION BY product_id ORDER BY src, updated_at) AS old_price FROM s)
+SELECT product_id, updated_at AS changed_at, old_price, unit_price AS new_price,
+       CAST(ROUND((unit_price - old_price) * 100 / old_price, 2) AS DECIMAL(38,2)) AS change_pct
+FROM p WHERE old_price IS NOT NULL AND old_price <> unit_price
+"""
