@@ -5,6 +5,7 @@ lives beside the job it checks; this module only collects them by job name."""
 from martforge.plans import quality as _q
 from martforge.plans import quarantine as _qr
 from martforge.plans import source_reports as _s
+from martforge.plans import star_sql as _st
 from martforge.sources import feeds as _f
 
 ORACLE_SQL: dict[str, str] = {
@@ -25,4 +26,16 @@ ORACLE_SQL: dict[str, str] = {
     "dq_check_domain": _q.DQ_CHECK_DOMAIN_SQL,
     "dq_header_vs_lines": _q.DQ_HEADER_VS_LINES_SQL,
     "quarantine_lines": _qr.QUARANTINE_LINES_SQL,
+    "revenue_by_year_category": _st.REVENUE_BY_YEAR_CATEGORY_SQL,
+    "monthly_trend": _st.MONTHLY_TREND_SQL,
+    "geographic_performance": _st.GEOGRAPHIC_PERFORMANCE_SQL,
+    "quarterly_yoy": _st.QUARTERLY_YOY_SQL,
+    "product_month_pivot_quarter_sums": _st.PRODUCT_MONTH_PIVOT_QUARTER_SUMS_SQL,
+    "pareto_customers": _st.PARETO_CUSTOMERS_SQL,
+    "sales_by_day_type": _st.SALES_BY_DAY_TYPE_SQL,
+    "channel_payment_monthly": _st.CHANNEL_PAYMENT_MONTHLY_SQL,
+    "price_band_sales": _st.PRICE_BAND_SALES_SQL,
+    "customer_segment_mix": _st.CUSTOMER_SEGMENT_MIX_SQL,
+    "revenue_by_region_month": _st.REVENUE_BY_REGION_MONTH_SQL,
+    "category_revenue_share": _st.CATEGORY_REVENUE_SHARE_SQL,
 }
