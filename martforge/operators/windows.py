@@ -94,12 +94,15 @@ def global_rank_and_running_sum(df: DataFrame, value: str, *, descending: bool =
     w = Window.partitionBy("_bucket").orderBy(*order)
     cols = []
     if rank_col:
-        cols.append((F.rank().over(w) + F.col("_n_before")).cast("int").alias(rank_col))
+        w_rank = Window.partitionBy("_bucket").orderBy(order_v)    # ties share a rank
+        cols.append((F.rank().over(w_rank) + F.col("_n_before")).cast("int").alias(rank_col))
     if row_number_col:
         cols.append((F.row_number().over(w) + F.col("_n_before")).alias(row_number_col))
     if running_sum_col:
         run = F.sum(sum_value).over(w.rowsBetween(Window.unboundedPreceding, 0))
-        cols.append((F.coalesce(F.col("_s_before"), F.lit(0)) + run).alias(running_sum_col))
+        both_null = F.col("_s_before").isNull() & run.isNull()
+        cols.append(F.when(both_null, F.lit(None)).otherwise(
+            F.coalesce(F.col("_s_before"), F.lit(0)) + F.coalesce(run, F.lit(0))).alias(running_sum_col))
     if total_col:
         cols.append(F.col("_s_total").alias(total_col))
     return j.select(*df.columns, *cols)

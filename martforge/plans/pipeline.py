@@ -27,12 +27,13 @@ from martforge.functions.calendar import calendar_rows, extend_calendar
 from martforge.plans.dims import (CUSTOMER_DIM_COLUMNS, PRODUCT_DIM_COLUMNS,
                                   customer_dim_initial, customer_dim_scd2, product_dim_initial,
                                   product_dim_scd2)
+from martforge.operators.keys import max_key
 from martforge.plans.fact import (FACT_COLUMNS, PARTITION_COLUMN, fact_incremental_rows,
                                   fact_initial_rows, fact_validate)
 from martforge.plans.quarantine import value_check_failures
 from martforge.plans.stage import STAGE_ORDER, read_stage, stage_load
 from martforge.plans.warehouse import Warehouse
-from martforge.sources.feeds import date_lit, source_as_of
+from martforge.sources.feeds import source_as_of
 
 STAR_TABLES = ["dim_time", "dim_product", "dim_customer", "fact_sales"]
 
@@ -57,12 +58,13 @@ def _write_counted(df: DataFrame, path: str, partition_by: str | None = None) ->
     return int(obs.get["rows"])
 
 
-def _dim_counts(df: DataFrame, as_of) -> tuple[int, int, int]:
-    """(rows, versions 1 opened at as_of, versions >1 opened at as_of)."""
-    a = date_lit(as_of)
+def _dim_counts(df: DataFrame, key: str, old_max_key: int) -> tuple[int, int, int]:
+    """(rows, new members, changed members) of a snapshot: rows this run
+    opened are exactly those keyed above the previous snapshot's largest key."""
+    opened = F.col(key) > F.lit(old_max_key)
     r = df.agg(F.count(F.lit(1)),
-               F.count(F.when((F.col("effective_from") == a) & (F.col("dw_version") == 1), 1)),
-               F.count(F.when((F.col("effective_from") == a) & (F.col("dw_version") > 1), 1))).first()
+               F.count(F.when(opened & (F.col("dw_version") == 1), 1)),
+               F.count(F.when(opened & (F.col("dw_version") > 1), 1))).first()
     return int(r[0]), int(r[1]), int(r[2])
 
 
@@ -148,18 +150,22 @@ def etl_incremental(spark: SparkSession, raw: dict[str, DataFrame], wh: Warehous
     dim_time = spark.read.parquet(wh.dim_path("dim_time", batch_id))
 
     t0 = time.time()
-    res = product_dim_scd2(wh.read("dim_product"), stage["products"], stage["subcategories"],
+    old_product = wh.read("dim_product")
+    old_max = max_key(old_product, "product_key")
+    res = product_dim_scd2(old_product, stage["products"], stage["subcategories"],
                            stage["categories"], as_of)
     _write_counted(res.dimension.select(*PRODUCT_DIM_COLUMNS), wh.dim_path("dim_product", batch_id))
     dim_product = spark.read.parquet(wh.dim_path("dim_product", batch_id))
-    n_prod, new_p, chg_p = _dim_counts(dim_product, as_of)
+    n_prod, new_p, chg_p = _dim_counts(dim_product, "product_key", old_max)
     metrics.append((batch_id, 9, "dim_product", new_p + chg_p, new_p, chg_p, 0, _secs(t0)))
 
     t0 = time.time()
-    res = customer_dim_scd2(wh.read("dim_customer"), stage["customers"], stage["regions"], as_of)
+    old_customer = wh.read("dim_customer")
+    old_max = max_key(old_customer, "customer_key")
+    res = customer_dim_scd2(old_customer, stage["customers"], stage["regions"], as_of)
     _write_counted(res.dimension.select(*CUSTOMER_DIM_COLUMNS), wh.dim_path("dim_customer", batch_id))
     dim_customer = spark.read.parquet(wh.dim_path("dim_customer", batch_id))
-    n_cust, new_c, chg_c = _dim_counts(dim_customer, as_of)
+    n_cust, new_c, chg_c = _dim_counts(dim_customer, "customer_key", old_max)
     metrics.append((batch_id, 10, "dim_customer", new_c + chg_c, new_c, chg_c, 0, _secs(t0)))
 
     validation = fact_validate(stage["invoice_lines"], stage["invoices"], dim_time, dim_product,
