@@ -21,11 +21,15 @@ ROWS_PER_BUCKET = 2_000_000     # rows one task orders at most (approximately)
 MAX_BUCKETS = 1024
 
 
+def buckets_for(rows: int) -> int:
+    """Bucket count for a known (or bounding) row count."""
+    return max(1, min(MAX_BUCKETS, -(-int(rows) // ROWS_PER_BUCKET)))
+
+
 def choose_buckets(df: DataFrame) -> int:
     """Bucket count from the row count (one count job): small inputs use a
     single bucket and skip the quantile pass altogether."""
-    n = df.count()
-    return max(1, min(MAX_BUCKETS, -(-n // ROWS_PER_BUCKET)))
+    return buckets_for(df.count())
 
 
 def _bucket_bounds(df: DataFrame, value: str, n_buckets: int) -> list[float]:

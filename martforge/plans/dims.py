@@ -63,30 +63,31 @@ def customer_source(customers: DataFrame, regions: DataFrame, as_of, keep: tuple
                     tenure_years("customer_since", a).alias("tenure_years"), *keep))
 
 
-def _initial(src: DataFrame, key: str, natural: str, as_of, columns) -> DataFrame:
+def _initial(src: DataFrame, key: str, natural: str, as_of, columns, n_buckets=None) -> DataFrame:
     opened = src.select("*", date_lit(as_of).alias("effective_from"),
                         F.lit(None).cast("date").alias("effective_to"),
                         F.lit(True).alias("is_current"),
                         F.lit(1).cast("smallint").alias("dw_version"))
-    return assign_keys(opened, key, [natural, "dw_version"], start=0).select(*columns)
+    return assign_keys(opened, key, [natural, "dw_version"], start=0,
+                       n_buckets=n_buckets).select(*columns)
 
 
-def product_dim_initial(products, subcategories, categories, as_of) -> DataFrame:
+def product_dim_initial(products, subcategories, categories, as_of, n_buckets=None) -> DataFrame:
     return _initial(product_source(products, subcategories, categories), "product_key",
-                    "product_id", as_of, PRODUCT_DIM_COLUMNS)
+                    "product_id", as_of, PRODUCT_DIM_COLUMNS, n_buckets)
 
 
-def customer_dim_initial(customers, regions, as_of) -> DataFrame:
+def customer_dim_initial(customers, regions, as_of, n_buckets=None) -> DataFrame:
     return _initial(customer_source(customers, regions, as_of), "customer_key", "customer_id",
-                    as_of, CUSTOMER_DIM_COLUMNS)
+                    as_of, CUSTOMER_DIM_COLUMNS, n_buckets)
 
 
 def product_dim_scd2(dim, products, subcategories, categories, as_of,
-                     check_conflicts: bool = True) -> Scd2Result:
+                     check_conflicts: bool = True, **kw) -> Scd2Result:
     src = product_source(products, subcategories, categories)
-    return scd2_step(dim.select(*PRODUCT_DIM_COLUMNS), src, PRODUCT_SCD2, as_of, check_conflicts)
+    return scd2_step(dim.select(*PRODUCT_DIM_COLUMNS), src, PRODUCT_SCD2, as_of, check_conflicts, **kw)
 
 
-def customer_dim_scd2(dim, customers, regions, as_of, check_conflicts: bool = True) -> Scd2Result:
+def customer_dim_scd2(dim, customers, regions, as_of, check_conflicts: bool = True, **kw) -> Scd2Result:
     src = customer_source(customers, regions, as_of)
-    return scd2_step(dim.select(*CUSTOMER_DIM_COLUMNS), src, CUSTOMER_SCD2, as_of, check_conflicts)
+    return scd2_step(dim.select(*CUSTOMER_DIM_COLUMNS), src, CUSTOMER_SCD2, as_of, check_conflicts, **kw)

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from martforge.functions.measures import cost_and_profit, line_measures
-from martforge.operators.keys import assign_keys
 
 FACT_COLUMNS = ["sale_item_key", "item_id", "time_key", "product_key", "customer_key",
                 "sale_code", "line_number", "sale_channel", "payment_method", "quantity",
@@ -74,8 +73,13 @@ def fact_candidates(lines: DataFrame, invoices: DataFrame, dim_time: DataFrame,
 
 
 def finish_fact_rows(cands: DataFrame, start_key: int, batch_id: int, loaded_at) -> DataFrame:
-    """Number new rows above ``start_key`` in item order and stamp the batch."""
-    keyed = assign_keys(cands, "sale_item_key", ["item_id"], start=start_key)
+    """Key new rows above ``start_key`` and stamp the batch.
+
+    The key is the run's base (the largest existing key) plus the item id:
+    unique (item ids are unique in a run), above every existing key, the same
+    on any recomputation, and computed row by row, so the candidate join runs
+    once, inside the write, with no global numbering pass."""
+    keyed = cands.withColumn("sale_item_key", (F.lit(start_key) + F.col("item_id")).cast("bigint"))
     return keyed.select(*[c for c in FACT_COLUMNS if c not in ("batch_id", "loaded_at")],
                         F.lit(batch_id).cast("bigint").alias("batch_id"),
                         F.lit(str(loaded_at)).cast("timestamp_ntz").alias("loaded_at"),

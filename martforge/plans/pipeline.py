@@ -27,7 +27,8 @@ from martforge.functions.calendar import calendar_rows, extend_calendar
 from martforge.plans.dims import (CUSTOMER_DIM_COLUMNS, PRODUCT_DIM_COLUMNS,
                                   customer_dim_initial, customer_dim_scd2, product_dim_initial,
                                   product_dim_scd2)
-from martforge.operators.keys import max_key
+from martforge.operators.scd2 import Scd2ConflictError
+from martforge.operators.windows import buckets_for
 from martforge.plans.fact import (FACT_COLUMNS, PARTITION_COLUMN, fact_incremental_rows,
                                   fact_initial_rows, fact_validate)
 from martforge.plans.quarantine import value_check_failures
@@ -49,23 +50,37 @@ def _secs(t0: float) -> Decimal:
     return Decimal(str(time.time() - t0)).quantize(Decimal("0.01"), ROUND_HALF_UP)
 
 
-def _write_counted(df: DataFrame, path: str, partition_by: str | None = None) -> int:
+def _write_observed(df: DataFrame, path: str, partition_by: str | None = None,
+                    key: str | None = None, old_max_key: int = 0,
+                    history: bool = False) -> dict:
+    """Write ``df`` and collect its counts from the same pass (a Spark
+    ``Observation``): rows, largest key, and for dimension snapshots the rows
+    this run opened (keyed above ``old_max_key``) as new / changed members,
+    and closed rows that end before they start (same-day conflicts)."""
     obs = Observation(f"w_{abs(hash(path))}")
-    w = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
+    metrics = [F.count(F.lit(1)).alias("rows")]
+    if key:
+        metrics.append(F.max(key).alias("max_key"))
+    if history:
+        opened = F.col(key) > F.lit(old_max_key)
+        metrics += [F.count(F.when(opened & (F.col("dw_version") == 1), 1)).alias("new"),
+                    F.count(F.when(opened & (F.col("dw_version") > 1), 1)).alias("changed"),
+                    F.count(F.when(F.col("effective_to") < F.col("effective_from"), 1)).alias("inverted")]
+    w = df.observe(obs, *metrics).write.mode("overwrite")
     if partition_by:
         w = w.partitionBy(partition_by)
     w.parquet(path)
-    return int(obs.get["rows"])
+    got = obs.get
+    return {k: (int(v) if v is not None else 0) for k, v in got.items()}
 
 
-def _dim_counts(df: DataFrame, key: str, old_max_key: int) -> tuple[int, int, int]:
-    """(rows, new members, changed members) of a snapshot: rows this run
-    opened are exactly those keyed above the previous snapshot's largest key."""
-    opened = F.col(key) > F.lit(old_max_key)
-    r = df.agg(F.count(F.lit(1)),
-               F.count(F.when(opened & (F.col("dw_version") == 1), 1)),
-               F.count(F.when(opened & (F.col("dw_version") > 1), 1))).first()
-    return int(r[0]), int(r[1]), int(r[2])
+def _check_conflicts(spark: SparkSession, path: str, natural: str, counts: dict) -> None:
+    """A written (unpublished) snapshot with closed rows ending before they
+    start means a key changed twice at one as_of: fail, listing the keys."""
+    if counts.get("inverted"):
+        bad = (spark.read.parquet(path).filter(F.col("effective_to") < F.col("effective_from"))
+               .select(natural).limit(50).collect())
+        raise Scd2ConflictError([r[0] for r in bad], counts["inverted"])
 
 
 def _stage_metrics(batch_id: int, log_rows) -> list[tuple]:
@@ -73,6 +88,16 @@ def _stage_metrics(batch_id: int, log_rows) -> list[tuple]:
             for i, r in enumerate(log_rows, start=1)]
 
 
+def _stage_rows(log_rows, table: str) -> int:
+    return next(int(r[3] or 0) for r in log_rows if r[2] == table)
+
+
+def _entry(table, paths, counts, batch_id, as_of, rows=None, added=None):
+    return dict(table_name=table, paths=paths, rows=counts["rows"] if rows is None else rows,
+                added=counts["rows"] if added is None else added,
+                max_key=counts.get("max_key", 0), batch_id=batch_id, as_of=str(as_of))
+
+
 def etl_initial(spark: SparkSession, raw: dict[str, DataFrame], wh: Warehouse,
                 cutoff="2024-01-01", as_of="2024-01-01",
                 calendar_start="2023-01-01", calendar_end="2025-12-31") -> RunResult:
@@ -85,22 +110,25 @@ def etl_initial(spark: SparkSession, raw: dict[str, DataFrame], wh: Warehouse,
     feed_quarantine.write.mode("overwrite").parquet(wh.path("quarantine", "feed", f"batch={batch_id}"))
 
     t0 = time.time()
-    n_time = _write_counted(calendar_rows(spark, calendar_start, calendar_end),
-                            wh.dim_path("dim_time", batch_id))
-    metrics.append((batch_id, 8, "dim_time", n_time, 0, 0, n_time, _secs(t0)))
+    c_time = _write_observed(calendar_rows(spark, calendar_start, calendar_end),
+                             wh.dim_path("dim_time", batch_id), key="time_key")
+    metrics.append((batch_id, 8, "dim_time", c_time["rows"], 0, 0, c_time["rows"], _secs(t0)))
     dim_time = spark.read.parquet(wh.dim_path("dim_time", batch_id))
 
     t0 = time.time()
-    n_prod = _write_counted(product_dim_initial(stage["products"], stage["subcategories"],
-                                                stage["categories"], as_of),
-                            wh.dim_path("dim_product", batch_id))
-    metrics.append((batch_id, 9, "dim_product", n_prod, n_prod, 0, 0, _secs(t0)))
+    c_prod = _write_observed(
+        product_dim_initial(stage["products"], stage["subcategories"], stage["categories"], as_of,
+                            n_buckets=buckets_for(_stage_rows(log_rows, "products"))),
+        wh.dim_path("dim_product", batch_id), key="product_key")
+    metrics.append((batch_id, 9, "dim_product", c_prod["rows"], c_prod["rows"], 0, 0, _secs(t0)))
     dim_product = spark.read.parquet(wh.dim_path("dim_product", batch_id))
 
     t0 = time.time()
-    n_cust = _write_counted(customer_dim_initial(stage["customers"], stage["regions"], as_of),
-                            wh.dim_path("dim_customer", batch_id))
-    metrics.append((batch_id, 10, "dim_customer", n_cust, n_cust, 0, 0, _secs(t0)))
+    c_cust = _write_observed(
+        customer_dim_initial(stage["customers"], stage["regions"], as_of,
+                             n_buckets=buckets_for(_stage_rows(log_rows, "customers"))),
+        wh.dim_path("dim_customer", batch_id), key="customer_key")
+    metrics.append((batch_id, 10, "dim_customer", c_cust["rows"], c_cust["rows"], 0, 0, _secs(t0)))
     dim_customer = spark.read.parquet(wh.dim_path("dim_customer", batch_id))
 
     validation = fact_validate(stage["invoice_lines"], stage["invoices"], dim_time, dim_product,
@@ -111,17 +139,15 @@ def etl_initial(spark: SparkSession, raw: dict[str, DataFrame], wh: Warehouse,
         wh.path("quarantine", "lines", f"batch={batch_id}"))
     fact = fact_initial_rows(stage["invoice_lines"], stage["invoices"], dim_time, dim_product,
                              dim_customer, batch_id, loaded_at)
-    n_fact = _write_counted(fact, wh.fact_batch_path(batch_id), PARTITION_COLUMN)
-    metrics.append((batch_id, 11, "fact_sales", n_fact, 0, 0, 0, _secs(t0)))
+    c_fact = _write_observed(fact, wh.fact_batch_path(batch_id), PARTITION_COLUMN, key="sale_item_key")
+    metrics.append((batch_id, 11, "fact_sales", c_fact["rows"], 0, 0, 0, _secs(t0)))
 
     entries = [
-        dict(table_name="dim_time", paths=[wh.dim_path("dim_time", batch_id)], rows=n_time, added=n_time),
-        dict(table_name="dim_product", paths=[wh.dim_path("dim_product", batch_id)], rows=n_prod, added=n_prod),
-        dict(table_name="dim_customer", paths=[wh.dim_path("dim_customer", batch_id)], rows=n_cust, added=n_cust),
-        dict(table_name="fact_sales", paths=[wh.fact_batch_path(batch_id)], rows=n_fact, added=n_fact),
+        _entry("dim_time", [wh.dim_path("dim_time", batch_id)], c_time, batch_id, as_of),
+        _entry("dim_product", [wh.dim_path("dim_product", batch_id)], c_prod, batch_id, as_of),
+        _entry("dim_customer", [wh.dim_path("dim_customer", batch_id)], c_cust, batch_id, as_of),
+        _entry("fact_sales", [wh.fact_batch_path(batch_id)], c_fact, batch_id, as_of),
     ]
-    for e in entries:
-        e.update(batch_id=batch_id, as_of=str(as_of))
     wh.append_metrics(metrics)
     wh.publish(entries)
     return RunResult(batch_id, {e["table_name"]: e for e in entries}, validation)
@@ -144,29 +170,37 @@ def etl_incremental(spark: SparkSession, raw: dict[str, DataFrame], wh: Warehous
     t0 = time.time()
     old_time = wh.read("dim_time")
     added_dates = extend_calendar(spark, old_time, calendar_end)
-    n_time = _write_counted(old_time.unionByName(added_dates), wh.dim_path("dim_time", batch_id))
-    n_time_added = n_time - int(prev["dim_time"]["rows"])
-    metrics.append((batch_id, 8, "dim_time", n_time, 0, 0, n_time_added, _secs(t0)))
+    c_time = _write_observed(old_time.unionByName(added_dates), wh.dim_path("dim_time", batch_id),
+                             key="time_key")
+    n_time_added = c_time["rows"] - int(prev["dim_time"]["rows"])
+    metrics.append((batch_id, 8, "dim_time", c_time["rows"], 0, 0, n_time_added, _secs(t0)))
     dim_time = spark.read.parquet(wh.dim_path("dim_time", batch_id))
 
     t0 = time.time()
-    old_product = wh.read("dim_product")
-    old_max = max_key(old_product, "product_key")
-    res = product_dim_scd2(old_product, stage["products"], stage["subcategories"],
-                           stage["categories"], as_of)
-    _write_counted(res.dimension.select(*PRODUCT_DIM_COLUMNS), wh.dim_path("dim_product", batch_id))
-    dim_product = spark.read.parquet(wh.dim_path("dim_product", batch_id))
-    n_prod, new_p, chg_p = _dim_counts(dim_product, "product_key", old_max)
-    metrics.append((batch_id, 9, "dim_product", new_p + chg_p, new_p, chg_p, 0, _secs(t0)))
+    old_max = int(prev["dim_product"]["max_key"])
+    res = product_dim_scd2(wh.read("dim_product"), stage["products"], stage["subcategories"],
+                           stage["categories"], as_of, check_conflicts=False, start_key=old_max,
+                           n_buckets=buckets_for(_stage_rows(log_rows, "products")))
+    path = wh.dim_path("dim_product", batch_id)
+    c_prod = _write_observed(res.dimension.select(*PRODUCT_DIM_COLUMNS), path, key="product_key",
+                             old_max_key=old_max, history=True)
+    _check_conflicts(spark, path, "product_id", c_prod)
+    metrics.append((batch_id, 9, "dim_product", c_prod["new"] + c_prod["changed"], c_prod["new"],
+                    c_prod["changed"], 0, _secs(t0)))
+    dim_product = spark.read.parquet(path)
 
     t0 = time.time()
-    old_customer = wh.read("dim_customer")
-    old_max = max_key(old_customer, "customer_key")
-    res = customer_dim_scd2(old_customer, stage["customers"], stage["regions"], as_of)
-    _write_counted(res.dimension.select(*CUSTOMER_DIM_COLUMNS), wh.dim_path("dim_customer", batch_id))
-    dim_customer = spark.read.parquet(wh.dim_path("dim_customer", batch_id))
-    n_cust, new_c, chg_c = _dim_counts(dim_customer, "customer_key", old_max)
-    metrics.append((batch_id, 10, "dim_customer", new_c + chg_c, new_c, chg_c, 0, _secs(t0)))
+    old_max = int(prev["dim_customer"]["max_key"])
+    res = customer_dim_scd2(wh.read("dim_customer"), stage["customers"], stage["regions"], as_of,
+                            check_conflicts=False, start_key=old_max,
+                            n_buckets=buckets_for(_stage_rows(log_rows, "customers")))
+    path = wh.dim_path("dim_customer", batch_id)
+    c_cust = _write_observed(res.dimension.select(*CUSTOMER_DIM_COLUMNS), path, key="customer_key",
+                             old_max_key=old_max, history=True)
+    _check_conflicts(spark, path, "customer_id", c_cust)
+    metrics.append((batch_id, 10, "dim_customer", c_cust["new"] + c_cust["changed"], c_cust["new"],
+                    c_cust["changed"], 0, _secs(t0)))
+    dim_customer = spark.read.parquet(path)
 
     validation = fact_validate(stage["invoice_lines"], stage["invoices"], dim_time, dim_product,
                                dim_customer).first().asDict()
@@ -175,24 +209,25 @@ def etl_incremental(spark: SparkSession, raw: dict[str, DataFrame], wh: Warehous
     value_check_failures(stage["invoice_lines"]).write.mode("overwrite").parquet(
         wh.path("quarantine", "lines", f"batch={batch_id}"))
     fact = wh.read("fact_sales")
-    start_key = int(fact.agg(F.max("sale_item_key")).first()[0] or 0)
+    start_key = int(prev["fact_sales"]["max_key"])
     new_rows = fact_incremental_rows(fact, stage["invoice_lines"], stage["invoices"], dim_time,
                                      dim_product, dim_customer, batch_id, loaded_at, start_key)
-    n_new = _write_counted(new_rows, wh.fact_batch_path(batch_id), PARTITION_COLUMN)
+    c_new = _write_observed(new_rows, wh.fact_batch_path(batch_id), PARTITION_COLUMN, key="sale_item_key")
+    n_new = c_new["rows"]
     metrics.append((batch_id, 11, "fact_sales", n_new, 0, 0, 0, _secs(t0)))
+    c_new["max_key"] = max(c_new.get("max_key", 0), start_key)
 
     fact_paths = list(prev["fact_sales"]["paths"]) + [wh.fact_batch_path(batch_id)]
     entries = [
-        dict(table_name="dim_time", paths=[wh.dim_path("dim_time", batch_id)], rows=n_time, added=n_time_added),
-        dict(table_name="dim_product", paths=[wh.dim_path("dim_product", batch_id)], rows=n_prod,
-             added=new_p + chg_p),
-        dict(table_name="dim_customer", paths=[wh.dim_path("dim_customer", batch_id)], rows=n_cust,
-             added=new_c + chg_c),
-        dict(table_name="fact_sales", paths=fact_paths,
-             rows=int(prev["fact_sales"]["rows"]) + n_new, added=n_new),
+        _entry("dim_time", [wh.dim_path("dim_time", batch_id)], c_time, batch_id, as_of,
+               added=n_time_added),
+        _entry("dim_product", [wh.dim_path("dim_product", batch_id)], c_prod, batch_id, as_of,
+               added=c_prod["new"] + c_prod["changed"]),
+        _entry("dim_customer", [wh.dim_path("dim_customer", batch_id)], c_cust, batch_id, as_of,
+               added=c_cust["new"] + c_cust["changed"]),
+        _entry("fact_sales", fact_paths, c_new, batch_id, as_of,
+               rows=int(prev["fact_sales"]["rows"]) + n_new, added=n_new),
     ]
-    for e in entries:
-        e.update(batch_id=batch_id, as_of=str(as_of))
     wh.append_metrics(metrics)
     wh.publish(entries)
     return RunResult(batch_id, {e["table_name"]: e for e in entries}, validation)

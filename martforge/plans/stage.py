@@ -93,16 +93,15 @@ def stage_load(wh: Warehouse, state: dict[str, DataFrame], batch_id: int | None
             rows = int(obs.get["rows"])
         except Exception as exc:  # logged, then re-raised
             finished = _now()
-            row = (base_id + i, batch_id, table, None, started, finished,
-                   _seconds(started, finished), "FAILED", str(exc)[:2000])
-            log_rows.append(row)
-            wh.append_log([row])
+            log_rows.append((base_id + i, batch_id, table, None, started, finished,
+                             _seconds(started, finished), "FAILED", str(exc)[:2000]))
+            wh.append_log(log_rows)
             raise StageLoadError(f"stage batch {batch_id}: {table}: {exc}") from exc
         finished = _now()
-        row = (base_id + i, batch_id, table, rows, started, finished,
-               _seconds(started, finished), "SUCCESS", None)
-        log_rows.append(row)
-        wh.append_log([row])
+        log_rows.append((base_id + i, batch_id, table, rows, started, finished,
+                         _seconds(started, finished), "SUCCESS", None))
+    # one append per batch: the log rows of every copy, in copy order
+    wh.append_log(log_rows)
     return batch_id, log_rows
 
 

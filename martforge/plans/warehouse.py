@@ -21,7 +21,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 MANIFEST_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType()),
@@ -30,6 +29,7 @@ MANIFEST_SCHEMA = T.StructType([
     T.StructField("added", T.LongType()),
     T.StructField("batch_id", T.LongType()),
     T.StructField("as_of", T.StringType()),
+    T.StructField("max_key", T.LongType()),
 ])
 
 LOG_SCHEMA = T.StructType([
@@ -56,10 +56,19 @@ METRICS_SCHEMA = T.StructType([
 ])
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Existence check through the Hadoop file system of the path (works for
+    local, HDFS and object-store paths alike)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._manifests = None
 
     # ---- paths -------------------------------------------------------
     def path(self, *parts: str) -> str:
@@ -75,11 +84,14 @@ class Warehouse:
         return self.path("star", "fact_sales", f"batch={batch_id}")
 
     # ---- small datasets ----------------------------------------------
+    def exists(self, path: str) -> bool:
+        """Whether a path exists on the warehouse's file system."""
+        return path_exists(self.spark, path)
+
     def _read_or_empty(self, sub: str, schema: T.StructType) -> DataFrame:
-        try:
-            return self.spark.read.schema(schema).parquet(self.path(sub))
-        except AnalysisException:
+        if not self.exists(self.path(sub)):
             return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(self.path(sub))
 
     def load_log(self) -> DataFrame:
         return self._read_or_empty("stage_log", LOG_SCHEMA)
@@ -96,32 +108,42 @@ class Warehouse:
          .write.mode("append").parquet(self.path("run_metrics")))
 
     def next_batch_id(self) -> int:
+        """One more than the largest batch in the load log (1 if none)."""
         v = self.load_log().agg(F.max("batch_id")).first()[0]
         return 1 if v is None else int(v) + 1
 
     # ---- manifests ---------------------------------------------------
+    def manifests(self) -> dict[int, dict[str, dict]]:
+        """Every published manifest by sequence number (one small read; the
+        manifests are a few rows per run)."""
+        if self._manifests is None:
+            rows = []
+            if self.exists(self.path("_manifest")):
+                schema = T.StructType(MANIFEST_SCHEMA.fields + [T.StructField("seq", T.LongType())])
+                rows = self.spark.read.schema(schema).parquet(self.path("_manifest")).collect()
+            out: dict[int, dict[str, dict]] = {}
+            for r in rows:
+                out.setdefault(int(r["seq"]), {})[r["table_name"]] = r.asDict()
+            self._manifests = out
+        return self._manifests
+
     def manifest(self, seq: int | None = None) -> dict[str, dict] | None:
         """The newest (or the given) published manifest as {table_name: entry}."""
-        try:
-            schema = T.StructType(MANIFEST_SCHEMA.fields + [T.StructField("seq", T.LongType())])
-            m = self.spark.read.schema(schema).parquet(self.path("_manifest"))
-        except AnalysisException:
-            return None
-        if seq is None:
-            seq = m.agg(F.max("seq")).first()[0]
-        if seq is None:
+        ms = self.manifests()
+        if not ms:
             return None
-        rows = m.filter(F.col("seq") == seq).collect()   # one row per table
-        return {r["table_name"]: {**r.asDict(), "seq": seq} for r in rows}
+        return ms.get(max(ms) if seq is None else seq)
 
     def publish(self, entries: list[dict]) -> int:
         """Make a set of snapshots visible at once (a new manifest)."""
-        current = self.manifest()
-        seq = 1 if current is None else int(next(iter(current.values()))["seq"]) + 1
+        ms = self.manifests()
+        seq = max(ms) + 1 if ms else 1
         rows = [(e["table_name"], list(e["paths"]), int(e["rows"]), int(e.get("added", 0)),
-                 int(e["batch_id"]), str(e.get("as_of", ""))) for e in entries]
+                 int(e["batch_id"]), str(e.get("as_of", "")), int(e.get("max_key", 0)))
+                for e in entries]
         (self.spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1)
          .write.mode("overwrite").parquet(self.path("_manifest", f"seq={seq}")))
+        self._manifests = None
         return seq
 
     def read(self, table: str, entry: dict | None = None) -> DataFrame:

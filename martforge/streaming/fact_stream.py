@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+from martforge.plans.warehouse import path_exists
 
 from martforge.plans.fact import fact_candidates
 from martforge.plans.quarantine import value_check_failures
@@ -31,10 +31,7 @@ STREAM_FACT_COLUMNS = ["item_id", "time_key", "product_key", "customer_key", "qu
 
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    return spark.read.parquet(path) if path_exists(spark, path) else None
 
 
 def read_line_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
