@@ -132,22 +132,44 @@ def feed_name_resolution(spark, source_dir):
     return feeds.feed_name_resolution(raw["product_updates"], raw["categories"], raw["subcategories"])
 
 
+def _written(spark, df: DataFrame, label: str, name: str) -> DataFrame:
+    """Write ``df`` into a fresh run folder and return the written table."""
+    path = f"{new_run_dir(spark, label)}/{name}"
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def products_upsert(spark, source_dir, cutoff=SECOND_LOAD):
+    """Writes the merged products table and the quarantined feed rows;
+    returns the merged table."""
     raw = _raw(spark, source_dir)
-    state, _ = feeds.products_upsert(raw["products"], raw["product_updates"], raw["categories"],
-                                     raw["subcategories"], cutoff)
-    return state.select(*feeds.PRODUCT_STATE_COLUMNS)
+    state, quarantine = feeds.products_upsert(raw["products"], raw["product_updates"],
+                                              raw["categories"], raw["subcategories"], cutoff)
+    out = new_run_dir(spark, "products-upsert")
+    quarantine.write.mode("overwrite").parquet(f"{out}/quarantine_feed")
+    state.select(*feeds.PRODUCT_STATE_COLUMNS).write.mode("overwrite").parquet(f"{out}/products")
+    return spark.read.parquet(f"{out}/products")
 
 
 def customers_upsert(spark, source_dir, cutoff=SECOND_LOAD):
+    """Writes the merged customers table; returns it."""
     raw = _raw(spark, source_dir)
-    return feeds.customers_upsert(raw["customers"], raw["customer_updates"], cutoff)
+    return _written(spark, feeds.customers_upsert(raw["customers"], raw["customer_updates"], cutoff),
+                    "customers-upsert", "customers")
 
 
 def products_insert_new(spark, source_dir, cutoff=SECOND_LOAD):
+    """Writes the products table with the inserted rows appended (existing rows
+    untouched); returns the inserted rows."""
     raw = _raw(spark, source_dir)
-    return feeds.products_insert_new(raw["products"], raw["product_updates"], raw["categories"],
-                                     raw["subcategories"], cutoff)
+    inserted = feeds.products_insert_new(raw["products"], raw["product_updates"], raw["categories"],
+                                         raw["subcategories"], cutoff)
+    out = new_run_dir(spark, "products-insert")
+    inserted.write.mode("overwrite").parquet(f"{out}/inserted")
+    added = spark.read.parquet(f"{out}/inserted")
+    (raw["products"].select(*feeds.PRODUCT_STATE_COLUMNS)
+     .unionByName(added).write.mode("overwrite").parquet(f"{out}/products"))
+    return added
 
 
 def product_price_history(spark, source_dir):
@@ -196,9 +218,11 @@ def stage_load(spark, source_dir, cutoff=FIRST_LOAD):
 
 
 def quarantine_lines(spark, source_dir):
+    """Writes the quarantine table; returns it."""
     raw = _raw(spark, source_dir)
-    return _quarantine_lines(once_by_key(raw["invoice_lines"], "invoice_lines"), raw["invoices"],
-                             raw["products"], raw["product_updates"])
+    q = _quarantine_lines(once_by_key(raw["invoice_lines"], "invoice_lines"), raw["invoices"],
+                          raw["products"], raw["product_updates"])
+    return _written(spark, q, "quarantine", "quarantine_lines")
 
 
 # ------------------------------------------------------------- data quality
@@ -365,13 +389,34 @@ def fact_sales_point_in_time(spark, source_dir):
 
 
 def etl_initial(spark, source_dir):
-    """Runs the first full load into a fresh warehouse; returns row counts."""
+    """Runs the first full load into a fresh warehouse, registers the reports
+    as views over the published star; returns row counts."""
     wh = Warehouse(spark, new_run_dir(spark, "etl"))
     res = _etl_initial(spark, _raw(spark, source_dir), wh, FIRST_LOAD, FIRST_LOAD,
                        CALENDAR_START, CALENDAR_END)
+    register_report_views({t: wh.read(t) for t in ["dim_time", "dim_product", "dim_customer",
+                                                    "fact_sales"]})
     return counts_frame(spark, res, with_added=False)
 
 
+REPORT_VIEWS = {
+    "v_revenue_by_year_category": R.revenue_by_year_category,
+    "v_top_products_by_profit": R.top_products_by_profit,
+    "v_monthly_trend": R.monthly_trend,
+    "v_geographic_performance": R.geographic_performance,
+    "v_quarterly_yoy": R.quarterly_yoy,
+    "v_product_month_pivot": R.product_month_pivot,
+    "v_pareto_customers": R.pareto_customers,
+}
+
+
+def register_report_views(star: dict[str, DataFrame]) -> None:
+    """The main reports as temporary views over a star (lazy: computed when
+    queried).  The Pareto report's bucket bounds are taken now."""
+    for name, build in REPORT_VIEWS.items():
+        build(star).createOrReplaceTempView(name)
+
+
 def etl_incremental(spark, source_dir):
     """Runs the first and the incremental load into a fresh warehouse;
     returns the incremental run's row counts."""
@@ -394,8 +439,16 @@ def audit_stage_log(spark, source_dir):
 
 
 def synth_customers(spark, source_dir, n=1000, seed=42):
+    """Writes customers with the stand-in rows appended where absent; returns
+    the added rows."""
     raw = _raw(spark, source_dir)
-    return _synth_customers(spark, raw["customers"], raw["regions"], n, seed)
+    out = new_run_dir(spark, "synth-customers")
+    _synth_customers(spark, raw["customers"], raw["regions"], n, seed).write.mode("overwrite").parquet(
+        f"{out}/added")
+    added = spark.read.parquet(f"{out}/added")
+    (raw["customers"].unionByName(added, allowMissingColumns=True)
+     .write.mode("overwrite").parquet(f"{out}/customers"))
+    return added
 
 
 def synth_sales(spark, source_dir, n=1000, seed=42):

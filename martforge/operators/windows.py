@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from martforge.session import shared_root
+
 DEFAULT_BUCKETS = None          # chosen from the row count
 ROWS_PER_BUCKET = 2_000_000     # rows one task orders at most (approximately)
 MAX_BUCKETS = 1024
@@ -70,7 +72,8 @@ def global_rank_and_running_sum(df: DataFrame, value: str, *, descending: bool =
                                 running_sum_col: str | None = None,
                                 sum_value: str | None = None,
                                 total_col: str | None = None,
-                                n_buckets: int | None = DEFAULT_BUCKETS) -> DataFrame:
+                                n_buckets: int | None = DEFAULT_BUCKETS,
+                                materialize: bool = True) -> DataFrame:
     """Add a global rank, row number and/or running sum ordered by ``value``.
 
     Equal to ``rank()/row_number()/sum() OVER (ORDER BY value [DESC],
@@ -79,6 +82,12 @@ def global_rank_and_running_sum(df: DataFrame, value: str, *, descending: bool =
     """
     tie_break = tie_break or []
     sum_value = sum_value or value
+    if materialize:
+        # the input feeds the row count, the bucket bounds, the bucket totals
+        # and the final pass: compute it once (a reliable checkpoint in the
+        # session's checkpoint folder, which also cuts its lineage)
+        shared_root(df.sparkSession)
+        df = df.checkpoint(eager=True)
     if n_buckets is None:
         n_buckets = choose_buckets(df)
     bounds = _bucket_bounds(df, value, n_buckets)
