@@ -36,25 +36,47 @@ def repeated_keys(df: DataFrame, table: str, key: str) -> DataFrame:
         F.col("repeated_keys").cast("bigint"), F.col("extra_rows").cast("bigint"))
 
 
-def unique_violations(df: DataFrame, table: str, cols: list[str]) -> DataFrame:
-    """(table_name, columns, repeated_values, rows_involved); rows with a null
-    in the key are skipped (nulls may repeat)."""
+def _not_null(cols: list[str]) -> Column:
     nn = F.lit(True)
     for c in cols:
         nn = nn & F.col(c).isNotNull()
-    g = df.filter(nn).groupBy(*cols).agg(F.count(F.lit(1)).alias("n"))
-    return g.agg(F.count(F.when(F.col("n") > 1, 1)).alias("repeated_values"),
-                 F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n"))), F.lit(0)).alias("rows_involved")).select(
+    return nn
+
+
+def key_counts(df: DataFrame, key_sets: list[list[str]]) -> dict[tuple[str, ...], DataFrame]:
+    """Rows per distinct non-null value of each key set, {set: (set columns..., n)}.
+
+    All sets come from one grouping-sets aggregate, so a table with a unique
+    key and two references is shuffled once, not three times; each returned
+    frame is a filter of that one aggregate (Spark reuses its exchange)."""
+    cols = list(dict.fromkeys(c for ks in key_sets for c in ks))
+    g = (df.groupingSets([[F.col(c) for c in ks] for ks in key_sets], *cols)
+         .agg(F.count(F.lit(1)).alias("n"), F.grouping_id().alias("_gid")))
+    out = {}
+    for ks in key_sets:
+        gid = sum(1 << (len(cols) - 1 - i) for i, c in enumerate(cols) if c not in ks)
+        out[tuple(ks)] = g.filter((F.col("_gid") == gid) & _not_null(ks)).select(*ks, "n")
+    return out
+
+
+def unique_from_counts(counts: DataFrame, table: str, cols: list[str]) -> DataFrame:
+    """(table_name, columns, repeated_values, rows_involved) from rows per key value."""
+    return counts.agg(F.count(F.when(F.col("n") > 1, 1)).alias("repeated_values"),
+                      F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n"))), F.lit(0)).alias("rows_involved")).select(
         F.lit(table).alias("table_name"), F.lit(",".join(cols)).alias("columns"),
         F.col("repeated_values").cast("bigint"), F.col("rows_involved").cast("bigint"))
 
 
-def orphans(child: DataFrame, child_table: str, column: str, parent: DataFrame,
-            parent_table: str, parent_key: str) -> DataFrame:
-    """(child, parent, orphan_rows, orphan_keys) for one reference; null child
-    values are not violations."""
-    keys = (child.filter(F.col(column).isNotNull()).groupBy(column)
-            .agg(F.count(F.lit(1)).alias("n")))
+def unique_violations(df: DataFrame, table: str, cols: list[str]) -> DataFrame:
+    """(table_name, columns, repeated_values, rows_involved); rows with a null
+    in the key are skipped (nulls may repeat)."""
+    g = df.filter(_not_null(cols)).groupBy(*cols).agg(F.count(F.lit(1)).alias("n"))
+    return unique_from_counts(g, table, cols)
+
+
+def orphans_from_counts(keys: DataFrame, child_table: str, column: str, parent: DataFrame,
+                        parent_table: str, parent_key: str) -> DataFrame:
+    """(child, parent, orphan_rows, orphan_keys) from child rows per non-null key."""
     parents = parent.select(F.col(parent_key).alias(column)).distinct()
     miss = keys.join(parents, column, "left_anti")
     return miss.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("orphan_rows"),
@@ -63,6 +85,15 @@ def orphans(child: DataFrame, child_table: str, column: str, parent: DataFrame,
         F.col("orphan_rows").cast("bigint"), F.col("orphan_keys").cast("bigint"))
 
 
+def orphans(child: DataFrame, child_table: str, column: str, parent: DataFrame,
+            parent_table: str, parent_key: str) -> DataFrame:
+    """(child, parent, orphan_rows, orphan_keys) for one reference; null child
+    values are not violations."""
+    keys = (child.filter(F.col(column).isNotNull()).groupBy(column)
+            .agg(F.count(F.lit(1)).alias("n")))
+    return orphans_from_counts(keys, child_table, column, parent, parent_table, parent_key)
+
+
 def range_violations(df: DataFrame, table: str, rules: dict[str, Column]) -> DataFrame:
     """(table_name, column_name, violations) where the rule's condition is
     false (a null condition passes, as a CHECK does)."""
