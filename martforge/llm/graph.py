@@ -1,0 +1,40 @@
+"""Connected components of large graphs, by alternating stars.
+
+Each round links every node to the smallest neighbour it knows, first from the
+larger side, then from the smaller (the large-star / small-star scheme of Kiveris
+et al., 2014).  A round is two grouped minimums and two joins over plain id pairs,
+so a node with very many links is split between tasks like any other rows.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from martforge.llm.files import saved
+
+
+def _to_smallest(edges: DataFrame) -> DataFrame:
+    """Rows (a, b) with the smallest node among a and all of its b."""
+    least = edges.groupBy("a").agg(F.least(F.first("a"), F.min("b")).alias("m"))
+    return edges.join(least, "a")
+
+
+def components(edges: DataFrame) -> DataFrame:
+    """The smallest reachable node of every node in ``edges`` (a, b): ``node, component``.
+
+    Self-links and links without a node are ignored; no edges give an empty result.
+    """
+    clean = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    state, before = saved(clean, "links"), None
+    while True:
+        now = state.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if now == before:
+            return state.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
+                state.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
+        before = now
+        both = state.unionByName(state.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        large = _to_smallest(both).where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        small = _to_smallest(large)
+        state = saved(small.select("a", F.col("m").alias("b"))
+                      .unionByName(small.where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))).distinct(), "links")

@@ -76,12 +76,15 @@ def clean_lines(docs: DataFrame, text: str = "text") -> DataFrame:
         k -> k & (shiftleft(1L, _bits) - 1)))"""))
     n_repeat = F.expr("""aggregate(transform(_places, (p, i) ->
         least(3L, coalesce(get(_places, i + 1) - p, 3L))), 0L, (a, b) -> a + b)""")
-    counted = twice.select(
-        *own, "n_words", "word_chars",
+    # The values leave a generator, so that a filter on them is not moved below the
+    # work they come from and run it again for every use.
+    values = F.struct(
+        "n_words", "word_chars",
         F.coalesce(F.regexp_count(t, F.lit(SYMBOLS)), F.lit(0)).cast("bigint").alias("n_symbols"),
         F.coalesce(F.size("_full") - F.size(F.array_distinct("_full")), F.lit(0)).cast("bigint")
         .alias("n_dup_lines"),
         n_repeat.alias("n_repeat_words"), F.array_join("_good", "\n").alias("clean_text"))
+    counted = twice.select(*own, F.explode_outer(F.array(values)).alias("_values")).select(*own, "_values.*")
     failed = (F.col("n_words") < MIN_WORDS) | (F.col("n_repeat_words") > MAX_REPEATED_SHARE * F.col("n_words"))
     left = F.length(F.regexp_replace("clean_text", BLANKS, ""))
     return (counted.withColumn("base_failed", failed)
