@@ -10,7 +10,9 @@
    hold a similar set are opened, and their members are compared one by one.
 
 Classes already connected are never compared again, so thousands of copies cost
-about as much as thousands of other documents.
+about as much as thousands of other documents.  Texts are never shuffled: bitmaps of
+fixed size tell the tasks which documents and shingles later steps can need, and
+whatever they let through in excess is sorted out by exact joins.
 """
 
 from __future__ import annotations
@@ -29,9 +31,12 @@ from martforge.llm.shingles import mix, shingle_set
 #: The count over all documents is kept per hash bucket, in blocks of bounded size.
 BUCKET_BITS = 20
 BLOCK_BITS = 12
-#: Shingles beyond the first shared one that the prefixes must also share.
-EXTRA = 2
+#: How many shingles two similar sets share in their prefixes at the least.
+LEAST_SHARED = 3
 GROUP_SIZE = 64
+#: Bits of the bitmaps for documents and for shingles, as powers of two.
+DOCUMENT_BITS = 22
+SHINGLE_BITS = 26
 
 
 def _signed(x: np.ndarray) -> np.ndarray:
@@ -65,47 +70,111 @@ def shingle_levels(docs: DataFrame, size: int) -> np.ndarray:
     return levels.ravel()
 
 
-def _sets(docs: DataFrame, levels: np.ndarray, percent: int, size: int) -> DataFrame:
-    """Per document: the size and two digests of its set, and its prefix, rarest first."""
-    def prepare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+class Bitmap:
+    """Which residues of a column occur: never misses a value, may let others through."""
+
+    def __init__(self, values: DataFrame, bits: int) -> None:
+        """``values`` has one column of whole numbers."""
+        residue = F.pmod(F.col(values.columns[0]), F.lit(1 << bits)) + 1
+        blocks = values.groupBy(F.bitmap_bucket_number(residue).alias("block")).agg(
+            F.bitmap_construct_agg(F.bitmap_bit_position(residue)).alias("bits"))
+        self.size, self.blocks = 1 << bits, np.zeros((1 << bits) // 8, dtype=np.uint8)
+        for block, content in blocks.toLocalIterator():
+            self.blocks[(block - 1) * len(content):block * len(content)] = np.frombuffer(bytes(content), dtype=np.uint8)
+
+    def holds(self, values: np.ndarray) -> np.ndarray:
+        place = values & np.int64(self.size - 1)
+        return (self.blocks[place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool)
+
+
+def _batch(**columns: pa.Array) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
+
+
+def _digests(texts: DataFrame, size: int) -> DataFrame:
+    """Per document the size of its set and two digests that tell sets apart."""
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [shingle_set(t.as_py(), size) for t in batch.column(2)]
+            total = lambda salt: _signed(np.array([np.sum(mix(s ^ np.uint64(salt)), dtype=np.uint64) for s in sets], dtype=np.uint64))
+            yield _batch(doc=batch.column(0), content=batch.column(1), n=pa.array(map(len, sets), pa.int64()),
+                         one=pa.array(total(0xA5A5)), two=pa.array(total(0x5EED)))
+
+    return texts.mapInArrow(digest, "doc long, content long, n long, one long, two long")
+
+
+def _selected(texts: DataFrame, wanted: Bitmap) -> DataFrame:
+    """The documents a bitmap lets through, filtered before anything else is done with them."""
+    def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            docs = batch.column(0).fill_null(0).to_numpy(zero_copy_only=False)
+            yield batch.filter(pa.array(wanted.holds(docs) & ~np.asarray(batch.column(0).is_null()), pa.bool_()))
+
+    return texts.select("doc", "text").mapInArrow(select, "doc long, text string")
+
+
+def _prefixes(texts: DataFrame, levels: np.ndarray, percent: int, size: int) -> DataFrame:
+    """Per document the rarest shingles of its set, rarest first."""
+    def prefix(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [shingle_set(t.as_py(), size) for t in batch.column(1)]
+            kept = [_signed(s[np.lexsort((s, levels[s >> np.uint64(64 - BUCKET_BITS)]))[:_prefix_size(len(s), percent)]]) for s in sets]
+            yield _batch(node=batch.column(0), n=pa.array(map(len, sets), pa.int64()), prefix=pa.array(kept, pa.list_(pa.int64())))
+
+    return texts.mapInArrow(prefix, "node long, n long, prefix array<long>")
+
+
+def _prefix_size(n: int, percent: int) -> int:
+    """So many shingles that two similar sets share ``LEAST_SHARED`` of them, if they share as many at all."""
+    return n - -(-percent * n // 100) + LEAST_SHARED
+
+
+def _tokens(prefixes: DataFrame, wanted: Bitmap) -> DataFrame:
+    """One row per prefix shingle that the bitmap lets through."""
+    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column(2)
+            token, lengths = lists.flatten().to_numpy(), lists.value_lengths().to_numpy()
+            keep = np.flatnonzero(wanted.holds(token))
+            owner = np.repeat(np.arange(len(lists)), lengths)[keep]
+            first = np.cumsum(lengths) - lengths
+            yield _batch(token=pa.array(token[keep]), place=pa.array(keep - first[owner]),
+                         node=batch.column(0).take(pa.array(owner)), n=batch.column(1).take(pa.array(owner)))
+
+    return prefixes.mapInArrow(explode, "token long, place long, node long, n long")
+
+
+def _can_be_similar(shared: Column, one: Column, two: Column, percent: int) -> Column:
+    """Whether sets of these sizes that share so many prefix shingles can reach the similarity.
+
+    Beyond the prefixes they share at most what is left of the longer one.
+    """
+    needed = F.ceil(percent * (one + two) / (100 + percent))
+    left = F.floor(percent * F.greatest(one, two) / 100) - LEAST_SHARED + 1
+    return shared + F.greatest(left, F.lit(0)) >= needed
+
+
+def _similar(pairs: DataFrame, texts: DataFrame, percent: int, size: int) -> DataFrame:
+    """Those pairs (a, b) of documents whose whole sets reach the similarity."""
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            n, one, two, prefixes = [], [], [], []
-            for t in batch.column(2):
-                s = shingle_set(t.as_py(), size)
-                n.append(len(s))
-                one.append(int(_signed(np.sum(mix(s ^ np.uint64(0xA5A5)), dtype=np.uint64, keepdims=True))[0]))
-                two.append(int(_signed(np.sum(mix(s + np.uint64(0x5EED)), dtype=np.uint64, keepdims=True))[0]))
-                keep = len(s) + percent * len(s) // -100 + 1 + EXTRA if len(s) else 0
-                order = np.lexsort((s, levels[s >> np.uint64(64 - BUCKET_BITS)]))[:keep]
-                prefixes.append(_signed(s[order]))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(n, pa.int64()), pa.array(one, pa.int64()), pa.array(two, pa.int64()),
-                 pa.array(prefixes, pa.list_(pa.int64()))], ["doc", "content", "n", "one", "two", "prefix"])
-
-    return docs.select("doc", "content", "text").mapInArrow(
-        prepare, "doc long, content long, n long, one long, two long, prefix array<long>")
-
-
-def _similar(pairs: DataFrame, store: DataFrame, percent: int) -> DataFrame:
-    """Those pairs (a, b) of classes whose whole sets reach the similarity."""
+            yield _batch(node=batch.column(0), shingles=pa.array([shingle_set(t.as_py(), size).tobytes() for t in batch.column(1)], pa.binary()))
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
             for x, y in zip(batch.column(2), batch.column(3)):
-                x, y = (np.frombuffer(v.as_buffer(), dtype=np.uint64) for v in (x, y))
-                both = np.sort(np.concatenate((x, y)), kind="stable")
+                both = np.sort(np.concatenate([np.frombuffer(v.as_buffer(), dtype=np.uint64) for v in (x, y)]), kind="stable")
                 shared = int(np.count_nonzero(both[1:] == both[:-1]))
                 keep.append(100 * shared >= percent * (len(both) - shared))
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
+            yield _batch(a=batch.column(0), b=batch.column(1)).filter(pa.array(keep, pa.bool_()))
 
+    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node"))
+    store = saved(_selected(texts, Bitmap(nodes, DOCUMENT_BITS)).mapInArrow(build, "node long, shingles binary"), "shingle-sets")
     one, two = (store.select(F.col("node").alias(k), F.col("shingles").alias(f"set_{k}")) for k in ("a", "b"))
     return pairs.join(one, "a").join(two, "b").select("a", "b", "set_a", "set_b").mapInArrow(compare, "a long, b long")
 
 
-def _sizes_fit(one: Column, two: Column, percent: int) -> Column:
-    return (100 * one >= percent * two) & (100 * two >= percent * one)
-
-
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = 80, size: int = 5) -> DataFrame:
     """Return ``key, content, n_shingles, component_id`` for every row of ``docs``.
 
@@ -118,45 +187,31 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
     empty table gives an empty result; other columns are ignored.
     """
     texts = docs.select(F.col(key).cast("long").alias("doc"), F.xxhash64(text).alias("content"), F.col(text).alias("text"))
-    sets = saved(_sets(texts, shingle_levels(texts, size), percent, size), "sets")
+    sets = saved(_digests(texts, size), "sets")
     classes = sets.where("n > 0").groupBy("one", "two").agg(F.min("doc").alias("node"))
-    # One row of each class carries its prefix on.
-    named = (sets.where("n > 0").join(classes.withColumn("doc", F.col("node")), ["one", "two", "doc"])
-             .dropDuplicates(["node", "one", "two"]))
-    tokens = named.select("node", "n", F.posexplode("prefix").alias("place", "token"))
-    shared = tokens.groupBy("token").agg(F.min("node").alias("lo"), F.max("node").alias("hi")).where("lo < hi")
-    marked = saved(tokens.join(shared.select("token"), "token"), "shared-shingles")
+    # One document of each class stands for it.
+    chosen = _selected(texts, Bitmap(classes.select("node").where("node is not null"), DOCUMENT_BITS))
+    prefixes = saved(_prefixes(chosen, shingle_levels(texts, size), percent, size), "prefixes")
+    holders = prefixes.select("node", F.explode("prefix").alias("token")).groupBy("token").agg(F.min("node").alias("lo"), F.max("node").alias("hi"))
+    shared = saved(holders.where("lo < hi").select("token"), "shared-shingles")
+    marked = saved(_tokens(prefixes, Bitmap(shared, SHINGLE_BITS)).join(shared, "token"), "holders")
 
     # The holder in which a shingle comes first has the fewest rarer ones of its own.
-    leaders = marked.groupBy("token").agg(F.min(F.struct("place", "node", "n")).alias("l")).select("token", "l.*")
-    star = (marked.alias("m").join(leaders.alias("l"), "token")
-            .where((F.col("m.node") != F.col("l.node")) & _sizes_fit(F.col("m.n"), F.col("l.n"), percent))
-            .select(F.greatest("m.node", "l.node").alias("a"), F.least("m.node", "l.node").alias("b")).distinct())
-    store = saved(_whole_sets(texts, marked.select("node").distinct(), size), "shingle-sets")
-    pairs = saved(star, "pairs")
-    links = saved(_similar(pairs, store, percent), "links")
-    groups = components(links)
-
-    labelled = _in_groups(marked, groups)
-    rest = saved(_open_groups(labelled, percent).join(pairs, ["a", "b"], "left_anti"), "pairs")
-    found = components(links.unionByName(_similar(rest, store, percent)))
-
+    leaders = marked.groupBy("token").agg(F.min(F.struct("place", "node", "n")).alias("l")).select("token", "l.node", "l.n")
+    star = (marked.alias("m").join(leaders.alias("l"), "token").where(F.col("m.node") != F.col("l.node"))
+            .groupBy(F.greatest("m.node", "l.node").alias("a"), F.least("m.node", "l.node").alias("b"))
+            .agg(F.count("*").alias("shared"), F.max(F.greatest("m.n", "l.n")).alias("most"), F.min(F.least("m.n", "l.n")).alias("least"))
+            .where(_can_be_similar(F.col("shared"), F.col("most"), F.col("least"), percent)))
+    pairs = saved(star.select("a", "b"), "pairs")
+    links = saved(_similar(pairs, texts, percent, size), "links")
+
+    rest = saved(_open_groups(_in_groups(marked, components(links)), percent).join(pairs, ["a", "b"], "left_anti"), "pairs")
+    found = components(links.unionByName(_similar(rest, texts, percent, size)))
     return (sets.join(classes, ["one", "two"], "left").join(found, "node", "left")
             .select(F.col("doc").alias(key), "content", F.col("n").alias("n_shingles"),
                     F.coalesce("component", "node", "doc").alias("component_id")))
 
 
-def _whole_sets(texts: DataFrame, nodes: DataFrame, size: int) -> DataFrame:
-    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([shingle_set(t.as_py(), size).tobytes() for t in batch.column(1)], pa.binary())],
-                ["node", "shingles"])
-
-    chosen = texts.join(nodes.withColumnRenamed("node", "doc"), "doc", "left_semi")
-    return chosen.select("doc", "text").mapInArrow(build, "node long, shingles binary")
-
-
 def _in_groups(marked: DataFrame, groups: DataFrame) -> DataFrame:
     """Give every class its group: a component, split into parts of about ``GROUP_SIZE``."""
     parts = groups.groupBy("component").agg(F.ceil(F.count("*") / GROUP_SIZE).alias("parts"))
@@ -172,10 +227,15 @@ def _open_groups(labelled: DataFrame, percent: int) -> DataFrame:
                .where("lo < hi").select("token"))
     rows = saved(labelled.join(between, "token"), "open-shingles")
     matrix = rows.groupBy("token", "component", "part").agg(F.min("n").alias("least"), F.max("n").alias("most"))
-    fits = (100 * F.col("g.most") >= percent * F.col("q.n")) & (100 * F.col("q.n") >= percent * F.col("g.least"))
-    opened = (rows.alias("q").join(matrix.alias("g"), "token").where((F.col("q.component") != F.col("g.component")) & fits)
-              .groupBy("q.node", "q.n", "g.component", "g.part").agg(F.count("*").alias("overlap"))
-              .where(F.col("overlap") >= F.least(F.lit(1 + EXTRA), F.ceil(F.col("n") * percent / 100))))
-    members = rows.select("component", "part", F.col("node").alias("member"), F.col("n").alias("size")).distinct()
-    return (opened.join(members, ["component", "part"]).where(_sizes_fit(F.col("n"), F.col("size"), percent))
-            .select(F.greatest("node", "member").alias("a"), F.least("node", "member").alias("b")).distinct())
+    opened = (rows.alias("q").join(matrix.alias("g"), "token").where(F.col("q.component") != F.col("g.component"))
+              .groupBy("q.node", "q.n", "g.component", "g.part")
+              .agg(F.count("*").alias("shared"), F.min("least").alias("least"), F.max("most").alias("most"))
+              .where((100 * F.col("most") >= percent * F.col("n")) & (100 * F.col("n") >= percent * F.col("least"))
+                     & (F.col("shared") >= F.least(F.lit(LEAST_SHARED), F.ceil(percent * F.col("n") / 100)))))
+    # Inside an opened group the members are told apart by their own shared shingles.
+    asked = rows.alias("q").join(opened.alias("o"), "node").select("q.token", "q.node", "q.n", "o.component", "o.part")
+    return (asked.alias("q").join(rows.alias("m"), ["token", "component", "part"])
+            .groupBy(F.greatest("q.node", "m.node").alias("a"), F.least("q.node", "m.node").alias("b"), "token")
+            .agg(F.max(F.greatest("q.n", "m.n")).alias("most"), F.min(F.least("q.n", "m.n")).alias("least"))
+            .groupBy("a", "b").agg(F.count("*").alias("shared"), F.max("most").alias("most"), F.min("least").alias("least"))
+            .where(_can_be_similar(F.col("shared"), F.col("most"), F.col("least"), percent)).select("a", "b"))
