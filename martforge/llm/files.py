@@ -1,4 +1,7 @@
-"""Tables and files that jobs write on their way, in the shared folder all executors see."""
+"""How tasks take in rows, and the tables and files that jobs write on their way.
+
+Everything is written to the shared folder that all executors see.
+"""
 
 from __future__ import annotations
 
@@ -6,11 +9,20 @@ import re
 import uuid
 
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from martforge.session import new_run_dir
 
 
+#: Whole texts are long rows, so Python tasks take in few at a time.
+BATCH_ROWS = "500"
+
+
+def small_batches(spark: SparkSession) -> None:
+    """Bound the rows that a Python task of this session holds at once."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+
+
 def saved(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` to the shared folder and read it back: later steps start from files
     that outlive any executor, and Spark knows their size."""

@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martforge.llm.files import small_batches
+
 MIN_TEMPLATE_PAGES = 5
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i",
@@ -157,6 +159,7 @@ def extract_text(pages: DataFrame, min_pages: int = MIN_TEMPLATE_PAGES) -> DataF
     keep their row, and an empty table gives an empty result.  Other columns are
     ignored, whatever their names.
     """
+    small_batches(pages.sparkSession)
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[A-Za-z][\w+.-]*://(?:[^/?#]*@)?([^/?#:]*)", 1))
     rows = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"), host.alias("host"))
     rows = rows.withColumn("page", F.xxhash64("page_id", "url", "html"))

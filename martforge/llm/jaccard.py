@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martforge.llm.files import saved
+from martforge.llm.files import saved, small_batches
 from martforge.llm.graph import components
 from martforge.llm.shingles import mix, shingle_set
 
@@ -186,6 +186,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
     document.  Rows without a key take the component of a keyed copy, else null.  An
     empty table gives an empty result; other columns are ignored.
     """
+    small_batches(docs.sparkSession)
     texts = docs.select(F.col(key).cast("long").alias("doc"), F.xxhash64(text).alias("content"), F.col(text).alias("text"))
     sets = saved(_digests(texts, size), "sets")
     classes = sets.where("n > 0").groupBy("one", "two").agg(F.min("doc").alias("node"))

@@ -17,6 +17,8 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from martforge.llm.files import small_batches
+
 # A-Z in lower case, every other ASCII character except letters and digits a blank.
 FOLD = bytes(c if c > 0x7F or chr(c).isdigit() or chr(c).islower() else c + 32 if chr(c).isupper() else 32
              for c in range(256))
@@ -144,5 +146,6 @@ def scan_licences(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
                 [batch.column(0), *(pa.array(c, k) for c, k in zip(columns, kinds))],
                 [key, *(c.split()[0] for c in RESULT.split(", "))])
 
+    small_batches(docs.sparkSession)
     kind = docs.select(key).schema[0].dataType.simpleString()
     return docs.select(key, text).mapInArrow(scan, f"`{key}` {kind}, {RESULT}")

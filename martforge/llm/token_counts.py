@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martforge.llm.files import small_batches
 from martforge.llm.tokens import PieceEncoder, drops_blanks
 
 CACHE_SCHEMA = "tokenizer string, content string, n_tokens long"
@@ -45,6 +46,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, cache: str, limit: int = 2048,
     gives an empty result.  Other columns are ignored, whatever their names.
     """
     spark, version = docs.sparkSession, tokenizer_digest(tokenizer)
+    small_batches(spark)
     whole = F.coalesce(F.col(text), F.lit(""))
     content = F.trim(F.regexp_replace(whole, r"[\x20\x09-\x0D]+", " ")) if drops_blanks(tokenizer) else whole
     rows = docs.select(F.col(key).alias("key"), content.alias("text"), F.octet_length(whole).cast("long").alias("n_bytes"))

@@ -18,7 +18,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from martforge.llm.files import new_file, open_file
+from martforge.llm.files import new_file, open_file, small_batches
 from martforge.llm.tokens import PieceEncoder
 
 INDEX = "key long, shard string, part int, before long, offset long, length long, n_tokens long, dictionary string"
@@ -61,6 +61,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
     Other columns are ignored, whatever their names.
     """
     spark = docs.sparkSession
+    small_batches(spark)
     rows = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
     raw = train_dictionary(rows, tokenizer, end_id)
     digest = hashlib.sha256(raw).hexdigest()

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martforge.llm.files import new_file, open_file
+from martforge.llm.files import new_file, open_file, small_batches
 
 CRLF = "\r\n"
 GAP = CRLF * 2  # between a record's head and its content, and after the content
@@ -171,6 +171,7 @@ def archive_pages(pages: DataFrame, folder: str) -> DataFrame:
     ignored, whatever their names.
     """
     spark = pages.sparkSession
+    small_batches(spark)
     payload = F.coalesce(F.col("html"), F.lit("")).cast("binary").alias("payload")
     write_streams(with_record_types(pages.select(F.col("page_id").cast("long"), "url", payload)), f"{folder}/streams")
     normalise_streams(spark, f"{folder}/streams", folder)
