@@ -151,7 +151,7 @@ def _can_be_similar(shared: Column, one: Column, two: Column, percent: int) -> C
     """
     needed = F.ceil(percent * (one + two) / (100 + percent))
     left = F.floor(percent * F.greatest(one, two) / 100) - LEAST_SHARED + 1
-    return shared + F.greatest(left, F.lit(0)) >= needed
+    return (shared + F.greatest(left, F.lit(0)) >= needed) & (100 * F.least(one, two) >= percent * F.greatest(one, two))
 
 
 def _similar(pairs: DataFrame, texts: DataFrame, percent: int, size: int) -> DataFrame:
