@@ -149,9 +149,14 @@ def _can_be_similar(shared: Column, one: Column, two: Column, percent: int) -> C
 
     Beyond the prefixes they share at most what is left of the longer one.
     """
-    needed = F.ceil(percent * (one + two) / (100 + percent))
     left = F.floor(percent * F.greatest(one, two) / 100) - LEAST_SHARED + 1
-    return (shared + F.greatest(left, F.lit(0)) >= needed) & (100 * F.least(one, two) >= percent * F.greatest(one, two))
+    return (_enough(shared + F.greatest(left, F.lit(0)), one, two, percent)
+            & (100 * F.least(one, two) >= percent * F.greatest(one, two)))
+
+
+def _enough(overlap: Column, one: Column, two: Column, percent: int) -> Column:
+    """Whether sets of these sizes are similar if they share ``overlap`` shingles."""
+    return (100 + percent) * overlap >= percent * (one + two)
 
 
 def _similar(pairs: DataFrame, texts: DataFrame, percent: int, size: int) -> DataFrame:
@@ -226,16 +231,24 @@ def _open_groups(labelled: DataFrame, percent: int) -> DataFrame:
     # Shingles held by a single component have nothing left to join.
     between = (labelled.groupBy("token").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
                .where("lo < hi").select("token"))
-    rows = saved(labelled.join(between, "token"), "open-shingles")
-    matrix = rows.groupBy("token", "component", "part").agg(F.min("n").alias("least"), F.max("n").alias("most"))
-    opened = (rows.alias("q").join(matrix.alias("g"), "token").where(F.col("q.component") != F.col("g.component"))
-              .groupBy("q.node", "q.n", "g.component", "g.part")
-              .agg(F.count("*").alias("shared"), F.min("least").alias("least"), F.max("most").alias("most"))
-              .where((100 * F.col("most") >= percent * F.col("n")) & (100 * F.col("n") >= percent * F.col("least"))
-                     & (F.col("shared") >= F.least(F.lit(LEAST_SHARED), F.ceil(percent * F.col("n") / 100)))))
+    rows = labelled.join(between, "token")
+    # Prefix shingles that no other component holds cannot be shared: what is left of a
+    # set bounds its overlap with every set of another component.
+    alone = F.least("n", F.col("n") - F.ceil(percent * F.col("n") / 100) + LEAST_SHARED) - F.col("held")
+    held = rows.groupBy("node").agg(F.count("*").alias("held"))
+    rows = saved(rows.join(held, "node").withColumn("reach", F.col("n") - alone).drop("held"), "open-shingles")
+    matrix = rows.groupBy("token", "component", "part").agg(
+        F.min("n").alias("least"), F.max("n").alias("most"), F.max("reach").alias("reach"))
+    opened = (rows.alias("q").join(matrix.alias("g"), "token")
+              .where((F.col("q.component") != F.col("g.component"))
+                     & _enough(F.least("q.reach", "g.reach"), F.col("q.n"), F.col("g.least"), percent)
+                     & (100 * F.col("g.most") >= percent * F.col("q.n")) & (100 * F.col("q.n") >= percent * F.col("g.least")))
+              .groupBy("q.node", "q.n", "g.component", "g.part").agg(F.count("*").alias("shared"))
+              .where(F.col("shared") >= F.least(F.lit(LEAST_SHARED), F.ceil(percent * F.col("n") / 100))))
     # Inside an opened group the members are told apart by their own shared shingles.
-    asked = rows.alias("q").join(opened.alias("o"), "node").select("q.token", "q.node", "q.n", "o.component", "o.part")
+    asked = rows.alias("q").join(opened.alias("o"), "node").select("q.token", "q.node", "q.n", "q.reach", "o.component", "o.part")
     return (asked.alias("q").join(rows.alias("m"), ["token", "component", "part"])
+            .where(_enough(F.least("q.reach", "m.reach"), F.col("q.n"), F.col("m.n"), percent))
             .groupBy(F.greatest("q.node", "m.node").alias("a"), F.least("q.node", "m.node").alias("b"), "token")
             .agg(F.max(F.greatest("q.n", "m.n")).alias("most"), F.min(F.least("q.n", "m.n")).alias("least"))
             .groupBy("a", "b").agg(F.count("*").alias("shared"), F.max("most").alias("most"), F.min("least").alias("least"))
