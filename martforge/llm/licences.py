@@ -74,7 +74,8 @@ class Rule(NamedTuple):
 
 
 def _rule(label: str, keywords: tuple[str, ...], score: float, pattern: str) -> Rule:
-    return Rule(label, tuple(k.encode() for k in keywords), score, re.compile(rf"(?<= )(?:{pattern})(?= )".encode()))
+    # Keywords begin a word; short ones are a whole word.
+    return Rule(label, tuple(f" {k}{' ' * (len(k) < 4 and k != 'gpl')}".encode() for k in keywords), score, re.compile(rf"(?<= )(?:{pattern})(?= )".encode()))
 
 
 #: Every wording of every name; the order is the priority.

@@ -27,8 +27,8 @@ class Kind(NamedTuple):
 
 
 BASE = [Kind("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
-        Kind("access", r"AKIA[A-Z0-9]+", 0, 16),
-        Kind("hex", r"[0-9a-f]+", 0, 32)]
+        Kind("access", r"AKIA[A-Z0-9]{12,}", 0, 16),
+        Kind("hex", r"[0-9a-f]{32,}", 0, 32)]
 IDENTIFIER = Kind("identifier", r"""(?i)\b(?:client|account|user|access|key)[_-]?(?:id|name)["']?\x20*[:=]\x20*["']?([A-Za-z0-9@._+-]+)""", 1, 3)
 WEAK = Kind("linked", r"[A-Za-z0-9+/_-]{24,}={0,2}", 0, 24)
 ENDPOINT = Kind("endpoint", r"""\b[a-z][a-z0-9+]{1,15}://[^\s"'<>]+""", 0, 8)

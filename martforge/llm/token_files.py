@@ -124,5 +124,7 @@ def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
                  pa.array([zlib.crc32(c) for c in content], pa.int64()), pa.array(content, pa.binary())],
                 ["key", "start", "n_tokens", "ids_crc32", "ids"])
 
+    # The index is small but its documents are not: one task per shard.
     return (placed.select("key", "start", "shard", "offset", "length", "dictionary")
+            .repartition(max(shards.count(), 1), "shard")
             .mapInArrow(read, "key long, start long, n_tokens long, ids_crc32 long, ids binary"))

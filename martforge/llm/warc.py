@@ -160,7 +160,9 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
                 yield _batch(rows, RECORD)
 
     index = spark.read.schema(INDEX).parquet(f"{folder}/index")
-    return index.select("archive", "offset", "length").mapInArrow(read, RECORD)
+    # The index is small but its records are not: one task per archive.
+    archives = max(index.select("archive").distinct().count(), 1)
+    return index.select("archive", "offset", "length").repartition(archives, "archive").mapInArrow(read, RECORD)
 
 
 def archive_pages(pages: DataFrame, folder: str) -> DataFrame:
