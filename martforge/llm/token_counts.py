@@ -65,7 +65,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, cache: str, limit: int = 2048,
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = PieceEncoder(tokenizer)
         for batch in batches:
-            counts = [sum(map(len, encoder.pieces(t.as_py()))) for t in batch.column(1)]
+            counts = [len(ids) // 4 for ids in encoder.encode(batch.column(1).to_pylist())]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([version] * len(counts), pa.string()), batch.column(0), pa.array(counts, pa.int64())],
                 ["tokenizer", "content", "n_tokens"])

@@ -12,7 +12,6 @@ import hashlib
 import zlib
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -27,21 +26,15 @@ SAMPLE_MAX_CHARS = 8000
 DICTIONARY_BYTES = 64 * 1024
 
 
-def _ids(encoder: PieceEncoder, text: str | None, end_id: int) -> np.ndarray:
-    pieces = encoder.pieces(text)
-    return np.fromiter((i for p in (*pieces, (end_id,)) for i in p), dtype="<u4")
-
-
-def train_dictionary(docs: DataFrame, tokenizer: str, end_id: int) -> bytes:
+def train_dictionary(docs: DataFrame, tokenizer: str) -> bytes:
     """A dictionary fitted on the serialized ids of at most ``SAMPLE_ROWS`` documents.
 
     The sample holds short documents (``SAMPLE_MAX_CHARS``), the ones a dictionary
     helps.  Only compression depends on it, never what is stored.  Too few or too
     uniform documents give an empty dictionary.
     """
-    encoder = PieceEncoder(tokenizer)
     short = docs.select("text").where(F.length("text").between(1, SAMPLE_MAX_CHARS)).limit(SAMPLE_ROWS)
-    samples = [_ids(encoder, r.text, end_id).tobytes() for r in short.collect()]
+    samples = PieceEncoder(tokenizer).encode(r.text for r in short.collect())
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()
     except zstandard.ZstdError:
@@ -63,24 +56,26 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
     spark = docs.sparkSession
     small_batches(spark)
     rows = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
-    raw = train_dictionary(rows, tokenizer, end_id)
+    raw = train_dictionary(rows, tokenizer)
     digest = hashlib.sha256(raw).hexdigest()
     spark.createDataFrame([(digest, bytearray(raw))], "dictionary string, content binary").coalesce(1) \
         .write.parquet(f"{folder}/dictionary")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, name, out, offset, before = PieceEncoder(tokenizer), None, None, 0, 0
+        end = end_id.to_bytes(4, "little")
         pack = zstandard.ZstdCompressor(level=3, dict_data=_dictionary(raw)).compress
         try:
             for batch in batches:
                 if out is None:
                     name, out = new_file(f"{folder}/shards", ".zst")
                 entries = []
-                for k, part, t in zip(*(c.to_pylist() for c in batch.columns)):
-                    ids = _ids(encoder, t, end_id)
-                    out.write(frame := pack(ids.tobytes()))
-                    entries.append((k, name, part, before, offset, len(frame), len(ids), digest))
-                    offset, before = offset + len(frame), before + len(ids)
+                for k, part, ids in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(),
+                                        encoder.encode(batch.column(2).to_pylist())):
+                    out.write(frame := pack(ids + end))
+                    n = len(ids) // 4 + 1
+                    entries.append((k, name, part, before, offset, len(frame), n, digest))
+                    offset, before = offset + len(frame), before + n
                 if entries:
                     yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*entries), _TYPES)], _NAMES)
         finally:

@@ -9,9 +9,12 @@ bounded memory of earlier ones.
 from __future__ import annotations
 
 import json
+import os
 import re
 from collections.abc import Iterable
 
+import numpy as np
+
 # A single space between two non-blank characters: tokenizers that keep blanks
 # attach it to the word that follows.
 SPACE_BEFORE_WORD = re.compile(r"(?<=\S) (?=\S)")
@@ -27,9 +30,15 @@ def drops_blanks(path: str) -> bool:
 
 
 class PieceEncoder:
-    """Token ids or token counts of whole texts, equal to the library's own encoding."""
+    """Token ids of whole texts, equal to the library's own encoding.
+
+    Ids are kept as little-endian unsigned 32-bit numbers, so a text's ids are its
+    pieces' ids end to end.  At most ``most`` pieces are remembered.
+    """
 
-    def __init__(self, path: str, most: int = 300_000):
+    def __init__(self, path: str, most: int = 100_000):
+        # Spark gives each task one core; the library's threads would fight over it.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
@@ -37,22 +46,20 @@ class PieceEncoder:
         self.tokenizer.no_padding()
         self.cut, self.lead = (BLANKS, "") if drops_blanks(path) else (SPACE_BEFORE_WORD, " ")
         self.most = most
-        self.known: dict[str, tuple[int, ...]] = {}
-
-    def _learn(self, pieces: Iterable[str]) -> None:
-        new = list({p for p in pieces if p not in self.known})
-        if new:
-            if len(self.known) + len(new) > self.most:
-                self.known.clear()
-                new = list(set(pieces))
-            got = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            self.known.update(zip(new, (tuple(e.ids) for e in got)))
-
-    def pieces(self, text: str | None) -> list[tuple[int, ...]]:
-        """The token ids of ``text``, piece by piece."""
-        if not text:
-            return []
-        first, *rest = self.cut.split(text)
-        parts = [first, *(map(self.lead.__add__, rest) if self.lead else rest)]
-        self._learn(parts)
-        return [self.known[p] for p in parts]
+        self.known: dict[str, bytes] = {}
+
+    def encode(self, texts: Iterable[str | None]) -> list[bytes]:
+        """The ids of every text; none for null and empty texts."""
+        known, split = self.known, []
+        for text in texts:
+            parts = self.cut.split(text or "")
+            split.append([*parts[:1], *map(self.lead.__add__, parts[1:])] if self.lead else parts)
+        new = list({p for parts in split for p in parts if p not in known})
+        if len(known) + len(new) > self.most:
+            known.clear()
+            new = list({p for parts in split for p in parts})
+        for i in range(0, len(new), 1000):
+            some = new[i:i + 1000]
+            known.update(zip(some, (np.array(e.ids, dtype="<u4").tobytes() for e in
+                                    self.tokenizer.encode_batch_fast(some, add_special_tokens=False))))
+        return [b"".join(map(known.__getitem__, parts)) for parts in split]
