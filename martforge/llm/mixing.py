@@ -48,9 +48,9 @@ def repetition_rates(docs: DataFrame, target: DataFrame | None, source: str, alp
         weights = target.groupBy("source").agg(F.sum("weight").alias("weight"))
         weighted = (counts.alias("c").join(weights.alias("w"), F.col("c.source").eqNullSafe(F.col("w.source")), "left")
                     .select("c.source", "n", F.coalesce("weight", F.lit(0.0)).alias("weight")))
-    totals = weighted.agg(F.sum("n").alias("rows"), F.sum("weight").alias("weights"))
-    return weighted.join(totals).select(
-        "source", F.coalesce(F.col("rows") * F.col("weight") / F.nullif("weights", F.lit(0)) / F.col("n"), F.lit(0.0)).alias("rate"))
+    rows, weights = weighted.agg(F.sum("n"), F.sum("weight")).first()
+    per_weight = (rows or 0) / weights if weights else 0.0
+    return weighted.select("source", (F.lit(per_weight) * F.col("weight") / F.col("n")).alias("rate"))
 
 
 def mix_sources(docs: DataFrame, target: DataFrame | None = None, source: str = "source", key: str = "doc_id",
@@ -64,10 +64,10 @@ def mix_sources(docs: DataFrame, target: DataFrame | None = None, source: str =
     """
     spark = docs.sparkSession
     rates = repetition_rates(docs, target, source, alpha)
-    # A small table of rates is read here, so that documents meet it without a shuffle.
+    # A table of rates that is known to be small is broadcast, so that documents meet it without a shuffle.
     local = rates.limit(LOCAL_SOURCES + 1).collect()
     if len(local) <= LOCAL_SOURCES:
-        rates = spark.createDataFrame(local, rates.schema)
+        rates = F.broadcast(spark.createDataFrame(local, rates.schema))
     sums = rates.select(F.struct("source").alias("_source"), F.when(F.col("rate") > 0, _cumulative_poisson(F.col("rate"))).alias("_sums"))
     own = [F.col(c) for c in docs.columns if c != "repeat"]
     drawn = (docs.withColumns({"_source": F.struct(F.col(source).alias("source")), "_at": _unit_hash(F.lit(seed), F.col(key), F.col(text))})

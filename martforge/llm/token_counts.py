@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martforge.llm.files import small_batches
+from martforge.llm.files import saved, small_batches
 from martforge.llm.tokens import PieceEncoder, drops_blanks
 
 CACHE_SCHEMA = "tokenizer string, content string, n_tokens long"
@@ -51,6 +51,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, cache: str, limit: int = 2048,
     content = F.trim(F.regexp_replace(whole, r"[\x20\x09-\x0D]+", " ")) if drops_blanks(tokenizer) else whole
     rows = docs.select(F.col(key).alias("key"), content.alias("text"), F.octet_length(whole).cast("long").alias("n_bytes"))
     rows = rows.withColumn("content", F.sha2("text", 256))
+    digests = saved(rows.drop("text"), "digests")
 
     def known() -> DataFrame:
         return (read_cache(spark, cache).where(F.col("tokenizer") == version)
@@ -58,9 +59,8 @@ def count_tokens(docs: DataFrame, tokenizer: str, cache: str, limit: int = 2048,
 
     # One row stands for each missing content, picked by its key, so that only
     # keys and digests are grouped and each text moves once.
-    misses = rows.groupBy("content").agg(F.min("key").alias("key")).join(known(), "content", "left_anti")
-    same = rows.alias("r").join(misses.alias("m"), (F.col("r.content") == F.col("m.content"))
-                                & F.col("r.key").eqNullSafe(F.col("m.key")), "left_semi")
+    misses = digests.groupBy("content").agg(F.min("key").alias("key")).join(known(), "content", "left_anti")
+    chosen = rows.join(misses.select(F.struct("key").alias("k")).distinct(), F.struct("key") == F.col("k"), "left_semi")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = PieceEncoder(tokenizer)
@@ -70,8 +70,8 @@ def count_tokens(docs: DataFrame, tokenizer: str, cache: str, limit: int = 2048,
                 [pa.array([version] * len(counts), pa.string()), batch.column(0), pa.array(counts, pa.int64())],
                 ["tokenizer", "content", "n_tokens"])
 
-    same.select("content", "text").mapInArrow(encode, CACHE_SCHEMA).write.mode("append").parquet(cache)
-    return (rows.select("key", "n_bytes", "content").join(known(), "content", "left")
+    chosen.select("content", "text").mapInArrow(encode, CACHE_SCHEMA).write.mode("append").parquet(cache)
+    return (digests.join(known(), "content", "left")
             .select(F.col("key").alias(key), "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit")))
 
 
