@@ -52,6 +52,7 @@ WORDINGS = [
     (0.95, "under", r"(?:licensed|released|distributed|available|published) under (?:the )?(?:terms of )?(?:the )?{name}(?: licen[cs]e)?"),
     (0.9, "subject to", r"subject to (?:the )?(?:terms of )?(?:the )?{name}(?: licen[cs]e)?"),
     (0.85, "version", r"{name}(?: licen[cs]e)? version \d(?: \d)?"),
+    (0.8, "0", r"{name} \d 0"),
     (0.8, "licen", r"{name} (?:public )?licen[cs]e(?:s)?(?: v?\d(?: \d)?)?"),
     (0.7, "licen", r"licen[cs]e (?:is )?(?:the )?{name}"),
 ]

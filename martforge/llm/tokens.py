@@ -18,7 +18,8 @@ import numpy as np
 # A single space between two non-blank characters: tokenizers that keep blanks
 # attach it to the word that follows.
 SPACE_BEFORE_WORD = re.compile(r"(?<=\S) (?=\S)")
-BLANKS = re.compile(r"\s+")
+# Only what every library takes for a blank; rarer ones stay inside their piece.
+BLANKS = re.compile(r"[\x20\x09-\x0D]+")
 
 
 def drops_blanks(path: str) -> bool:
