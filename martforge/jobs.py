@@ -62,10 +62,21 @@ def _raw(spark: SparkSession, source_dir: str):
     return read_sources(spark, source_dir)
 
 
+def _source_files(spark: SparkSession, source_dir: str) -> list[str]:
+    """Path, length and modification time of every file below ``source_dir``."""
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(source_dir)
+    files = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(root, True)
+    found = []
+    while files.hasNext():
+        f = files.next()
+        found.append(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}")
+    return sorted(found)
+
+
 def star_warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
-    """The published star after both loads for ``source_dir`` (built if absent)."""
+    """The published star after both loads for ``source_dir``, built if absent or if a source file changed."""
     raw = _raw(spark, source_dir)
-    key = hashlib.sha1(f"{os.path.abspath(source_dir)}|{_CODE_VERSION}".encode()).hexdigest()[:16]
+    key = hashlib.sha1("|".join([*_source_files(spark, source_dir), _CODE_VERSION]).encode()).hexdigest()[:16]
     wh = Warehouse(spark, f"{shared_root(spark)}/star-{key}")
     m = wh.manifest()
     if m is None:
@@ -81,6 +92,11 @@ def _star(spark, source_dir):
     return {t: wh.read(t) for t in ["dim_time", "dim_product", "dim_customer", "fact_sales"]}
 
 
+def _batch(wh: Warehouse, seq: int | None = None) -> int:
+    """The batch of the newest (or the given) published load; a stopped load leaves a gap."""
+    return int(wh.manifest(seq)["fact_sales"]["batch_id"])
+
+
 def _first_star(spark, source_dir) -> dict[str, DataFrame]:
     """The star as published by the first load (manifest 1)."""
     wh = star_warehouse(spark, source_dir)
@@ -272,14 +288,14 @@ def dq_scd2_history(spark, source_dir):
 
 def dq_fact_coverage(spark, source_dir):
     wh = star_warehouse(spark, source_dir)
-    stage = read_stage(wh, 2)
+    stage = read_stage(wh, _batch(wh))
     star = {t: wh.read(t) for t in ["dim_time", "dim_product", "dim_customer", "fact_sales"]}
     return Q.dq_fact_coverage(spark, stage["invoice_lines"], stage["invoices"], star)
 
 
 def fact_validate(spark, source_dir):
     wh = star_warehouse(spark, source_dir)
-    stage = read_stage(wh, 1)
+    stage = read_stage(wh, _batch(wh, 1))
     s = _first_star(spark, source_dir)
     return _fact_validate(stage["invoice_lines"], stage["invoices"], s["dim_time"],
                           s["dim_product"], s["dim_customer"])
@@ -314,17 +330,19 @@ def customer_dim_scd2(spark, source_dir):
                     "is_current", "dw_version")
 
 
-def _replays(spark, source_dir, until="9999-12-31"):
-    raw = _raw(spark, source_dir)
+def _products_over_time(raw, until="9999-12-31"):
     state, _ = feeds.source_as_of(raw, FIRST_LOAD)
-    p = _product_replay(state["products"], raw["product_updates"], raw["categories"],
-                        raw["subcategories"], FIRST_LOAD, until)
-    c = _customer_replay(state["customers"], raw["customer_updates"], raw["regions"], FIRST_LOAD, until)
-    return raw, p, c
+    return _product_replay(state["products"], raw["product_updates"], raw["categories"],
+                           raw["subcategories"], FIRST_LOAD, until)
+
+
+def _customers_over_time(raw, until="9999-12-31"):
+    state, _ = feeds.source_as_of(raw, FIRST_LOAD)
+    return _customer_replay(state["customers"], raw["customer_updates"], raw["regions"], FIRST_LOAD, until)
 
 
 def product_dim_replay(spark, source_dir):
-    _, p, _ = _replays(spark, source_dir)
+    p = _products_over_time(_raw(spark, source_dir))
     return p.select("product_key", "product_id", "category_id", "category_name", "subcategory_id",
                     "subcategory_name", "product_code", "product_name", "unit_price", "cost_price",
                     "price_band", "gross_margin_pct", "effective_from", "effective_to", "is_current",
@@ -332,7 +350,7 @@ def product_dim_replay(spark, source_dir):
 
 
 def customer_dim_replay(spark, source_dir):
-    _, _, c = _replays(spark, source_dir)
+    c = _customers_over_time(_raw(spark, source_dir))
     return c.select("customer_key", "customer_id", "city", "county", "customer_name",
                     "effective_from", "effective_to", "is_current", "dw_version")
 
@@ -349,7 +367,7 @@ def scd2_same_day_conflicts(spark, source_dir, day=None):
         day = str(first) if first is not None else FIRST_LOAD
     import datetime as dt
     until = str(dt.date.fromisoformat(day) + dt.timedelta(days=1))
-    _, p, c = _replays(spark, source_dir, until)
+    p, c = _products_over_time(raw, until), _customers_over_time(raw, until)
     later, _ = feeds.source_as_of(raw, SECOND_LOAD)
     psrc = product_source(later["products"], later["subcategories"], later["categories"])
     csrc = customer_source(later["customers"], later["regions"], day)
@@ -363,7 +381,7 @@ def fact_sales_initial(spark, source_dir):
 
 def fact_sales_incremental(spark, source_dir):
     wh = star_warehouse(spark, source_dir)
-    return wh.read("fact_sales").filter(F.col("batch_id") == 2).select(*FACT_COLUMNS)
+    return wh.read("fact_sales").filter(F.col("batch_id") == _batch(wh)).select(*FACT_COLUMNS)
 
 
 def fact_sales_stream(spark, source_dir):
@@ -374,13 +392,18 @@ def fact_sales_stream(spark, source_dir):
     out = new_run_dir(spark, "fact-stream")
     job = FactStream(spark, once_by_key(raw["invoices"], "invoices"), s["dim_time"],
                      s["dim_product"], s["dim_customer"], out)
-    src = read_line_stream(spark, source_dir, "invoice_lines.parquet")
+    lines = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{source_dir}/invoice_lines.parquet")
+    store = lines.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    # A table is one file or a folder of part files.
+    src = (read_line_stream(spark, str(lines)) if store.getFileStatus(lines).isDirectory()
+           else read_line_stream(spark, source_dir, "invoice_lines.parquet"))
     job.run(src, f"{out}/_checkpoint")
     return job.result()
 
 
 def fact_sales_point_in_time(spark, source_dir):
-    raw, p, c = _replays(spark, source_dir)
+    raw = _raw(spark, source_dir)
+    p, c = _products_over_time(raw), _customers_over_time(raw)
     s = _first_star(spark, source_dir)
     lines = loadable_lines(once_by_key(raw["invoice_lines"], "invoice_lines"),
                            once_by_key(raw["invoices"], "invoices"), s["dim_time"],

@@ -22,16 +22,26 @@ from typing import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martforge.session import new_run_dir
 from martforge.operators.keys import assign_keys, max_key
 from martforge.sources.feeds import date_lit
 
 
 class Scd2ConflictError(ValueError):
-    """Raised when an SCD2 step would produce an empty validity range."""
+    """Raised when an SCD2 step would produce an empty validity range.
 
-    def __init__(self, keys, total):
-        self.keys = keys
-        super().__init__(f"{total} key(s) change twice at one as_of; first keys: {keys}")
+    Every conflicting key is written to a table that the message names."""
+
+    def __init__(self, conflicts: DataFrame):
+        self.spark, self.path = conflicts.sparkSession, new_run_dir(conflicts.sparkSession, "scd2-conflicts")
+        conflicts.write.parquet(self.path)
+        total = self.spark.read.parquet(self.path).count()
+        super().__init__(f"{total} key(s) change twice at one as_of; all of them are listed in {self.path}")
+
+    @property
+    def keys(self) -> list:
+        """All conflicting keys, read when asked for."""
+        return [r[0] for r in self.spark.read.parquet(self.path).collect()]
 
 
 @dataclass
@@ -101,9 +111,8 @@ def scd2_step(dim: DataFrame, src: DataFrame, spec: Scd2Spec, as_of,
     classified = classify(dim, src, spec)
     if check_conflicts:
         bad = conflicts(classified, spec, as_of)
-        listed = [r[0] for r in bad.limit(50).collect()]
-        if listed:
-            raise Scd2ConflictError(listed, bad.count())
+        if not bad.isEmpty():
+            raise Scd2ConflictError(bad)
 
     touched = classified.filter(F.col("_status") != "same")
     opened = touched.select(

@@ -79,8 +79,8 @@ def _check_conflicts(spark: SparkSession, path: str, natural: str, counts: dict)
     start means a key changed twice at one as_of: fail, listing the keys."""
     if counts.get("inverted"):
         bad = (spark.read.parquet(path).filter(F.col("effective_to") < F.col("effective_from"))
-               .select(natural).limit(50).collect())
-        raise Scd2ConflictError([r[0] for r in bad], counts["inverted"])
+               .select(natural))
+        raise Scd2ConflictError(bad)
 
 
 def _stage_metrics(batch_id: int, log_rows) -> list[tuple]:

@@ -37,7 +37,11 @@ def mean2(total: Column, n: Column, p: int = 16) -> Column:
 
 def ratio_pct(num: Column, den: Column, p: int = 38) -> Column:
     """round(num * 100 / den, 2); null when den is 0 or null."""
-    return _dec(F.round(num * 100 / F.nullif(den, F.lit(0)), 2), p)
+    # Whole-number division of the doubled value, so that nothing is rounded before the last place.
+    wide = lambda c: F.abs(c.cast("decimal(30,2)"))
+    doubled = F.call_function("div", wide(num) * F.lit(20_000), F.nullif(wide(den), F.lit(0).cast("decimal(30,2)")))
+    hundredths = F.floor((doubled + 1) / 2) * F.signum(num.cast("double")) * F.signum(den.cast("double"))
+    return _dec(hundredths.cast("decimal(20,0)") / 100, p)
 
 
 def lines_enriched(star: dict[str, DataFrame], time_cols=(), product_cols=(),

@@ -94,7 +94,7 @@ def stage_load(wh: Warehouse, state: dict[str, DataFrame], batch_id: int | None
         except Exception as exc:  # logged, then re-raised
             finished = _now()
             log_rows.append((base_id + i, batch_id, table, None, started, finished,
-                             _seconds(started, finished), "FAILED", str(exc)[:2000]))
+                             _seconds(started, finished), "FAILED", str(exc)))
             wh.append_log(log_rows)
             raise StageLoadError(f"stage batch {batch_id}: {table}: {exc}") from exc
         finished = _now()

@@ -101,7 +101,7 @@ def test_replay_equals_daily_scd2_runs(spark):
         [(i, n, Decimal(p), Decimal(c) if c else None, u, d, d != days[0])
          for d in days for i, n, p, c, u, a in states[d] if a],
         SRC_SCHEMA + ", day date, _from_feed boolean")
-    replayed = replay_versions(kept, SPEC, _dim(spark, []).columns, days[0])
+    replayed = replay_versions(kept, SPEC, _dim(spark, []).columns)
     cols = [c for c in replayed.columns if c != "k"]
     def key(t):
         return tuple(str(x) for x in t)
