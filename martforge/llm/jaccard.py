@@ -220,10 +220,11 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
 
 def _in_groups(marked: DataFrame, groups: DataFrame) -> DataFrame:
     """Give every class its group: a component, split into parts of about ``GROUP_SIZE``."""
-    parts = groups.groupBy("component").agg(F.ceil(F.count("*") / GROUP_SIZE).alias("parts"))
-    members = groups.join(parts, "component").withColumn("part", F.pmod(F.xxhash64("node"), "parts")).drop("parts")
+    sizes = groups.groupBy("component").agg(F.count("*").alias("members"))
+    members = groups.join(sizes, "component").withColumn("part", F.pmod(F.xxhash64("node"), F.ceil(F.col("members") / GROUP_SIZE)))
     return (marked.join(members, "node", "left")
-            .select("token", "node", "n", F.coalesce("component", "node").alias("component"), F.coalesce("part", F.lit(0)).alias("part")))
+            .select("token", "node", "n", F.coalesce("component", "node").alias("component"), F.coalesce("part", F.lit(0)).alias("part"),
+                    F.coalesce("members", F.lit(1)).alias("members")))
 
 
 def _open_groups(labelled: DataFrame, percent: int) -> DataFrame:
@@ -237,10 +238,11 @@ def _open_groups(labelled: DataFrame, percent: int) -> DataFrame:
     alone = F.least("n", F.col("n") - F.ceil(percent * F.col("n") / 100) + LEAST_SHARED) - F.col("held")
     held = rows.groupBy("node").agg(F.count("*").alias("held"))
     rows = saved(rows.join(held, "node").withColumn("reach", F.col("n") - alone).drop("held"), "open-shingles")
-    matrix = rows.groupBy("token", "component", "part").agg(
+    matrix = rows.groupBy("token", "component", "part", "members").agg(
         F.min("n").alias("least"), F.max("n").alias("most"), F.max("reach").alias("reach"))
     opened = (rows.alias("q").join(matrix.alias("g"), "token")
-              .where((F.col("q.component") != F.col("g.component"))
+              # A pair is found from its smaller component, so that thousands of connected copies ask nothing.
+              .where((F.struct("q.members", "q.component") < F.struct("g.members", "g.component"))
                      & _enough(F.least("q.reach", "g.reach"), F.col("q.n"), F.col("g.least"), percent)
                      & (100 * F.col("g.most") >= percent * F.col("q.n")) & (100 * F.col("q.n") >= percent * F.col("g.least")))
               .groupBy("q.node", "q.n", "g.component", "g.part").agg(F.count("*").alias("shared"))
