@@ -154,6 +154,17 @@ def _can_be_similar(shared: Column, one: Column, two: Column, percent: int) -> C
             & (100 * F.least(one, two) >= percent * F.greatest(one, two)))
 
 
+def _some_can_be_similar(shared: Column, n: Column, least: Column, most: Column, percent: int) -> Column:
+    """Whether a set of ``least`` to ``most`` shingles can be similar to one of ``n`` if they share so many prefix shingles.
+
+    The overlap asked for beyond the prefixes is smallest at one end of the possible sizes.
+    """
+    ends = F.greatest(least, F.floor(percent * n / 100)), F.least(most, F.ceil(100 * n / percent))
+    low, high = (_enough(shared + F.greatest(F.floor(percent * F.greatest(n, end) / 100) - LEAST_SHARED + 2, F.lit(0)), n, end, percent)
+                 for end in ends)
+    return low | high
+
+
 def _enough(overlap: Column, one: Column, two: Column, percent: int) -> Column:
     """Whether sets of these sizes are similar if they share ``overlap`` shingles."""
     return (100 + percent) * overlap >= percent * (one + two)
@@ -232,12 +243,13 @@ def _open_groups(labelled: DataFrame, percent: int) -> DataFrame:
     # Shingles held by a single component have nothing left to join.
     between = (labelled.groupBy("token").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
                .where("lo < hi").select("token"))
-    rows = labelled.join(between, "token")
+    classes = (labelled.join(between, "token").groupBy("node", "n", "component", "part", "members")
+               .agg(F.collect_list("token").alias("tokens")))
     # Prefix shingles that no other component holds cannot be shared: what is left of a
     # set bounds its overlap with every set of another component.
-    alone = F.least("n", F.col("n") - F.ceil(percent * F.col("n") / 100) + LEAST_SHARED) - F.col("held")
-    held = rows.groupBy("node").agg(F.count("*").alias("held"))
-    rows = saved(rows.join(held, "node").withColumn("reach", F.col("n") - alone).drop("held"), "open-shingles")
+    alone = F.least("n", F.col("n") - F.ceil(percent * F.col("n") / 100) + LEAST_SHARED) - F.size("tokens")
+    classes = saved(classes.withColumn("reach", F.col("n") - alone), "open-classes")
+    rows = classes.select("node", "n", "component", "part", "members", "reach", F.explode("tokens").alias("token"))
     matrix = rows.groupBy("token", "component", "part", "members").agg(
         F.min("n").alias("least"), F.max("n").alias("most"), F.max("reach").alias("reach"))
     opened = (rows.alias("q").join(matrix.alias("g"), "token")
@@ -245,13 +257,12 @@ def _open_groups(labelled: DataFrame, percent: int) -> DataFrame:
               .where((F.struct("q.members", "q.component") < F.struct("g.members", "g.component"))
                      & _enough(F.least("q.reach", "g.reach"), F.col("q.n"), F.col("g.least"), percent)
                      & (100 * F.col("g.most") >= percent * F.col("q.n")) & (100 * F.col("q.n") >= percent * F.col("g.least")))
-              .groupBy("q.node", "q.n", "g.component", "g.part").agg(F.count("*").alias("shared"))
-              .where(F.col("shared") >= F.least(F.lit(LEAST_SHARED), F.ceil(percent * F.col("n") / 100))))
+              .groupBy("q.node", "q.n", "g.component", "g.part")
+              .agg(F.count("*").alias("shared"), F.min("g.least").alias("least"), F.max("g.most").alias("most"))
+              .where(_some_can_be_similar(F.col("shared"), F.col("n"), F.col("least"), F.col("most"), percent)))
     # Inside an opened group the members are told apart by their own shared shingles.
-    asked = rows.alias("q").join(opened.alias("o"), "node").select("q.token", "q.node", "q.n", "q.reach", "o.component", "o.part")
-    return (asked.alias("q").join(rows.alias("m"), ["token", "component", "part"])
+    asked = opened.select("node", "component", "part").join(classes.select("node", "n", "reach", "tokens"), "node")
+    return (asked.alias("q").join(classes.alias("m"), ["component", "part"])
             .where(_enough(F.least("q.reach", "m.reach"), F.col("q.n"), F.col("m.n"), percent))
-            .groupBy(F.greatest("q.node", "m.node").alias("a"), F.least("q.node", "m.node").alias("b"), "token")
-            .agg(F.max(F.greatest("q.n", "m.n")).alias("most"), F.min(F.least("q.n", "m.n")).alias("least"))
-            .groupBy("a", "b").agg(F.count("*").alias("shared"), F.max("most").alias("most"), F.min("least").alias("least"))
-            .where(_can_be_similar(F.col("shared"), F.col("most"), F.col("least"), percent)).select("a", "b"))
+            .where(_can_be_similar(F.size(F.array_intersect("q.tokens", "m.tokens")), F.col("q.n"), F.col("m.n"), percent))
+            .select(F.greatest("q.node", "m.node").alias("a"), F.least("q.node", "m.node").alias("b")))
