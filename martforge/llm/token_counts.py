@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martforge.llm.files import saved, small_batches
-from martforge.llm.tokens import PieceEncoder, drops_blanks
+from martforge.llm.tokens import drops_blanks, piece_encoder
 
 CACHE_SCHEMA = "tokenizer string, content string, n_tokens long"
 
@@ -63,9 +63,9 @@ def count_tokens(docs: DataFrame, tokenizer: str, cache: str, limit: int = 2048,
     chosen = rows.join(misses.select(F.struct("key").alias("k")).distinct(), F.struct("key") == F.col("k"), "left_semi")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = PieceEncoder(tokenizer)
+        encoder = piece_encoder(tokenizer)
         for batch in batches:
-            counts = [len(ids) // 4 for ids in encoder.encode(batch.column(1).to_pylist())]
+            counts = [len(encoder.encode(t.as_py())) // 4 for t in batch.column(1)]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([version] * len(counts), pa.string()), batch.column(0), pa.array(counts, pa.int64())],
                 ["tokenizer", "content", "n_tokens"])

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martforge.llm.files import new_file, open_file, small_batches
-from martforge.llm.tokens import PieceEncoder
+from martforge.llm.tokens import piece_encoder
 
 INDEX = "key long, shard string, part int, before long, offset long, length long, n_tokens long, dictionary string"
 SAMPLE_ROWS = 1000
@@ -34,7 +34,7 @@ def train_dictionary(docs: DataFrame, tokenizer: str) -> bytes:
     uniform documents give an empty dictionary.
     """
     short = docs.select("text").where(F.length("text").between(1, SAMPLE_MAX_CHARS)).limit(SAMPLE_ROWS)
-    samples = PieceEncoder(tokenizer).encode(r.text for r in short.collect())
+    samples = [piece_encoder(tokenizer).encode(r.text) for r in short.collect()]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()
     except zstandard.ZstdError:
@@ -62,7 +62,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
         .write.parquet(f"{folder}/dictionary")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, name, out, offset, before = PieceEncoder(tokenizer), None, None, 0, 0
+        encoder, name, out, offset, before = piece_encoder(tokenizer), None, None, 0, 0
         end = end_id.to_bytes(4, "little")
         pack = zstandard.ZstdCompressor(level=3, dict_data=_dictionary(raw)).compress
         try:
@@ -70,8 +70,8 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
                 if out is None:
                     name, out = new_file(f"{folder}/shards", ".zst")
                 entries = []
-                for k, part, ids in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(),
-                                        encoder.encode(batch.column(2).to_pylist())):
+                for k, part, t in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
+                    ids = encoder.encode(t.as_py())
                     out.write(frame := pack(ids + end))
                     n = len(ids) // 4 + 1
                     entries.append((k, name, part, before, offset, len(frame), n, digest))

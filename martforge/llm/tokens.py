@@ -11,15 +11,16 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections.abc import Iterable
-
-import numpy as np
+from array import array
+from functools import lru_cache
 
 # A single space between two non-blank characters: tokenizers that keep blanks
 # attach it to the word that follows.
 SPACE_BEFORE_WORD = re.compile(r"(?<=\S) (?=\S)")
 # Only what every library takes for a blank; rarer ones stay inside their piece.
 BLANKS = re.compile(r"[\x20\x09-\x0D]+")
+#: Longer pieces (text without spaces) hardly come again and would fill the memory.
+LONGEST_KEPT = 50
 
 
 def drops_blanks(path: str) -> bool:
@@ -34,10 +35,11 @@ class PieceEncoder:
     """Token ids of whole texts, equal to the library's own encoding.
 
     Ids are kept as little-endian unsigned 32-bit numbers, so a text's ids are its
-    pieces' ids end to end.  At most ``most`` pieces are remembered.
+    pieces' ids end to end.  Pieces are remembered in two generations of at most
+    about ``most``: when the newer one is full, the older one goes, so pieces in use stay.
     """
 
-    def __init__(self, path: str, most: int = 100_000):
+    def __init__(self, path: str, most: int = 250_000):
         # Spark gives each task one core; the library's threads would fight over it.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
@@ -47,20 +49,29 @@ class PieceEncoder:
         self.tokenizer.no_padding()
         self.cut, self.lead = (BLANKS, "") if drops_blanks(path) else (SPACE_BEFORE_WORD, " ")
         self.most = most
-        self.known: dict[str, bytes] = {}
+        self.new: dict[str, bytes] = {}
+        self.old: dict[str, bytes] = {}
+
+    def encode(self, text: str | None) -> bytes:
+        """The ids of a text; none for null and empty texts."""
+        parts = self.cut.split(text or "")
+        if self.lead:
+            parts[1:] = map(self.lead.__add__, parts[1:])
+        missing = {p for p in parts if p not in self.new}
+        self.new.update((p, self.old[p] if p in self.old else self._ids(p)) for p in missing)
+        ids = b"".join(map(self.new.__getitem__, parts))
+        for p in missing:
+            if len(p) > LONGEST_KEPT:
+                del self.new[p]
+        if len(self.new) > self.most:
+            self.old, self.new = self.new, {}
+        return ids
+
+    def _ids(self, piece: str) -> bytes:
+        return array("I", self.tokenizer.encode_batch_fast([piece], add_special_tokens=False)[0].ids).tobytes()
+
 
-    def encode(self, texts: Iterable[str | None]) -> list[bytes]:
-        """The ids of every text; none for null and empty texts."""
-        known, split = self.known, []
-        for text in texts:
-            parts = self.cut.split(text or "")
-            split.append([*parts[:1], *map(self.lead.__add__, parts[1:])] if self.lead else parts)
-        new = list({p for parts in split for p in parts if p not in known})
-        if len(known) + len(new) > self.most:
-            known.clear()
-            new = list({p for parts in split for p in parts})
-        for i in range(0, len(new), 1000):
-            some = new[i:i + 1000]
-            known.update(zip(some, (np.array(e.ids, dtype="<u4").tobytes() for e in
-                                    self.tokenizer.encode_batch_fast(some, add_special_tokens=False))))
-        return [b"".join(map(known.__getitem__, parts)) for parts in split]
+@lru_cache(maxsize=1)
+def piece_encoder(path: str) -> PieceEncoder:
+    """The encoder that all tasks of a worker process share, with the pieces they have met."""
+    return PieceEncoder(path)
