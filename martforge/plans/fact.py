@@ -5,9 +5,9 @@ sale date is in the calendar and its product and the invoice's customer have
 a current dimension version; any miss drops the line (it is accounted for by
 ``fact_coverage`` and set aside by ``quarantine``).  The lookups are plain
 equi-joins: the calendar and the product dimension are bounded (dates;
-catalog), the customer dimension grows with the data and is joined by a
-shuffle on customer_id, where adaptive execution splits a hot customer's
-partition (the walk-in account).
+catalog).  The customer dimension grows with the data and is joined to the
+invoices first, so lines are shuffled once, by sale_id, and never by customer,
+where the walk-in account is hot.
 """
 
 from __future__ import annotations
@@ -54,11 +54,8 @@ def fact_candidates(lines: DataFrame, invoices: DataFrame, dim_time: DataFrame,
     prod = (dim_product.filter("is_current")
             .select("product_id", "product_key", F.col("cost_price").alias("_cost")))
     cust = dim_customer.filter("is_current").select("customer_id", "customer_key")
-    j = (lines.filter(valid_values())
-         .join(inv, "sale_id")
-         .join(cal, "sale_date")
-         .join(prod, "product_id")
-         .join(cust, "customer_id"))
+    headers = inv.join(cal, "sale_date").join(cust, "customer_id")
+    j = lines.filter(valid_values()).join(headers, "sale_id").join(prod, "product_id")
     m = line_measures()
     cost_total, gross_profit = cost_and_profit(F.col("quantity"), m["line_net"], F.col("_cost"))
     return j.select(
@@ -109,8 +106,9 @@ def fact_validate(lines, invoices, dim_time, dim_product, dim_customer) -> DataF
     folded into one row by a conditional aggregate."""
     li = lines.select("item_id", "sale_id", "product_id")
     inv = invoices.select("sale_id", "sale_date", "customer_id")
-    no_date = (li.join(inv, "sale_id")
-               .join(dim_time.select(F.col("full_date").alias("sale_date")), "sale_date", "left_anti")
+    # Few invoices lack a calendar day, so only those meet the lines.
+    undated = inv.join(dim_time.select(F.col("full_date").alias("sale_date")), "sale_date", "left_anti")
+    no_date = (li.join(undated, "sale_id")
                .select(F.lit("lines_without_date").alias("what")))
     no_prod = (li.select("product_id").distinct()
                .join(dim_product.filter("is_current").select("product_id"), "product_id", "left_anti")

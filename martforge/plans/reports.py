@@ -145,11 +145,14 @@ def monthly_trend(star) -> DataFrame:
 
 def geographic_performance(star) -> DataFrame:
     """Per (country, county, city) of the customer version."""
-    f = lines_enriched(star, (), (), ["country", "county", "city", "customer_id"])
+    # Lines are summed per customer version before the customer dimension is joined.
+    f = (star["fact_sales"].groupBy("customer_key")
+         .agg(F.count(F.lit(1)).alias("n"), F.sum("quantity").alias("sasia"),
+              F.sum("revenue_net").alias("net"), F.sum("gross_profit").alias("profit"))
+         .join(star["dim_customer"].select("customer_key", "customer_id", "country", "county", "city"), "customer_key"))
     g = (f.groupBy("country", "county", "city")
-         .agg(F.countDistinct("customer_id").alias("klientet"), F.count(F.lit(1)).alias("n"),
-              F.sum("quantity").alias("sasia"), F.sum("revenue_net").alias("net"),
-              F.sum("gross_profit").alias("profit")))
+         .agg(F.countDistinct("customer_id").alias("klientet"), F.sum("n").alias("n"), F.sum("sasia").alias("sasia"),
+              _dec(F.sum("net"), 22).alias("net"), _dec(F.sum("profit"), 22).alias("profit")))
     # rows: one per place of the region table (bounded), so whole-table windows are cheap
     w_all = Window.partitionBy()
     return (g.select(
@@ -246,12 +249,16 @@ def pareto_customers(star) -> DataFrame:
     cumulative share and Pareto segment.  Rank and running sum are global
     orders over a table that grows with the customers, so they run range-
     bucketed instead of in one partition."""
-    f = lines_enriched(star, ["full_date", "month_year_key"], (), PARETO_GROUP)
+    # Lines are summed per customer version and month before the customer dimension is joined.
+    f = (lines_enriched(star, ["full_date", "month_year_key"]).groupBy("customer_key", "month_year_key")
+         .agg(F.count(F.lit(1)).alias("n"), F.sum("quantity").alias("sasia"), F.sum("revenue_net").alias("net"),
+              F.sum("gross_profit").alias("profit"), F.min("full_date").alias("first"), F.max("full_date").alias("last"))
+         .join(star["dim_customer"].select("customer_key", *PARETO_GROUP), "customer_key"))
     g = (f.groupBy(*PARETO_GROUP)
-         .agg(F.count(F.lit(1)).alias("nr_blerjeve"), F.sum("quantity").alias("sasia_totale"),
-              F.sum("revenue_net").alias("te_ardhura"), F.sum("gross_profit").alias("fitimi"),
+         .agg(F.sum("n").alias("nr_blerjeve"), F.sum("sasia").alias("sasia_totale"),
+              _dec(F.sum("net"), 22).alias("te_ardhura"), _dec(F.sum("profit"), 22).alias("fitimi"),
               F.countDistinct("month_year_key").alias("muaj_aktiv"),
-              F.min("full_date").alias("blerja_e_pare"), F.max("full_date").alias("blerja_e_fundit")))
+              F.min("first").alias("blerja_e_pare"), F.max("last").alias("blerja_e_fundit")))
     j = global_rank_and_running_sum(g, "te_ardhura", descending=True,
                                     tie_break=PARETO_GROUP, rank_col="renditja",
                                     running_sum_col="_running", total_col="_total")

@@ -7,7 +7,7 @@ Each micro-batch (``foreachBatch``):
   3. sets aside lines failing the value checks (quarantine, with reason);
   4. keeps lines whose invoice is not known yet in a pending folder, so that
      they load once the invoice appears (pending lines are retried by every
-     later batch);
+     later batch, and at the end of a run that stops when the input is read);
   5. joins the rest to invoice, calendar and current dimension versions and
      writes them into the sink folder of its epoch.
 Writes of an epoch overwrite that epoch's folder, so a batch replayed after a
@@ -56,9 +56,28 @@ class FactStream:
         self.dims = (dim_time, dim_product, dim_customer)
         self.out_dir = out_dir.rstrip("/")
         self.sink = f"{self.out_dir}/fact"
+        self.late = f"{self.out_dir}/late"
         self.pending = f"{self.out_dir}/pending"
         self.quarantine = f"{self.out_dir}/quarantine"
 
+    def _stored(self) -> DataFrame | None:
+        """Everything loaded so far: by batches, and late at the end of runs."""
+        sink, late = (_read_or_none(self.spark, p) for p in (self.sink, self.late))
+        return sink if late is None else sink.unionByName(late)
+
+    def _load(self, lines: DataFrame, folder: str, epoch: int) -> None:
+        rows = fact_candidates(lines, self.invoices, *self.dims)
+        rows.select(*STREAM_FACT_COLUMNS).write.mode("overwrite").parquet(f"{folder}/epoch={epoch}")
+
+    def retry_pending(self) -> None:
+        """Load lines left pending by the last batch whose invoice is known by now.
+
+        The last epoch's late rows are written anew each time, so a repeated call stores no line twice."""
+        pending = _read_or_none(self.spark, self.pending)
+        last = None if pending is None else pending.agg(F.max("epoch")).first()[0]
+        if last is not None:
+            self._load(pending.filter(F.col("epoch") == last).drop("epoch"), self.late, last)
+
     def _earlier(self, path: str, epoch: int) -> DataFrame | None:
         df = _read_or_none(self.spark, path)
         return None if df is None else df.filter(F.col("epoch") < epoch)
@@ -73,9 +92,9 @@ class FactStream:
             if last is not None:
                 lines = (lines.unionByName(pend.filter(F.col("epoch") == last).drop("epoch"))
                          .dropDuplicates(["item_id"]))
-        stored = self._earlier(self.sink, epoch)
+        stored = self._stored()
         if stored is not None:
-            lines = lines.join(stored.select("item_id"), "item_id", "left_anti")
+            lines = lines.join(stored.filter(F.col("epoch") < epoch).select("item_id"), "item_id", "left_anti")
         bad = value_check_failures(lines)
         bad.withColumn("epoch", F.lit(epoch)).write.mode("overwrite").parquet(
             f"{self.quarantine}/epoch={epoch}")
@@ -84,8 +103,7 @@ class FactStream:
         waiting = good.join(known, "sale_id", "left_anti")
         waiting.write.mode("overwrite").parquet(f"{self.pending}/epoch={epoch}")
         ready = good.join(known, "sale_id", "left_semi")
-        rows = fact_candidates(ready, self.invoices, *self.dims)
-        rows.select(*STREAM_FACT_COLUMNS).write.mode("overwrite").parquet(f"{self.sink}/epoch={epoch}")
+        self._load(ready, self.sink, epoch)
 
     def run(self, source: DataFrame, checkpoint: str, available_now: bool = True):
         q = (source.writeStream.foreachBatch(self.process_batch)
@@ -94,10 +112,11 @@ class FactStream:
         query = q.start()
         if available_now:
             query.awaitTermination()
+            self.retry_pending()
         return query
 
     def result(self) -> DataFrame:
-        df = _read_or_none(self.spark, self.sink)
+        df = self._stored()
         if df is None:
             return self.spark.createDataFrame([], "item_id bigint").limit(0)
         return df.select(*STREAM_FACT_COLUMNS)

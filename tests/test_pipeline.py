@@ -106,3 +106,24 @@ def test_stream_is_restartable_and_matches_batch_build(spark, small, loaded):
     cols = [c for c in got.columns]
     assert got.count() == got.select("item_id").distinct().count()
     assert sorted(map(tuple, got.select(*cols).collect())) == sorted(map(tuple, expected.select(*cols).collect()))
+
+
+def test_stream_loads_lines_whose_invoice_comes_later(spark, small, loaded):
+    raw, wh, _, _ = loaded
+    s = star(wh)
+    invoices = once_by_key(raw["invoices"], "invoices")
+    dims = (s["dim_time"], s["dim_product"], s["dim_customer"])
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    want = {r.item_id for r in fact_candidates(once_by_key(raw["invoice_lines"], "invoice_lines"), invoices, *dims)
+            .select("item_id").collect()}
+
+    def run(known):
+        job = FactStream(spark, known, *dims, f"{folder}/out")
+        job.run(read_line_stream(spark, small, "invoice_lines.parquet"), f"{folder}/checkpoint")
+        return [r.item_id for r in job.result().select("item_id").collect()]
+
+    early = run(invoices.filter("sale_id % 2 = 0"))
+    assert 0 < len(early) < len(want)
+    for _ in range(2):
+        late = run(invoices)
+        assert len(late) == len(want) and set(late) == want
