@@ -245,8 +245,10 @@ def _open_groups(labelled: DataFrame, percent: int) -> DataFrame:
                .where("lo < hi").select("token"))
     classes = (labelled.join(between, "token").groupBy("node", "n", "component", "part", "members")
                .agg(F.collect_list("token").alias("tokens")))
-    # Prefix shingles that no other component holds cannot be shared: what is left of a
-    # set bounds its overlap with every set of another component.
+    # Of two sets, the one whose prefix ends first finds every shared shingle of it in the
+    # other's prefix too.  Those that no other component's prefix holds are then unshared,
+    # and what is left of that set bounds the overlap.  The other set may share more than
+    # its own rest, so the larger rest of the two is the bound.
     alone = F.least("n", F.col("n") - F.ceil(percent * F.col("n") / 100) + LEAST_SHARED) - F.size("tokens")
     classes = saved(classes.withColumn("reach", F.col("n") - alone), "open-classes")
     rows = classes.select("node", "n", "component", "part", "members", "reach", F.explode("tokens").alias("token"))
@@ -255,7 +257,7 @@ def _open_groups(labelled: DataFrame, percent: int) -> DataFrame:
     opened = (rows.alias("q").join(matrix.alias("g"), "token")
               # A pair is found from its smaller component, so that thousands of connected copies ask nothing.
               .where((F.struct("q.members", "q.component") < F.struct("g.members", "g.component"))
-                     & _enough(F.least("q.reach", "g.reach"), F.col("q.n"), F.col("g.least"), percent)
+                     & _enough(F.greatest("q.reach", "g.reach"), F.col("q.n"), F.col("g.least"), percent)
                      & (100 * F.col("g.most") >= percent * F.col("q.n")) & (100 * F.col("q.n") >= percent * F.col("g.least")))
               .groupBy("q.node", "q.n", "g.component", "g.part")
               .agg(F.count("*").alias("shared"), F.min("g.least").alias("least"), F.max("g.most").alias("most"))
@@ -263,6 +265,6 @@ def _open_groups(labelled: DataFrame, percent: int) -> DataFrame:
     # Inside an opened group the members are told apart by their own shared shingles.
     asked = opened.select("node", "component", "part").join(classes.select("node", "n", "reach", "tokens"), "node")
     return (asked.alias("q").join(classes.alias("m"), ["component", "part"])
-            .where(_enough(F.least("q.reach", "m.reach"), F.col("q.n"), F.col("m.n"), percent))
+            .where(_enough(F.greatest("q.reach", "m.reach"), F.col("q.n"), F.col("m.n"), percent))
             .where(_can_be_similar(F.size(F.array_intersect("q.tokens", "m.tokens")), F.col("q.n"), F.col("m.n"), percent))
             .select(F.greatest("q.node", "m.node").alias("a"), F.least("q.node", "m.node").alias("b")))
