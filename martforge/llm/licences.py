@@ -36,11 +36,12 @@ NAMES = [
     ("bsd", "bsd", r"bsd(?: style)?"), ("isc", "isc", r"isc"), ("mpl", "mozilla", r"mozilla public"), ("mpl", "mpl", r"mpl"),
     ("epl", "eclipse", r"eclipse public"), ("epl", "epl", r"epl"), ("eupl", "european union", r"european union public"),
     ("eupl", "eupl", r"eupl"), ("cddl", "common development", r"common development and distribution"), ("cddl", "cddl", r"cddl"),
-    ("cc-by-nc-nd", "nd", r"(?:cc|creative commons) (?:by nc nd|attribution non ?commercial no ?deriv\w+)"),
+    ("cc-by-nc-nd", "nd", r"(?:cc|creative commons) by nc nd"),
+    ("cc-by-nc-nd", "attribution", r"(?:cc|creative commons) attribution non ?commercial no ?deriv\w+"),
     ("cc-by-nc-sa", "sa", r"(?:cc|creative commons) by nc sa"),
     ("cc-by-nc-sa", "share", r"creative commons attribution non ?commercial share ?alike"),
-    ("cc-by-nc", "nc", r"(?:cc|creative commons) by nc"), ("cc-by-nc", "commercial", r"creative commons attribution non ?commercial"),
-    ("cc-by-nd", "nd", r"(?:cc|creative commons) by nd"), ("cc-by-nd", "deriv", r"creative commons attribution no ?deriv\w+"),
+    ("cc-by-nc", "nc", r"(?:cc|creative commons) by nc"), ("cc-by-nc", "attribution", r"creative commons attribution non ?commercial"),
+    ("cc-by-nd", "nd", r"(?:cc|creative commons) by nd"), ("cc-by-nd", "attribution", r"creative commons attribution no ?deriv\w+"),
     ("cc-by-sa", "sa", r"(?:cc|creative commons) by sa"), ("cc-by-sa", "share", r"creative commons attribution share ?alike"),
     ("cc-by", "cc by", r"cc by"), ("cc-by", "creative commons", r"creative commons (?:by|attribution)"), ("cc0", "cc0", r"cc0"),
     ("boost", "boost", r"boost(?: software)?"), ("zlib", "zlib", r"zlib(?: libpng)?"), ("artistic", "artistic", r"artistic"),
