@@ -43,15 +43,19 @@ SCOPES = {"article", "body", "div", "dl", "html", "main", "ol", "section", "tabl
 class Element:
     """An element: its name, whether it is furniture or the article, and what it holds."""
 
-    __slots__ = ("tag", "attributes", "furniture", "main", "children", "digest", "holds_main")
+    __slots__ = ("tag", "attributes", "furniture", "main", "in_furniture", "in_main", "children", "digest", "holds_main")
 
-    def __init__(self, tag: str, attributes: dict[str, str | None], in_main: bool) -> None:
+    def __init__(self, tag: str, attributes: dict[str, str | None], parent: Element | None) -> None:
         get = lambda name: attributes.get(name) or ""
         names = f"{get('class')} {get('id')}"
+        in_furniture, in_main = (parent.in_furniture, parent.in_main) if parent else (False, False)
         self.tag, self.attributes = tag, attributes
         self.furniture = (tag in NEVER_TEXT or tag == "header" and not in_main or get("role") in FURNITURE_ROLES
                           or "hidden" in attributes or tag not in ("html", "body", "main") and bool(FURNITURE_NAMES.search(names)))
-        self.main = not self.furniture and (tag in ("article", "main") or get("role") in ("main", "article"))
+        self.in_furniture = self.furniture or in_furniture
+        # Teasers in a sidebar are articles too, but not the page's.
+        self.main = not self.in_furniture and (tag in ("article", "main") or get("role") in ("main", "article"))
+        self.in_main = self.main or in_main
         self.children: list[Element | str] = []
         self.digest, self.holds_main = b"", self.main
 
@@ -61,7 +65,7 @@ class Tree(HTMLParser):
 
     def __init__(self, html: str) -> None:
         super().__init__(convert_charrefs=True)
-        self.root = Element("#page", {}, False)
+        self.root = Element("#page", {}, None)
         self.open = [self.root]
         self.feed(html)
         self.close()
@@ -85,7 +89,7 @@ class Tree(HTMLParser):
                 break
             if self.open[i].tag in SCOPES:
                 break
-        e = Element(tag, dict(attrs), any(x.main for x in self.open))
+        e = Element(tag, dict(attrs), self.open[-1])
         self.open[-1].children.append(e)
         if tag not in VOID:
             self.open.append(e)
