@@ -1,8 +1,8 @@
 """Main text of web pages, without menus, notices, adverts, comments and site templates.
 
-Elements that a site repeats on many pages are found by content: every element
-subtree outside the article gets a hash, Spark counts the hashes per host, and
-subtrees that recur on many pages of their host are deleted.  What is left is
+Elements that a site repeats on many pages are found by content: every block
+outside the article gets a hash, Spark counts the hashes per host, and blocks
+that recur on a good share of their host's pages are deleted.  What is left is
 judged by element names, roles and class names.
 """
 
@@ -19,11 +19,15 @@ from pyspark.sql import functions as F
 
 from martforge.llm.files import small_batches
 
+#: A template stands on so many pages of its host, and on such a share of them, at the least.
 MIN_TEMPLATE_PAGES = 5
+MIN_TEMPLATE_SHARE = 0.2
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i",
           "img", "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time",
           "tt", "u", "var", "wbr"}
+# Entries of lists and tables: short values that recur by chance and mean something only among the others.
+ENTRIES = {"li", "dt", "dd", "tr", "td", "th"}
 NEVER_TEXT = {"head", "script", "style", "noscript", "template", "iframe", "object", "svg", "math", "canvas", "nav", "footer",
               "aside", "form", "button", "select", "textarea", "dialog", "menu", "audio", "video"}
 FURNITURE_ROLES = {"navigation", "banner", "complementary", "contentinfo", "search", "dialog", "alertdialog", "alert", "menu"}
@@ -31,6 +35,7 @@ FURNITURE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|gdpr|masthead|menu|modal|"
     r"nav|navbar|navigation|newsletter|notice|popup|promo|related|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|"
     r"widget)(?:$|[\s_-])", re.IGNORECASE)
+NO_TEMPLATE = INLINE | ENTRIES | {"html", "body"}
 # An open element of the first kind ends where one of the second begins.
 ENDS_AT = {"p": {"address", "article", "aside", "blockquote", "div", "dl", "fieldset", "figure", "footer", "form", "h1", "h2",
                  "h3", "h4", "h5", "h6", "header", "hr", "main", "nav", "ol", "p", "pre", "section", "table", "ul"},
@@ -109,11 +114,11 @@ class Tree(HTMLParser):
 
 
 def site_elements(root: Element) -> set[int]:
-    """Hashes of the subtrees that may be template: outside the article, not around it."""
+    """Hashes of the blocks that may be template: outside the article, not around it, no part of a text or list."""
     found, todo = set(), [root]
     while todo:
         e = todo.pop()
-        if e is not root and not e.holds_main and e.tag not in ("html", "body"):
+        if e is not root and not e.holds_main and e.tag not in NO_TEMPLATE:
             found.add(int.from_bytes(e.digest, "big", signed=True))
         todo += [c for c in e.children if isinstance(c, Element) and not c.main]
     return found
@@ -152,12 +157,13 @@ def main_text(root: Element, templates: set[int]) -> str:
     return "\n".join(blocks)
 
 
-def extract_text(pages: DataFrame, min_pages: int = MIN_TEMPLATE_PAGES) -> DataFrame:
+def extract_text(pages: DataFrame, min_pages: int = MIN_TEMPLATE_PAGES, min_share: float = MIN_TEMPLATE_SHARE) -> DataFrame:
     """Return ``page_id, url, text, n_chars`` for every row of ``page_id, url, html``.
 
     White space inside a block becomes one space and blocks are joined by line
-    breaks.  A subtree is template if at least ``min_pages`` different pages of its
-    host hold it.  A marked article is taken as it is: what recurs inside it, or a
+    breaks.  A block is template if at least ``min_pages`` different pages of its host
+    and ``min_share`` of them hold it; inline elements and single entries of lists and
+    tables never are.  A marked article is taken as it is: what recurs inside it, or a
     page that is copied as a whole, is never template.  A null or blank html gives
     an empty text; rows without a url form a host of their own.  Repeated rows each
     keep their row, and an empty table gives an empty result.  Other columns are
@@ -181,8 +187,10 @@ def extract_text(pages: DataFrame, min_pages: int = MIN_TEMPLATE_PAGES) -> DataF
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["page", "host", "content", "digest"])
 
     parts = rows.select("page", "host", "html").mapInArrow(elements, "page long, host string, content binary, digest long")
+    hosts = rows.select("host", F.xxhash64("html").alias("content")).distinct().groupBy("host").agg(F.count("*").alias("pages"))
     recurring = (parts.select("host", "digest", "content").distinct().groupBy("host", "digest").count()
-                 .where(F.col("count") >= min_pages).drop("count"))
+                 .where(F.col("count") >= min_pages)
+                 .join(hosts, "host").where(F.col("count") >= min_share * F.col("pages")).select("host", "digest"))
     templates = (parts.where("page is not null").join(recurring, ["host", "digest"], "left_semi").groupBy("page")
                  .agg(F.collect_set("digest").alias("templates")))
 
