@@ -1,8 +1,8 @@
 """Surrogate keys: dense, deterministic numbers above a starting key.
 
-New rows are numbered start+1, start+2, ... in natural-key order using the
-range-bucketed row number of ``operators.windows``, so no single task sees all
-rows and a recomputation after executor loss yields the same keys.
+New rows are numbered start+1, start+2, ... in natural-key order by the
+distributed row numbers of ``operators.windows``, so no single task sees all
+rows; the numbers are stored, so a lost executor cannot change them.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martforge.operators.windows import DEFAULT_BUCKETS, global_rank_and_running_sum
+from martforge.operators.windows import number_rows
 
 
 def max_key(df: DataFrame | None, key: str) -> int:
@@ -21,12 +21,7 @@ def max_key(df: DataFrame | None, key: str) -> int:
     return int(v) if v is not None else 0
 
 
-def assign_keys(df: DataFrame, key: str, order: list[str], start: int = 0,
-                n_buckets: int | None = DEFAULT_BUCKETS) -> DataFrame:
-    """Add ``key`` = start + row number by ``order`` (unique order columns;
-    the first must be numeric)."""
-    numbered = global_rank_and_running_sum(df, order[0], descending=False,
-                                           tie_break=order[1:], rank_col=None,
-                                           row_number_col="_rn", n_buckets=n_buckets)
-    return numbered.select((F.col("_rn") + F.lit(start)).cast("bigint").alias(key),
-                           *[c for c in df.columns])
+def assign_keys(df: DataFrame, key: str, order: list[str], start: int = 0) -> DataFrame:
+    """Add ``key`` = start + row number by ``order`` (unique order columns)."""
+    numbered = number_rows(df, "_at", [F.col(c).asc_nulls_last() for c in order])
+    return numbered.select((F.col("_at") + F.lit(start + 1)).cast("bigint").alias(key), *df.columns)

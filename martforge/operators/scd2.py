@@ -96,16 +96,15 @@ class Scd2Result:
 
 
 def scd2_step(dim: DataFrame, src: DataFrame, spec: Scd2Spec, as_of,
-              check_conflicts: bool = True, start_key: int | None = None,
-              n_buckets: int | None = None) -> Scd2Result:
+              check_conflicts: bool = True, start_key: int | None = None) -> Scd2Result:
     """One SCD2 run.  ``src`` carries the dimension's attribute columns (no
     surrogate key, no history columns); ``dim`` is the current snapshot.
 
     With ``check_conflicts`` the run fails before building anything when a
     key would change twice at one as_of.  A caller that validates the written
     result instead (closed rows ending before they start are exactly those
-    keys) passes False and saves that pass.  ``start_key`` (largest existing
-    key) and ``n_buckets`` may be given when already known."""
+    keys) passes False and saves that pass.  ``start_key`` is the largest
+    existing key, if already known."""
     as_of_c = date_lit(as_of)
     attr_cols = [c for c in dim.columns if c not in HISTORY_COLUMNS and c != spec.surrogate_key]
     classified = classify(dim, src, spec)
@@ -125,7 +124,7 @@ def scd2_step(dim: DataFrame, src: DataFrame, spec: Scd2Spec, as_of,
         opened = spec.on_touch(opened, as_of_c)
     start = max_key(dim, spec.surrogate_key) if start_key is None else start_key
     opened = assign_keys(opened.select(*attr_cols, *HISTORY_COLUMNS), spec.surrogate_key,
-                         [spec.natural_key, "dw_version"], start=start, n_buckets=n_buckets)
+                         [spec.natural_key, "dw_version"], start=start)
 
     changed_keys = touched.filter(F.col("_status") == "changed").select(spec.natural_key)
     current = dim.filter("is_current")

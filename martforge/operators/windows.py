@@ -1,14 +1,12 @@
 """Global ordered windows without a single-partition exchange.
 
 ``Window.orderBy(x)`` with no partition moves every row into one task.  Here
-rows are split into value ranges ("buckets") whose bounds are approximate
-quantiles of the ordering value, frozen as literals.  Because the bucket is a
-function of the value, equal values share a bucket and every row with a
-higher value sits in an earlier bucket.  A global rank (or running sum) is
-then the rank (running sum) inside the bucket plus the row count (value sum)
-of all earlier buckets.  The per-bucket totals are a table of at most
-``n_buckets`` rows; only that table is ordered in one partition and
-broadcast back.
+Spark range-partitions the rows by the whole order, tie-break columns
+included, so equal values spread over as many tasks as they need.  Each range
+is sorted and written with the place of every row in it; what is before a
+range (rows, sums, the start of a tie that crosses its border) then comes from
+a table of one row per range.  That table alone is ordered in one task, and it
+is broadcast back: its size is the number of tasks, not of rows.
 """
 
 from __future__ import annotations
@@ -16,106 +14,68 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martforge.session import shared_root
+from martforge.session import new_run_dir
 
-DEFAULT_BUCKETS = None          # chosen from the row count
-ROWS_PER_BUCKET = 2_000_000     # rows one task orders at most (approximately)
-MAX_BUCKETS = 1024
+_PLACE_BITS = 33      # monotonically_increasing_id keeps the place in its low bits
 
 
-def buckets_for(rows: int) -> int:
-    """Bucket count for a known (or bounding) row count."""
-    return max(1, min(MAX_BUCKETS, -(-int(rows) // ROWS_PER_BUCKET)))
+def _sorted_ranges(df: DataFrame, order: list[Column], ranges: int | None) -> DataFrame:
+    """The rows with ``_range`` and ``_place``, as written to the shared folder.
 
+    Range bounds come from a sample, so a range is only fixed once it is stored."""
+    dealt = df.repartitionByRange(ranges, *order) if ranges else df.repartitionByRange(*order)
+    path = new_run_dir(df.sparkSession, "sorted")
+    dealt.sortWithinPartitions(*order).withColumn("_id", F.monotonically_increasing_id()).write.parquet(path)
+    stored = df.sparkSession.read.parquet(path)
+    return stored.select(*df.columns, F.shiftright("_id", _PLACE_BITS).alias("_range"),
+                         F.col("_id").bitwiseAND(F.lit((1 << _PLACE_BITS) - 1)).alias("_place"))
 
-def choose_buckets(df: DataFrame) -> int:
-    """Bucket count from the row count (one count job): small inputs use a
-    single bucket and skip the quantile pass altogether."""
-    return buckets_for(df.count())
 
-
-def _bucket_bounds(df: DataFrame, value: str, n_buckets: int) -> list[float]:
-    """Distinct interior bounds from approximate quantiles (metadata only:
-    at most n_buckets numbers reach the driver)."""
-    if n_buckets <= 1:
-        return []
-    probs = [i / n_buckets for i in range(1, n_buckets)]
-    qs = df.select(F.col(value).cast("double").alias("_v")).approxQuantile("_v", probs, 0.001)
-    return sorted(set(q for q in qs if q is not None))
-
-
-def _bucket_expr(value: str, bounds: list[float], descending: bool) -> Column:
-    """Bucket index from frozen bounds by binary-search-like nested ranges.
-
-    The expression is a balanced CASE tree of depth log2(len(bounds)), all
-    JVM-side and inside whole-stage code generation."""
-    v = F.col(value).cast("double")
-
-    def build(lo: int, hi: int) -> Column:
-        # bucket index in [lo, hi] given lo..hi-1 bounds between
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(v < F.lit(bounds[mid]), build(lo, mid)).otherwise(build(mid + 1, hi))
-
-    idx = build(0, len(bounds)) if bounds else F.lit(0)
-    # null values go last in both directions
-    idx = F.when(v.isNull(), F.lit(len(bounds) + 1)).otherwise(
-        (F.lit(len(bounds)) - idx) if descending else idx)
-    return idx
+def number_rows(df: DataFrame, column: str, order: list[Column], ranges: int | None = None) -> DataFrame:
+    """Add ``column``: the position (from 0) of every row in the global ``order``."""
+    rows = _sorted_ranges(df, order, ranges)
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    before = (rows.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
+              .select("_range", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")))
+    return (rows.join(F.broadcast(before), "_range")
+            .select(*df.columns, (F.col("_before") + F.col("_place")).alias(column)))
 
 
 def global_rank_and_running_sum(df: DataFrame, value: str, *, descending: bool = True,
-                                tie_break: list[str] | None = None,
-                                rank_col: str | None = "rank",
-                                row_number_col: str | None = None,
-                                running_sum_col: str | None = None,
-                                sum_value: str | None = None,
-                                total_col: str | None = None,
-                                n_buckets: int | None = DEFAULT_BUCKETS,
-                                materialize: bool = True) -> DataFrame:
-    """Add a global rank, row number and/or running sum ordered by ``value``.
-
-    Equal to ``rank()/row_number()/sum() OVER (ORDER BY value [DESC],
-    tie_break...)`` with nulls last, but distributed by value range.
-    ``total_col`` adds the sum of ``sum_value`` over all rows.
-    """
-    tie_break = tie_break or []
-    sum_value = sum_value or value
-    if materialize:
-        # the input feeds the row count, the bucket bounds, the bucket totals
-        # and the final pass: compute it once (a reliable checkpoint in the
-        # session's checkpoint folder, which also cuts its lineage)
-        shared_root(df.sparkSession)
-        df = df.checkpoint(eager=True)
-    if n_buckets is None:
-        n_buckets = choose_buckets(df)
-    bounds = _bucket_bounds(df, value, n_buckets)
-    b = df.withColumn("_bucket", _bucket_expr(value, bounds, descending))
-    order_v = F.col(value).desc_nulls_last() if descending else F.col(value).asc_nulls_last()
-    order = [order_v] + [F.col(c).asc_nulls_last() for c in tie_break]
-
-    totals = b.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"),
-                                      F.sum(sum_value).alias("_s"))
-    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (totals.select("_bucket",
-                             F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_n_before"),
-                             F.sum("_s").over(before).alias("_s_before"),
-                             F.sum("_s").over(Window.partitionBy()).alias("_s_total")))
-    # offsets has at most n_buckets + 2 rows: broadcasting it is bounded.
-    j = b.join(F.broadcast(offsets), "_bucket")
-    w = Window.partitionBy("_bucket").orderBy(*order)
-    cols = []
-    if rank_col:
-        w_rank = Window.partitionBy("_bucket").orderBy(order_v)    # ties share a rank
-        cols.append((F.rank().over(w_rank) + F.col("_n_before")).cast("int").alias(rank_col))
-    if row_number_col:
-        cols.append((F.row_number().over(w) + F.col("_n_before")).alias(row_number_col))
-    if running_sum_col:
-        run = F.sum(sum_value).over(w.rowsBetween(Window.unboundedPreceding, 0))
-        both_null = F.col("_s_before").isNull() & run.isNull()
-        cols.append(F.when(both_null, F.lit(None)).otherwise(
-            F.coalesce(F.col("_s_before"), F.lit(0)) + F.coalesce(run, F.lit(0))).alias(running_sum_col))
-    if total_col:
-        cols.append(F.col("_s_total").alias(total_col))
-    return j.select(*df.columns, *cols)
+                                tie_break: list[str] | None = None, rank_col: str = "rank",
+                                running_sum_col: str = "running_sum", total_col: str = "total",
+                                ranges: int | None = None) -> DataFrame:
+    """Add the global rank, running sum and total of ``value``.
+
+    Equal to ``rank() OVER (ORDER BY value)``, ``sum(value) OVER (ORDER BY value,
+    tie_break...)`` and ``sum(value) OVER ()`` with nulls last."""
+    by_value = F.col(value).desc_nulls_last() if descending else F.col(value).asc_nulls_last()
+    order = [by_value] + [F.col(c).asc_nulls_last() for c in tie_break or []]
+    inside = Window.partitionBy("_range").orderBy("_place")
+    rows = (_sorted_ranges(df, order, ranges)
+            .withColumn("_rank", F.rank().over(Window.partitionBy("_range").orderBy(by_value)))
+            .withColumn("_sum", F.sum(value).over(inside.rowsBetween(Window.unboundedPreceding, 0))))
+
+    whole = Window.orderBy("_range")
+    earlier = whole.rowsBetween(Window.unboundedPreceding, -1)
+    # Struct-wrapped, because min_by and max_by would pass over a null value.
+    spans = (rows.groupBy("_range")
+             .agg(F.count(F.lit(1)).alias("_n"), F.sum(value).alias("_s"), F.max("_rank").alias("_last_rank"),
+                  F.min(F.struct("_place", value))[value].alias("_first"),
+                  F.max(F.struct("_place", value))[value].alias("_last"))
+             .withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+             .withColumn("_sum_before", F.sum("_s").over(earlier))
+             .withColumn("_total", F.sum("_s").over(Window.partitionBy()))
+             .withColumn("_goes_on", (F.col("_before") > 0) & F.lag("_last").over(whole).eqNullSafe(F.col("_first"))))
+    # Where the last tie of each range starts, unless it came over from the range before.
+    starts = F.when(~F.col("_goes_on") | (F.col("_last_rank") > 1), F.col("_before") + F.col("_last_rank"))
+    spans = (spans.withColumn("_starts", starts)
+             .withColumn("_first_rank", F.when(F.col("_goes_on"), F.last("_starts", ignorenulls=True).over(earlier))
+                         .otherwise(F.col("_before") + 1))
+             .select("_range", "_before", "_sum_before", "_total", "_first_rank"))
+    rank = F.when(F.col("_rank") == 1, F.col("_first_rank")).otherwise(F.col("_before") + F.col("_rank"))
+    running = F.when(F.col("_sum_before").isNotNull() | F.col("_sum").isNotNull(),
+                     F.coalesce("_sum_before", F.lit(0)) + F.coalesce("_sum", F.lit(0)))
+    return (rows.join(F.broadcast(spans), "_range")
+            .select(*df.columns, rank.cast("int").alias(rank_col), running.alias(running_sum_col),
+                    F.col("_total").alias(total_col)))

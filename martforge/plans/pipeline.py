@@ -28,7 +28,6 @@ from martforge.plans.dims import (CUSTOMER_DIM_COLUMNS, PRODUCT_DIM_COLUMNS,
                                   customer_dim_initial, customer_dim_scd2, product_dim_initial,
                                   product_dim_scd2)
 from martforge.operators.scd2 import Scd2ConflictError
-from martforge.operators.windows import buckets_for
 from martforge.plans.fact import (FACT_COLUMNS, PARTITION_COLUMN, fact_incremental_rows,
                                   fact_initial_rows, fact_validate)
 from martforge.plans.quarantine import value_check_failures
@@ -91,10 +90,6 @@ def _stage_metrics(batch_id: int, log_rows) -> list[tuple]:
             for i, r in enumerate(log_rows, start=1)]
 
 
-def _stage_rows(log_rows, table: str) -> int:
-    return next(int(r[3] or 0) for r in log_rows if r[2] == table)
-
-
 def _entry(table, paths, counts, batch_id, as_of, rows=None, added=None):
     return dict(table_name=table, paths=paths, rows=counts["rows"] if rows is None else rows,
                 added=counts["rows"] if added is None else added,
@@ -120,16 +115,14 @@ def etl_initial(spark: SparkSession, raw: dict[str, DataFrame], wh: Warehouse,
 
     t0 = time.time()
     c_prod = _write_observed(
-        product_dim_initial(stage["products"], stage["subcategories"], stage["categories"], as_of,
-                            n_buckets=buckets_for(_stage_rows(log_rows, "products"))),
+        product_dim_initial(stage["products"], stage["subcategories"], stage["categories"], as_of),
         wh.dim_path("dim_product", batch_id), key="product_key")
     metrics.append((batch_id, 9, "dim_product", c_prod["rows"], c_prod["rows"], 0, 0, _secs(t0)))
     dim_product = spark.read.parquet(wh.dim_path("dim_product", batch_id))
 
     t0 = time.time()
     c_cust = _write_observed(
-        customer_dim_initial(stage["customers"], stage["regions"], as_of,
-                             n_buckets=buckets_for(_stage_rows(log_rows, "customers"))),
+        customer_dim_initial(stage["customers"], stage["regions"], as_of),
         wh.dim_path("dim_customer", batch_id), key="customer_key")
     metrics.append((batch_id, 10, "dim_customer", c_cust["rows"], c_cust["rows"], 0, 0, _secs(t0)))
     dim_customer = spark.read.parquet(wh.dim_path("dim_customer", batch_id))
@@ -182,8 +175,7 @@ def etl_incremental(spark: SparkSession, raw: dict[str, DataFrame], wh: Warehous
     t0 = time.time()
     old_max = int(prev["dim_product"]["max_key"])
     res = product_dim_scd2(wh.read("dim_product"), stage["products"], stage["subcategories"],
-                           stage["categories"], as_of, check_conflicts=False, start_key=old_max,
-                           n_buckets=buckets_for(_stage_rows(log_rows, "products")))
+                           stage["categories"], as_of, check_conflicts=False, start_key=old_max)
     path = wh.dim_path("dim_product", batch_id)
     c_prod = _write_observed(res.dimension.select(*PRODUCT_DIM_COLUMNS), path, key="product_key",
                              old_max_key=old_max, history=True)
@@ -195,8 +187,7 @@ def etl_incremental(spark: SparkSession, raw: dict[str, DataFrame], wh: Warehous
     t0 = time.time()
     old_max = int(prev["dim_customer"]["max_key"])
     res = customer_dim_scd2(wh.read("dim_customer"), stage["customers"], stage["regions"], as_of,
-                            check_conflicts=False, start_key=old_max,
-                            n_buckets=buckets_for(_stage_rows(log_rows, "customers")))
+                            check_conflicts=False, start_key=old_max)
     path = wh.dim_path("dim_customer", batch_id)
     c_cust = _write_observed(res.dimension.select(*CUSTOMER_DIM_COLUMNS), path, key="customer_key",
                              old_max_key=old_max, history=True)

@@ -4,7 +4,7 @@ Every report aggregates first (partial aggregation map-side, so hot products
 or customers are combined before the shuffle) and orders or windows only the
 aggregated rows.  Windows over all rows of a report are plain when the row
 count is bounded by a fixed table (calendar months, regions, product
-versions of a bounded catalog) and range-bucketed when it grows with the
+versions of a bounded catalog) and run over sorted ranges when it grows with the
 data (customers; see ``operators.windows``).
 
 Amounts are sums of 2-place decimals (exact) and averages are a decimal sum
@@ -247,8 +247,8 @@ PARETO_GROUP = ["customer_id", "customer_name", "city", "county", "age_group", "
 def pareto_customers(star) -> DataFrame:
     """Customers (per version attributes) ranked by net revenue with share,
     cumulative share and Pareto segment.  Rank and running sum are global
-    orders over a table that grows with the customers, so they run range-
-    bucketed instead of in one partition."""
+    orders over a table that grows with the customers, so they run over
+    sorted ranges instead of in one partition."""
     # Lines are summed per customer version and month before the customer dimension is joined.
     f = (lines_enriched(star, ["full_date", "month_year_key"]).groupBy("customer_key", "month_year_key")
          .agg(F.count(F.lit(1)).alias("n"), F.sum("quantity").alias("sasia"), F.sum("revenue_net").alias("net"),
