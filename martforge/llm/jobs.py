@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from martforge.llm.decontamination import contamination
 from martforge.llm.html_text import extract_text
 from martforge.llm.jaccard import near_duplicates
+from martforge.llm.languages import fit, identify
 from martforge.llm.licences import scan_licences
 from martforge.llm.mixing import mix_sources
 from martforge.llm.quality import clean_lines
@@ -81,3 +82,11 @@ def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
 def source_mixture(spark: SparkSession, source_dir: str) -> DataFrame:
     """All documents, repeated so that small sources gain weight, in random order."""
     return mix_sources(_table(spark, source_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Language of every document, learned from four fifths of the labelled ones; the rest (held_out) measure it."""
+    docs = _table(spark, source_dir, "documents")
+    key = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary"))
+    docs = docs.select("doc_id", "text", F.col("lang").alias("language"), (key % 5 == 0).alias("held_out"))
+    return identify(docs, fit(docs.where("not held_out")), ("doc_id", "held_out"))

@@ -108,3 +108,70 @@ def near_duplicates(documents):
         for x in s:
             holders[x].add(key)
     return [(k, len(s), top(k)) for k, s in sets.items()]
+
+
+def manifest(rows):
+    """(key, leaf, subroot, root, siblings' digest) of rows (key, source, *other values), level by level."""
+    field = lambda v: "-" if v is None else f"{len(str(v).encode())}:{v}"
+
+    def proofs(nodes):
+        """The top of a tree and, for each node, the siblings on its way there."""
+        level, ways, at = nodes, ["" for _ in nodes], list(range(len(nodes)))
+        while len(level) > 1:
+            for i, p in enumerate(at):
+                run = p // 3 * 3
+                ways[i] += "".join(level[run:p] + level[p + 1:run + 3])
+                at[i] = p // 3
+            level = [sha("".join(level[i:i + 3])) for i in range(0, len(level), 3)]
+        return level[0], ways
+
+    groups = defaultdict(list)
+    for row in rows:
+        groups[row[1]].append((row[0], sha("".join(map(field, row)))))
+    order = sorted(groups, key=lambda g: (g is not None, (g or "").encode()))
+    for g in order:
+        groups[g].sort(key=lambda x: (x[0] is not None, x[0] or 0, x[1]))
+    trees = [proofs([leaf for _, leaf in groups[g]]) for g in order]
+    root, upper = proofs([top for top, _ in trees])
+    return [(key, leaf, top, root, sha(way + up)) for g, (top, ways), up in zip(order, trees, upper) for (key, leaf), way in zip(groups[g], ways)]
+
+
+def repair(turns):
+    """Faults, cheapest edits and result of a conversation (role, text), by trying all edits."""
+    blanks, seen, marked, repaired = " \t\n\x0b\x0c\r", set(), [], []
+    for role, text in turns:
+        fault = ("blank" if not text.strip(blanks) else "duplicate" if (role, text) in seen
+                 else "truncated" if text.rstrip(blanks)[-1] not in ".!?" else "")
+        seen.add((role, text))
+        marked.append((role, text, fault))
+    known = {}
+
+    def best(i, last, added=0):
+        """Cheapest (cost, edits) of the turns from i on after a turn of role ``last``."""
+        if (i, last, added) not in known:
+            need = "a" if last == "u" else "u"
+            options = [(0, "")] if i == len(marked) and last in ("", "a") else []
+            steps = [("I", 2, 0, need)] if added < 3 else []
+            if i < len(marked):
+                role, _, fault = marked[i]
+                steps.append(("D", 3, 1, last))
+                if fault in ("", "truncated"):
+                    extra = fault == "truncated"
+                    steps += [("R", 2 + extra, 1, need)] + [("K", extra, 1, role[:1])] * (role[:1] == need or role[:1] == "s" and not last)
+            for edit, cost, taken, now in steps:
+                c, rest = best(i + taken, now, 0 if taken else added + 1)
+                options.append((cost + c, edit + rest))
+            known[i, last, added] = min(options, default=(10**9, ""))
+        return known[i, last, added]
+
+    cost, edits = best(0, "")
+    at, last = 0, ""
+    for edit in edits:
+        role, text = ("", "") if edit == "I" else marked[at][:2]
+        at += edit != "I"
+        if edit != "D":
+            last = role[:1] if edit == "K" else "a" if last == "u" else "u"
+            repaired.append(f"{role if edit == 'K' else {'u': 'user', 'a': 'assistant'}[last]}:{text}")
+    count = Counter(fault for *_, fault in marked)
+    illegal = sum(a[:1] + b[:1] not in ("su", "ua", "au") for (a, _), (b, _) in zip(turns, turns[1:]))
+    return count["blank"], count["duplicate"], count["truncated"], illegal, cost, edits, sha("\n".join(repaired))
