@@ -29,7 +29,7 @@ UNKNOWN = "und"
 #: Labelled texts of each language that a model is fitted on, about.
 SAMPLE_ROWS = 10_000
 #: Entries (words and letter groups) times languages that a model holds at most.
-MODEL_CELLS = 2_000_000
+MODEL_CELLS = 400_000
 #: Share that an entry has in a language that lacks it.
 FLOOR = 1e-6
 GROUP = 4
@@ -106,14 +106,12 @@ def fit(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS, cells: int = MODEL_
                .unionByName(_letter_groups(counted)))
     totals = entries.groupBy("kind", "language").agg(F.sum("n").alias("total"))
     shares = entries.join(F.broadcast(totals), ["kind", "language"]).withColumn("share", F.col("n") / F.col("total"))
-    kept = (shares.groupBy("entry").agg(F.max("share").alias("most"), F.collect_list(F.struct("language", "share")).alias("shares"))
-            .orderBy(F.desc("most"), "entry").limit(cells // max(len(languages), 1)).select("entry", "shares").collect())
-    column = {language: i for i, language in enumerate(languages)}
-    frequency = np.zeros((len(kept), len(languages)), dtype=np.float32)
-    for i, (_, found) in enumerate(kept):
-        for language, share in found:
-            frequency[i, column[language]] = share
-    return Model(languages, {r.entry: i for i, r in enumerate(kept)}, np.log(frequency + FLOOR))
+    found = shares.groupBy("entry").agg(F.max("share").alias("most"), F.map_from_entries(F.collect_list(F.struct("language", "share"))).alias("of"))
+    kept = (found.orderBy(F.desc("most"), "entry").limit(cells // max(len(languages), 1))
+            .select("entry", F.array(*(F.coalesce(F.col("of")[language], F.lit(0.0)) for language in languages)).cast("array<float>").alias("shares"))
+            .toArrow())
+    frequency = kept["shares"].combine_chunks().flatten().to_numpy().reshape(len(kept), len(languages))
+    return Model(languages, {entry: i for i, entry in enumerate(kept["entry"].to_pylist())}, np.log(frequency + np.float32(FLOOR)))
 
 
 def _predictor(model: Model):
