@@ -82,7 +82,7 @@ def _count_words(batches):
 def _letter_groups(counted: DataFrame) -> DataFrame:
     """(kind, entry, language, n): in how many places of a language's different words a group stands."""
     marked = F.concat(F.lit(" "), "word", F.lit(" "))
-    places = lambda size: F.sequence(F.lit(1), F.length(marked) - (size - 1))
+    places = lambda size: F.slice(F.sequence(F.lit(1), F.length(marked)), 1, F.greatest(F.length(marked) - (size - 1), F.lit(0)))
     sizes = [F.transform(places(size), lambda i: F.struct(F.lit(size).alias("kind"), F.concat(F.lit("\n"), F.substr(marked, i, F.lit(size))).alias("entry")))
              for size in range(1, GROUP + 1)]
     found = counted.select("language", F.explode(F.concat(*sizes)).alias("g"))

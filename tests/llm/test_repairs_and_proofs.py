@@ -97,7 +97,7 @@ def test_languages_of_unseen_texts(spark):
     parts = {"aa": ["ka", "lo", "mi", "tu"], "bb": ["sch", "ei", "ung", "er"], "cc": ["kä", "lo", "ño", "ei"]}
     word = lambda language: "".join(RANDOM.choices(parts[language], k=RANDOM.randint(2, 5)))
     text = lambda language, n: " ".join(word(language) for _ in range(n)).title()
-    known = [(text(language, 60), language) for language in parts for _ in range(30)] + [(None, "aa"), ("kalo", None), ("", "bb")]
+    known = [(text(language, 60), language) for language in parts for _ in range(30)] + [(None, "aa"), ("kalo", None), ("", "bb"), ("é a é b ei", "aa"), ("é u ei", "bb")]
     model = fit(spark.createDataFrame(known, "text string, language string"))
     assert model.languages == ["aa", "bb", "cc"]
     asked = [(i, text(language, 12), language) for i, language in enumerate([*parts] * 40)]
