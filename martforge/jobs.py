@@ -10,6 +10,8 @@ stopped midway resumes from its last published step.
 
 from __future__ import annotations
 
+import datetime as dt
+import functools
 import hashlib
 import os
 
@@ -23,7 +25,7 @@ from martforge.plans import source_reports as S
 from martforge.plans.dims import CUSTOMER_SCD2, PRODUCT_SCD2, customer_source, product_source
 from martforge.plans.fact import FACT_COLUMNS, fact_validate as _fact_validate
 from martforge.plans.pipeline import counts_frame, etl_incremental as _etl_incremental
-from martforge.plans.pipeline import etl_initial as _etl_initial
+from martforge.plans.pipeline import etl_initial as _etl_initial, etl_series
 from martforge.plans.point_in_time import fact_point_in_time, loadable_lines
 from martforge.plans.quarantine import quarantine_lines as _quarantine_lines
 from martforge.plans.replay import (customer_dim_replay as _customer_replay,
@@ -32,6 +34,7 @@ from martforge.plans.stage import audit_stage_log as _audit, hash_diff as _hash_
 from martforge.plans.stage import read_stage, row_hashes, stage_load as _stage_load
 from martforge.plans.synth import synth_customers as _synth_customers
 from martforge.plans.synth import synth_sales as _synth_sales
+from martforge.plans.views import REPORT_VIEWS, register_report_views
 from martforge.plans.warehouse import Warehouse
 from martforge.session import apply_job_conf, new_run_dir, shared_root
 from martforge.sources import feeds
@@ -47,6 +50,8 @@ def _code_version() -> str:
     h = hashlib.sha1()
     base = os.path.dirname(__file__)
     for dirpath, _, files in sorted(os.walk(base)):
+        if os.path.basename(dirpath) == "llm":      # the corpus operators have no part in the star
+            continue
         for f in sorted(files):
             if f.endswith(".py"):
                 with open(os.path.join(dirpath, f), "rb") as fh:
@@ -183,8 +188,8 @@ def products_insert_new(spark, source_dir, cutoff=SECOND_LOAD):
     out = new_run_dir(spark, "products-insert")
     inserted.write.mode("overwrite").parquet(f"{out}/inserted")
     added = spark.read.parquet(f"{out}/inserted")
-    (raw["products"].select(*feeds.PRODUCT_STATE_COLUMNS)
-     .unionByName(added).write.mode("overwrite").parquet(f"{out}/products"))
+    (raw["products"]
+     .unionByName(added.withColumn("created_at", F.col("updated_at"))).write.mode("overwrite").parquet(f"{out}/products"))
     return added
 
 
@@ -302,16 +307,14 @@ def fact_validate(spark, source_dir):
 
 
 # ------------------------------------------------------------ dimensions, fact
-def product_dim_initial(spark, source_dir, as_of=FIRST_LOAD):
-    from martforge.plans.dims import product_dim_initial as build
-    state, _ = feeds.source_as_of(_raw(spark, source_dir), as_of)
-    return build(state["products"], state["subcategories"], state["categories"], as_of)
+def product_dim_initial(spark, source_dir):
+    """The product dimension of the first load, which replaces it together with the fact."""
+    return _first_star(spark, source_dir)["dim_product"]
 
 
-def customer_dim_initial(spark, source_dir, as_of=FIRST_LOAD):
-    from martforge.plans.dims import customer_dim_initial as build
-    state, _ = feeds.source_as_of(_raw(spark, source_dir), as_of)
-    return build(state["customers"], state["regions"], as_of)
+def customer_dim_initial(spark, source_dir):
+    """The customer dimension of the first load, which replaces it together with the fact."""
+    return _first_star(spark, source_dir)["dim_customer"]
 
 
 def product_dim_scd2(spark, source_dir):
@@ -355,17 +358,10 @@ def customer_dim_replay(spark, source_dir):
                     "effective_from", "effective_to", "is_current", "dw_version")
 
 
-def scd2_same_day_conflicts(spark, source_dir, day=None):
-    """Replay both dimensions up to ``day`` (default: the first day with feed
-    changes) and check a planned second run at that day whose source is the
-    state at the next load."""
+def scd2_same_day_conflicts(spark, source_dir, day=FIRST_LOAD):
+    """Replay both dimensions up to and including ``day`` and check a planned
+    second run at that day whose source is the state at the next load."""
     raw = _raw(spark, source_dir)
-    if day is None:
-        first = (raw["product_updates"].select(F.to_date("updated_at").alias("d"))
-                 .unionByName(raw["customer_updates"].select(F.to_date("updated_at").alias("d")))
-                 .agg(F.min("d")).first()[0])
-        day = str(first) if first is not None else FIRST_LOAD
-    import datetime as dt
     until = str(dt.date.fromisoformat(day) + dt.timedelta(days=1))
     p, c = _products_over_time(raw, until), _customers_over_time(raw, until)
     later, _ = feeds.source_as_of(raw, SECOND_LOAD)
@@ -417,27 +413,41 @@ def etl_initial(spark, source_dir):
     wh = Warehouse(spark, new_run_dir(spark, "etl"))
     res = _etl_initial(spark, _raw(spark, source_dir), wh, FIRST_LOAD, FIRST_LOAD,
                        CALENDAR_START, CALENDAR_END)
-    register_report_views({t: wh.read(t) for t in ["dim_time", "dim_product", "dim_customer",
-                                                    "fact_sales"]})
+    register_report_views(wh)
     return counts_frame(spark, res, with_added=False)
 
 
-REPORT_VIEWS = {
-    "v_revenue_by_year_category": R.revenue_by_year_category,
-    "v_top_products_by_profit": R.top_products_by_profit,
-    "v_monthly_trend": R.monthly_trend,
-    "v_geographic_performance": R.geographic_performance,
-    "v_quarterly_yoy": R.quarterly_yoy,
-    "v_product_month_pivot": R.product_month_pivot,
-    "v_pareto_customers": R.pareto_customers,
-}
+def report_views(spark, source_dir):
+    """Registers the report views once, after the first load, and reads them before
+    and after the incremental load; returns their row counts and whether they changed."""
+    raw = _raw(spark, source_dir)
+    wh = Warehouse(spark, new_run_dir(spark, "views"))
+    _etl_initial(spark, raw, wh, FIRST_LOAD, FIRST_LOAD, CALENDAR_START, CALENDAR_END)
+    names = register_report_views(wh)
+
+    def reading(when: str) -> DataFrame:
+        """Rows of each view and a sum of their hashes, which does not depend on their order."""
+        parts = [spark.table(v).select(F.lit(v.split(".")[1]).alias("view_name"), F.xxhash64(F.struct("*")).alias("h")) for v in names]
+        seen = functools.reduce(DataFrame.unionByName, parts)
+        seen = seen.groupBy("view_name").agg(F.count("*").alias(f"rows_{when}"), F.sum(F.col("h").cast("decimal(38,0)")).alias(f"sum_{when}"))
+        return _written(spark, seen, "view-reading", when)
+
+    before = reading("initial")
+    _etl_incremental(spark, raw, wh, SECOND_LOAD, SECOND_LOAD, CALENDAR_EXTEND_TO)
+    after = reading("incremental")
+    reports = spark.createDataFrame([(v, report) for v, (report, _) in REPORT_VIEWS.items()], "view_name string, report string")
+    none = lambda c: F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
+    return (reports.join(before, "view_name", "left").join(after, "view_name", "left")
+            .select("view_name", "report", none("rows_initial"), none("rows_incremental"),
+                    (~F.col("sum_initial").eqNullSafe(F.col("sum_incremental"))
+                     | ~F.col("rows_initial").eqNullSafe(F.col("rows_incremental"))).alias("changed")))
 
 
-def register_report_views(star: dict[str, DataFrame]) -> None:
-    """The main reports as temporary views over a star (lazy: computed when
-    queried).  The Pareto report's bucket bounds are taken now."""
-    for name, build in REPORT_VIEWS.items():
-        build(star).createOrReplaceTempView(name)
+def etl_monthly_loads(spark, source_dir, last=SECOND_LOAD):
+    """Runs the first load and one incremental load a month up to ``last``."""
+    wh = Warehouse(spark, new_run_dir(spark, "monthly"))
+    return etl_series(spark, _raw(spark, source_dir), wh, dt.date.fromisoformat(FIRST_LOAD), dt.date.fromisoformat(last),
+                      CALENDAR_START, CALENDAR_END)
 
 
 def etl_incremental(spark, source_dir):
@@ -469,7 +479,8 @@ def synth_customers(spark, source_dir, n=1000, seed=42):
     _synth_customers(spark, raw["customers"], raw["regions"], n, seed).write.mode("overwrite").parquet(
         f"{out}/added")
     added = spark.read.parquet(f"{out}/added")
-    (raw["customers"].unionByName(added, allowMissingColumns=True)
+    now = F.lit(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None).isoformat(" ")).cast("timestamp_ntz")
+    (raw["customers"].unionByName(added.withColumns({"created_at": now, "updated_at": now}), allowMissingColumns=True)
      .write.mode("overwrite").parquet(f"{out}/customers"))
     return added
 

@@ -89,12 +89,31 @@ def fact_initial_rows(lines, invoices, dim_time, dim_product, dim_customer,
                             0, batch_id, loaded_at)
 
 
-def fact_incremental_rows(fact: DataFrame, lines, invoices, dim_time, dim_product, dim_customer,
+def item_bitmaps(items: DataFrame) -> DataFrame:
+    """The item ids of ``items`` as one bitmap for each range of 32,768 ids: (id_range, ids)."""
+    return (items.groupBy(F.bitmap_bucket_number("item_id").alias("id_range"))
+            .agg(F.bitmap_construct_agg(F.bitmap_bit_position("item_id")).alias("ids")))
+
+
+def without_stored(lines: DataFrame, index: DataFrame) -> DataFrame:
+    """The lines whose item_id is in none of the bitmaps of ``index``.
+
+    A bit for each stored id takes the place of the fact: the index of a quarter of a billion
+    lines is still broadcast, so that neither fact nor lines are shuffled; beyond it
+    Spark joins by id range."""
+    stored = index.groupBy("id_range").agg(F.bitmap_or_agg("ids").alias("ids"))
+    bit = F.bitmap_bit_position("item_id")
+    byte = F.conv(F.hex(F.substring("ids", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    is_stored = F.getbit(byte, (bit % 8).cast("int")) == 1
+    return (lines.withColumn("id_range", F.bitmap_bucket_number("item_id")).join(stored, "id_range", "left")
+            .where(F.col("ids").isNull() | ~is_stored).drop("id_range", "ids"))
+
+
+def fact_incremental_rows(index: DataFrame, lines, invoices, dim_time, dim_product, dim_customer,
                           batch_id: int, loaded_at, start_key: int) -> DataFrame:
-    """Loadable lines whose item_id the fact lacks (an anti-join reading only
-    the fact's item_id column), keyed above every existing key."""
-    new_lines = lines.join(fact.select("item_id"), "item_id", "left_anti")
-    return finish_fact_rows(fact_candidates(new_lines, invoices, dim_time, dim_product,
+    """Loadable lines whose item_id the fact lacks, by the ``index`` of those it
+    has, keyed above every existing key."""
+    return finish_fact_rows(fact_candidates(without_stored(lines, index), invoices, dim_time, dim_product,
                                             dim_customer), start_key, batch_id, loaded_at)
 
 

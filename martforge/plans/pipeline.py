@@ -16,10 +16,15 @@ steps) and lets the planner see real file sizes for join planning.
 from __future__ import annotations
 
 import datetime as dt
+import json
+import logging
 import time
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from decimal import ROUND_HALF_UP, Decimal
+from functools import partial
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,13 +33,14 @@ from martforge.plans.dims import (CUSTOMER_DIM_COLUMNS, PRODUCT_DIM_COLUMNS,
                                   customer_dim_initial, customer_dim_scd2, product_dim_initial,
                                   product_dim_scd2)
 from martforge.operators.scd2 import Scd2ConflictError
-from martforge.plans.fact import (FACT_COLUMNS, PARTITION_COLUMN, fact_incremental_rows,
-                                  fact_initial_rows, fact_validate)
+from martforge.plans.fact import (PARTITION_COLUMN, fact_incremental_rows, fact_initial_rows,
+                                  fact_validate, item_bitmaps)
 from martforge.plans.quarantine import value_check_failures
-from martforge.plans.stage import STAGE_ORDER, read_stage, stage_load
-from martforge.plans.warehouse import Warehouse
+from martforge.plans.stage import read_stage, stage_load
+from martforge.plans.warehouse import Warehouse, path_exists, write_text
 from martforge.sources.feeds import source_as_of
 
+LOG = logging.getLogger(__name__)
 STAR_TABLES = ["dim_time", "dim_product", "dim_customer", "fact_sales"]
 
 
@@ -85,146 +91,172 @@ def _check_conflicts(spark: SparkSession, path: str, natural: str, counts: dict)
         raise Scd2ConflictError(bad)
 
 
-def _stage_metrics(batch_id: int, log_rows) -> list[tuple]:
-    return [(batch_id, i, f"stage_{r[2]}", r[3] or 0, 0, 0, 0, r[6])
-            for i, r in enumerate(log_rows, start=1)]
-
-
 def _entry(table, paths, counts, batch_id, as_of, rows=None, added=None):
     return dict(table_name=table, paths=paths, rows=counts["rows"] if rows is None else rows,
                 added=counts["rows"] if added is None else added,
                 max_key=counts.get("max_key", 0), batch_id=batch_id, as_of=str(as_of))
 
 
+def _together(*tasks) -> list:
+    """Run independent steps at the same time: each leaves most of a cluster idle at its ends."""
+    with ThreadPoolExecutor(len(tasks)) as pool:
+        return [f.result() for f in [pool.submit(inheritable_thread_target(t)) for t in tasks]]
+
+
+class _Load:
+    """The steps both loads share: staging, and writing one table after the other."""
+
+    def __init__(self, raw: dict[str, DataFrame], wh: Warehouse, cutoff, as_of):
+        self.wh, self.spark, self.as_of = wh, wh.spark, as_of
+        state, feed_quarantine = source_as_of(raw, cutoff)
+        self.batch_id, log_rows = stage_load(wh, state)
+        self.stage = read_stage(wh, self.batch_id)
+        self.loaded_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
+        self.metrics = [(self.batch_id, i, f"stage_{r[2]}", r[3] or 0, 0, 0, 0, r[6])
+                        for i, r in enumerate(log_rows, start=1)]
+        self.entries: list[dict] = []
+        feed_quarantine.write.mode("overwrite").parquet(wh.path("quarantine", "feed", f"batch={self.batch_id}"))
+
+    def calendar(self, rows: DataFrame, old: dict | None) -> DataFrame:
+        """``rows``: the dates to add to the calendar that ``old`` describes."""
+        t0 = time.time()
+        if old is not None and rows.isEmpty():
+            self.entries.append({**old, "added": 0, "batch_id": self.batch_id, "as_of": str(self.as_of)})
+            self.metrics.append((self.batch_id, 8, "dim_time", 0, 0, 0, 0, _secs(t0)))
+            return self.wh.read("dim_time", old)
+        path = self.wh.dim_path("dim_time", self.batch_id)
+        whole = rows if old is None else self.wh.read("dim_time", old).unionByName(rows)
+        counts = _write_observed(whole, path, key="time_key")
+        added = counts["rows"] - (int(old["rows"]) if old else 0)
+        self.entries.append(_entry("dim_time", [path], counts, self.batch_id, self.as_of, added=added))
+        self.metrics.append((self.batch_id, 8, "dim_time", added, 0, 0, added, _secs(t0)))
+        return self.spark.read.parquet(path)
+
+    def dimension(self, step: int, table: str, natural: str, build, old: dict | None) -> DataFrame:
+        """Write the snapshot that ``build`` makes; rows keyed above the old ones are those it opened."""
+        t0 = time.time()
+        path = self.wh.dim_path(table, self.batch_id)
+        old_max = int(old["max_key"]) if old else 0
+        counts = _write_observed(build(old_max), path, key=f"{table.removeprefix('dim_')}_key", old_max_key=old_max, history=True)
+        _check_conflicts(self.spark, path, natural, counts)
+        opened = counts["new"] + counts["changed"]
+        self.entries.append(_entry(table, [path], counts, self.batch_id, self.as_of, added=opened))
+        self.metrics.append((self.batch_id, step, table, opened, counts["new"], counts["changed"], 0, _secs(t0)))
+        return self.spark.read.parquet(path)
+
+    def fact(self, rows: DataFrame, old: dict | None) -> None:
+        """Append ``rows`` and the index of their item ids."""
+        t0, wh = time.time(), self.wh
+        path = wh.fact_batch_path(self.batch_id)
+        counts = _write_observed(rows, path, PARTITION_COLUMN, key="sale_item_key")
+        paths, total = [], counts["rows"]
+        if old:
+            paths, total = list(old["paths"]), int(old["rows"]) + total
+            counts["max_key"] = max(counts.get("max_key", 0), int(old["max_key"]))
+        if counts["rows"]:
+            paths.append(path)
+            written = self.spark.read.schema("item_id long").parquet(path)
+            item_bitmaps(written).write.mode("overwrite").parquet(wh.item_index_path(self.batch_id))
+        self.entries.append(_entry("fact_sales", paths or [path], counts, self.batch_id, self.as_of, rows=total, added=counts["rows"]))
+        self.metrics.append((self.batch_id, 11, "fact_sales", counts["rows"], 0, 0, 0, _secs(t0)))
+
+    def finish(self, dims: list[DataFrame], fact_rows, old_fact: dict | None) -> RunResult:
+        """Validate the lines against the new dimensions, load those that pass, and publish it all at once."""
+        lines = (self.stage["invoice_lines"], self.stage["invoices"], *dims)
+        failures = value_check_failures(self.stage["invoice_lines"])
+        validation, _, _ = _together(
+            lambda: fact_validate(*lines).first().asDict(),
+            lambda: failures.write.mode("overwrite").parquet(self.wh.path("quarantine", "lines", f"batch={self.batch_id}")),
+            lambda: self.fact(fact_rows(*lines, batch_id=self.batch_id, loaded_at=self.loaded_at), old_fact))
+        write_text(self.spark, self.wh.path("validation", f"{self.batch_id:09d}.json"), json.dumps(validation))
+        LOG.info("load %s: %s", self.batch_id, validation)
+        self.wh.append_metrics(sorted(self.metrics))
+        self.wh.publish(self.entries)
+        return RunResult(self.batch_id, {e["table_name"]: e for e in self.entries}, validation)
+
+
 def etl_initial(spark: SparkSession, raw: dict[str, DataFrame], wh: Warehouse,
                 cutoff="2024-01-01", as_of="2024-01-01",
                 calendar_start="2023-01-01", calendar_end="2025-12-31") -> RunResult:
     """First full load; replaces any earlier star (a fresh set of snapshots)."""
-    state, feed_quarantine = source_as_of(raw, cutoff)
-    batch_id, log_rows = stage_load(wh, state)
-    stage = read_stage(wh, batch_id)
-    metrics = _stage_metrics(batch_id, log_rows)
-    loaded_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None).replace(microsecond=0)
-    feed_quarantine.write.mode("overwrite").parquet(wh.path("quarantine", "feed", f"batch={batch_id}"))
-
-    t0 = time.time()
-    c_time = _write_observed(calendar_rows(spark, calendar_start, calendar_end),
-                             wh.dim_path("dim_time", batch_id), key="time_key")
-    metrics.append((batch_id, 8, "dim_time", c_time["rows"], 0, 0, c_time["rows"], _secs(t0)))
-    dim_time = spark.read.parquet(wh.dim_path("dim_time", batch_id))
-
-    t0 = time.time()
-    c_prod = _write_observed(
-        product_dim_initial(stage["products"], stage["subcategories"], stage["categories"], as_of),
-        wh.dim_path("dim_product", batch_id), key="product_key")
-    metrics.append((batch_id, 9, "dim_product", c_prod["rows"], c_prod["rows"], 0, 0, _secs(t0)))
-    dim_product = spark.read.parquet(wh.dim_path("dim_product", batch_id))
-
-    t0 = time.time()
-    c_cust = _write_observed(
-        customer_dim_initial(stage["customers"], stage["regions"], as_of),
-        wh.dim_path("dim_customer", batch_id), key="customer_key")
-    metrics.append((batch_id, 10, "dim_customer", c_cust["rows"], c_cust["rows"], 0, 0, _secs(t0)))
-    dim_customer = spark.read.parquet(wh.dim_path("dim_customer", batch_id))
-
-    validation = fact_validate(stage["invoice_lines"], stage["invoices"], dim_time, dim_product,
-                               dim_customer).first().asDict()
-
-    t0 = time.time()
-    value_check_failures(stage["invoice_lines"]).write.mode("overwrite").parquet(
-        wh.path("quarantine", "lines", f"batch={batch_id}"))
-    fact = fact_initial_rows(stage["invoice_lines"], stage["invoices"], dim_time, dim_product,
-                             dim_customer, batch_id, loaded_at)
-    c_fact = _write_observed(fact, wh.fact_batch_path(batch_id), PARTITION_COLUMN, key="sale_item_key")
-    metrics.append((batch_id, 11, "fact_sales", c_fact["rows"], 0, 0, 0, _secs(t0)))
-
-    entries = [
-        _entry("dim_time", [wh.dim_path("dim_time", batch_id)], c_time, batch_id, as_of),
-        _entry("dim_product", [wh.dim_path("dim_product", batch_id)], c_prod, batch_id, as_of),
-        _entry("dim_customer", [wh.dim_path("dim_customer", batch_id)], c_cust, batch_id, as_of),
-        _entry("fact_sales", [wh.fact_batch_path(batch_id)], c_fact, batch_id, as_of),
-    ]
-    wh.append_metrics(metrics)
-    wh.publish(entries)
-    return RunResult(batch_id, {e["table_name"]: e for e in entries}, validation)
+    load = _Load(raw, wh, cutoff, as_of)
+    stage = load.stage
+    dims = _together(
+        lambda: load.calendar(calendar_rows(spark, calendar_start, calendar_end), None),
+        lambda: load.dimension(9, "dim_product", "product_id", lambda _: product_dim_initial(
+            stage["products"], stage["subcategories"], stage["categories"], as_of), None),
+        lambda: load.dimension(10, "dim_customer", "customer_id", lambda _: customer_dim_initial(
+            stage["customers"], stage["regions"], as_of), None))
+    return load.finish(dims, fact_initial_rows, None)
 
 
 def etl_incremental(spark: SparkSession, raw: dict[str, DataFrame], wh: Warehouse,
                     cutoff="2026-01-01", as_of="2026-01-01",
                     calendar_end="2027-12-31") -> RunResult:
     """Incremental load on top of the last published state."""
-    prev = wh.manifest()
-    if prev is None:
+    old = wh.manifest()
+    if old is None:
         raise LookupError("no published star: run etl_initial first")
-    state, feed_quarantine = source_as_of(raw, cutoff)
-    batch_id, log_rows = stage_load(wh, state)
-    stage = read_stage(wh, batch_id)
-    metrics = _stage_metrics(batch_id, log_rows)
-    loaded_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None).replace(microsecond=0)
-    feed_quarantine.write.mode("overwrite").parquet(wh.path("quarantine", "feed", f"batch={batch_id}"))
-
-    t0 = time.time()
-    old_time = wh.read("dim_time")
-    added_dates = extend_calendar(spark, old_time, calendar_end)
-    c_time = _write_observed(old_time.unionByName(added_dates), wh.dim_path("dim_time", batch_id),
-                             key="time_key")
-    n_time_added = c_time["rows"] - int(prev["dim_time"]["rows"])
-    metrics.append((batch_id, 8, "dim_time", c_time["rows"], 0, 0, n_time_added, _secs(t0)))
-    dim_time = spark.read.parquet(wh.dim_path("dim_time", batch_id))
-
-    t0 = time.time()
-    old_max = int(prev["dim_product"]["max_key"])
-    res = product_dim_scd2(wh.read("dim_product"), stage["products"], stage["subcategories"],
-                           stage["categories"], as_of, check_conflicts=False, start_key=old_max)
-    path = wh.dim_path("dim_product", batch_id)
-    c_prod = _write_observed(res.dimension.select(*PRODUCT_DIM_COLUMNS), path, key="product_key",
-                             old_max_key=old_max, history=True)
-    _check_conflicts(spark, path, "product_id", c_prod)
-    metrics.append((batch_id, 9, "dim_product", c_prod["new"] + c_prod["changed"], c_prod["new"],
-                    c_prod["changed"], 0, _secs(t0)))
-    dim_product = spark.read.parquet(path)
-
-    t0 = time.time()
-    old_max = int(prev["dim_customer"]["max_key"])
-    res = customer_dim_scd2(wh.read("dim_customer"), stage["customers"], stage["regions"], as_of,
-                            check_conflicts=False, start_key=old_max)
-    path = wh.dim_path("dim_customer", batch_id)
-    c_cust = _write_observed(res.dimension.select(*CUSTOMER_DIM_COLUMNS), path, key="customer_key",
-                             old_max_key=old_max, history=True)
-    _check_conflicts(spark, path, "customer_id", c_cust)
-    metrics.append((batch_id, 10, "dim_customer", c_cust["new"] + c_cust["changed"], c_cust["new"],
-                    c_cust["changed"], 0, _secs(t0)))
-    dim_customer = spark.read.parquet(path)
-
-    validation = fact_validate(stage["invoice_lines"], stage["invoices"], dim_time, dim_product,
-                               dim_customer).first().asDict()
-
-    t0 = time.time()
-    value_check_failures(stage["invoice_lines"]).write.mode("overwrite").parquet(
-        wh.path("quarantine", "lines", f"batch={batch_id}"))
-    fact = wh.read("fact_sales")
-    start_key = int(prev["fact_sales"]["max_key"])
-    new_rows = fact_incremental_rows(fact, stage["invoice_lines"], stage["invoices"], dim_time,
-                                     dim_product, dim_customer, batch_id, loaded_at, start_key)
-    c_new = _write_observed(new_rows, wh.fact_batch_path(batch_id), PARTITION_COLUMN, key="sale_item_key")
-    n_new = c_new["rows"]
-    metrics.append((batch_id, 11, "fact_sales", n_new, 0, 0, 0, _secs(t0)))
-    c_new["max_key"] = max(c_new.get("max_key", 0), start_key)
-
-    fact_paths = list(prev["fact_sales"]["paths"]) + [wh.fact_batch_path(batch_id)]
-    entries = [
-        _entry("dim_time", [wh.dim_path("dim_time", batch_id)], c_time, batch_id, as_of,
-               added=n_time_added),
-        _entry("dim_product", [wh.dim_path("dim_product", batch_id)], c_prod, batch_id, as_of,
-               added=c_prod["new"] + c_prod["changed"]),
-        _entry("dim_customer", [wh.dim_path("dim_customer", batch_id)], c_cust, batch_id, as_of,
-               added=c_cust["new"] + c_cust["changed"]),
-        _entry("fact_sales", fact_paths, c_new, batch_id, as_of,
-               rows=int(prev["fact_sales"]["rows"]) + n_new, added=n_new),
-    ]
-    wh.append_metrics(metrics)
-    wh.publish(entries)
-    return RunResult(batch_id, {e["table_name"]: e for e in entries}, validation)
+    load = _Load(raw, wh, cutoff, as_of)
+    stage = load.stage
+
+    def products(start_key):
+        return product_dim_scd2(wh.read("dim_product", old["dim_product"]), stage["products"], stage["subcategories"],
+                                stage["categories"], as_of, check_conflicts=False,
+                                start_key=start_key).dimension.select(*PRODUCT_DIM_COLUMNS)
+
+    def customers(start_key):
+        return customer_dim_scd2(wh.read("dim_customer", old["dim_customer"]), stage["customers"], stage["regions"],
+                                 as_of, check_conflicts=False,
+                                 start_key=start_key).dimension.select(*CUSTOMER_DIM_COLUMNS)
+
+    dims = _together(
+        lambda: load.calendar(extend_calendar(spark, wh.read("dim_time", old["dim_time"]), calendar_end), old["dim_time"]),
+        lambda: load.dimension(9, "dim_product", "product_id", products, old["dim_product"]),
+        lambda: load.dimension(10, "dim_customer", "customer_id", customers, old["dim_customer"]))
+    fact = old["fact_sales"]
+    rows = partial(fact_incremental_rows, item_index(wh, fact), start_key=int(fact["max_key"]))
+    return load.finish(dims, rows, fact)
+
+
+def item_index(wh: Warehouse, fact: dict) -> DataFrame:
+    """The item ids in the fact batches of a manifest entry, as bitmaps."""
+    paths = [p for p in (wh.item_index_path(int(b.rsplit("=", 1)[1])) for b in fact["paths"]) if path_exists(wh.spark, p)]
+    schema = "id_range long, ids binary"
+    return wh.spark.read.schema(schema).parquet(*paths) if paths else wh.spark.createDataFrame([], schema)
+
+
+def etl_series(spark: SparkSession, raw: dict[str, DataFrame], wh: Warehouse, first: dt.date, last: dt.date,
+               calendar_start="2023-01-01", calendar_end="2025-12-31", calendar_ahead: int = 730) -> DataFrame:
+    """The first load at ``first`` and an incremental one at the first of every month up to ``last``.
+
+    Each load is published before the next begins, and a stopped series goes on after the last
+    published load. Returns what each load of the series added."""
+    day = first
+    published = wh.manifest()
+    done = dt.date.fromisoformat(published["fact_sales"]["as_of"]) if published else None
+    while day <= last:
+        if done is None:
+            etl_initial(spark, raw, wh, day, day, calendar_start, calendar_end)
+            done = day
+        elif day > done:
+            etl_incremental(spark, raw, wh, day, day, day + dt.timedelta(days=calendar_ahead))
+        day = (day.replace(day=1) + dt.timedelta(days=32)).replace(day=1)
+    return series_report(wh)
+
+
+def series_report(wh: Warehouse) -> DataFrame:
+    """Per published load: versions opened, lines added and fact rows afterwards."""
+    loads = wh.spark.createDataFrame(
+        [(int(m["fact_sales"]["batch_id"]), dt.date.fromisoformat(m["fact_sales"]["as_of"]), int(m["fact_sales"]["rows"]))
+         for m in wh.manifests()], "batch_id bigint, as_of date, fact_rows bigint")
+    steps = wh.run_metrics().groupBy("batch_id").agg(*(
+        F.sum(F.when(F.col("step") == step, F.col(column))).cast("bigint").alias(name) for name, step, column in [
+            ("products_new", "dim_product", "new_members"), ("products_changed", "dim_product", "changed_members"),
+            ("customers_new", "dim_customer", "new_members"), ("customers_changed", "dim_customer", "changed_members"),
+            ("lines_added", "fact_sales", "rows_written")]))
+    return loads.join(steps, "batch_id").select(
+        "batch_id", "as_of", "products_new", "products_changed", "customers_new", "customers_changed", "lines_added", "fact_rows")
 
 
 def star(wh: Warehouse) -> dict[str, DataFrame]:

@@ -2,10 +2,12 @@
 
 Each table of the source state is copied whole into the batch's folder with
 ``_batch_id``, ``_loaded_at`` and ``_row_hash``; invoices lose their free-text
-notes.  Every copy is logged (rows, wall-clock start and end, status).  A
-failing copy is logged FAILED with its error, later tables are not copied,
-and the batch is not published; the error is raised.  Row counts come from a
-Spark ``Observation`` on the write itself, so no second pass is needed.
+notes.  A copy is logged as RUNNING before it starts and as SUCCESS, with its
+rows and times, when it ends; a load that is killed leaves the RUNNING row.  A
+failing copy is logged FAILED with its error, later tables are not copied and
+the error is raised.  Only a batch whose copies all succeeded is published, and
+readers refuse any other.  Row counts come from a Spark ``Observation`` on the
+write itself, so no second pass is needed.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from martforge.functions.hashing import ROW_HASH_SPEC, row_hash, row_id
-from martforge.plans.warehouse import Warehouse
+from martforge.plans.warehouse import LOG_SCHEMA, Warehouse
 from martforge.sources.schemas import SOURCE_MODEL_TABLES
 
 # Copy order: parents before children.
@@ -79,10 +81,17 @@ def stage_load(wh: Warehouse, state: dict[str, DataFrame], batch_id: int | None
     if batch_id is None:
         batch_id = wh.next_batch_id()
     log_rows: list[tuple] = []
-    base_id = batch_id * 100
     loaded_at = _now()
     for i, table in enumerate(STAGE_ORDER, start=1):
         started = _now()
+
+        def log(status: str, rows=None, error=None, finished=None) -> tuple:
+            row = (batch_id * 100 + i, batch_id, table, rows, started, finished,
+                   _seconds(started, finished) if finished else None, status, error)
+            wh.log({n: v.isoformat() if isinstance(v, dt.datetime) else v for n, v in zip(LOG_SCHEMA.names, row)})
+            return row
+
+        log("RUNNING", 0)
         try:
             if fail_on and table in fail_on:
                 raise StageLoadError(f"copy of {table} failed")
@@ -92,23 +101,28 @@ def stage_load(wh: Warehouse, state: dict[str, DataFrame], batch_id: int | None
             df.write.mode("overwrite").parquet(wh.stage_path(batch_id, table))
             rows = int(obs.get["rows"])
         except Exception as exc:  # logged, then re-raised
-            finished = _now()
-            log_rows.append((base_id + i, batch_id, table, None, started, finished,
-                             _seconds(started, finished), "FAILED", str(exc)))
-            wh.append_log(log_rows)
+            log("FAILED", None, str(exc), _now())
             raise StageLoadError(f"stage batch {batch_id}: {table}: {exc}") from exc
-        finished = _now()
-        log_rows.append((base_id + i, batch_id, table, rows, started, finished,
-                         _seconds(started, finished), "SUCCESS", None))
-    # one append per batch: the log rows of every copy, in copy order
-    wh.append_log(log_rows)
+        log_rows.append(log("SUCCESS", rows, None, _now()))
+    wh.publish_stage(batch_id)
     return batch_id, log_rows
 
 
-def read_stage(wh: Warehouse, batch_id: int) -> dict[str, DataFrame]:
+def read_stage(wh: Warehouse, batch_id: int | None = None) -> dict[str, DataFrame]:
+    """The tables of a published stage batch, the newest if none is named."""
+    if batch_id is None:
+        batch_id = wh.last_stage()
+    if batch_id is None or not wh.stage_published(batch_id):
+        raise LookupError(f"stage batch {batch_id} under {wh.root} is not published")
     return {t: wh.spark.read.parquet(wh.stage_path(batch_id, t)) for t in STAGE_ORDER}
 
 
+def stage_log_published(log: DataFrame) -> DataFrame:
+    """Log rows with ``published``: whether all copies of their batch succeeded."""
+    good = log.groupBy("batch_id").agg((F.count_if(F.col("status") == "SUCCESS") == len(STAGE_ORDER)).alias("published"))
+    return log.join(good, "batch_id").select("batch_id", "table_name", "status", "rows_loaded", "published")
+
+
 def audit_stage_log(log: DataFrame) -> DataFrame:
     """The load log for audit, newest batch first, then log order."""
     return (log.orderBy(F.col("batch_id").desc(), F.col("log_id").asc())

@@ -2,36 +2,33 @@
 
 Layout:
   stage/batch=<b>/<table>          stage copies of batch b
-  stage_log/                       load log, one small append per copy
+  stage/batch=<b>/_published       marker: every copy of the batch succeeded
+  stage_log/                       load log, one small file per event of a copy
   run_metrics/                     per batch and step counts
+  validation/                      what each load's lines lacked: dates, products, customers
   quarantine/<what>/batch=<b>      rows set aside by a run
   star/<table>/v=<b>               dimension snapshots written by batch b
   star/fact_sales/batch=<b>/month_year_key=<m>   fact rows appended by batch b
-  _manifest/seq=<n>                published state: one row per table
+  star/fact_items/batch=<b>        which item ids those rows have, as bitmaps
+  _manifest/<n>.json               published state: an entry for each table
+  _catalog                         database whose tables follow the published state
 
 Readers only follow the newest manifest, so a run that stops before it
 publishes leaves the previous state readable and unchanged; a rerun writes
 its own folders again (overwrite) and publishes once at the end.
-Manifests and log rows are tiny Spark-written datasets, so the layout works
-on any Hadoop-compatible shared file system.
+Logs, metrics and manifests are small JSON files written by the driver through
+the file system of the root path, so an event is on record when the next
+step begins.
 """
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-MANIFEST_SCHEMA = T.StructType([
-    T.StructField("table_name", T.StringType()),
-    T.StructField("paths", T.ArrayType(T.StringType())),
-    T.StructField("rows", T.LongType()),
-    T.StructField("added", T.LongType()),
-    T.StructField("batch_id", T.LongType()),
-    T.StructField("as_of", T.StringType()),
-    T.StructField("max_key", T.LongType()),
-])
-
 LOG_SCHEMA = T.StructType([
     T.StructField("log_id", T.LongType()),
     T.StructField("batch_id", T.LongType()),
@@ -56,19 +53,47 @@ METRICS_SCHEMA = T.StructType([
 ])
 
 
+def _at(spark: SparkSession, path: str):
+    """The Hadoop file system of a path and the path itself (local, HDFS or object store)."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Existence check through the Hadoop file system of the path (works for
-    local, HDFS and object-store paths alike)."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    store, p = _at(spark, path)
+    return store.exists(p)
+
+
+def names_below(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in a folder, sorted; none if it does not exist."""
+    store, p = _at(spark, path)
+    return sorted(f.getPath().getName() for f in store.listStatus(p)) if store.exists(p) else []
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file that appears whole or not at all."""
+    store, p = _at(spark, path)
+    _, hidden = _at(spark, f"{p.getParent().toString()}/_{p.getName()}.tmp")
+    out = store.create(hidden, True)
+    out.write(bytearray(text.encode()))
+    out.close()
+    if not store.rename(hidden, p):
+        raise FileExistsError(path)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    store, p = _at(spark, path)
+    stream = store.open(p)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
 
 
 class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._manifests = None
 
     # ---- paths -------------------------------------------------------
     def path(self, *parts: str) -> str:
@@ -83,67 +108,73 @@ class Warehouse:
     def fact_batch_path(self, batch_id: int) -> str:
         return self.path("star", "fact_sales", f"batch={batch_id}")
 
-    # ---- small datasets ----------------------------------------------
-    def exists(self, path: str) -> bool:
-        """Whether a path exists on the warehouse's file system."""
-        return path_exists(self.spark, path)
+    def item_index_path(self, batch_id: int) -> str:
+        return self.path("star", "fact_items", f"batch={batch_id}")
 
-    def _read_or_empty(self, sub: str, schema: T.StructType) -> DataFrame:
-        if not self.exists(self.path(sub)):
+    # ---- log and metrics ---------------------------------------------
+    def _json(self, sub: str, schema: T.StructType) -> DataFrame:
+        if not names_below(self.spark, self.path(sub)):
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(self.path(sub))
+        return self.spark.read.schema(schema).json(self.path(sub))
 
     def load_log(self) -> DataFrame:
-        return self._read_or_empty("stage_log", LOG_SCHEMA)
+        """The last event of every copy: RUNNING until it ended."""
+        events = self._json("stage_log", LOG_SCHEMA)
+        last = F.max_by(F.struct(*LOG_SCHEMA.names), F.col("status") != "RUNNING")
+        return events.groupBy("log_id").agg(last.alias("e")).select("e.*")
 
-    def append_log(self, rows: list[tuple]) -> None:
-        (self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1)
-         .write.mode("append").parquet(self.path("stage_log")))
+    def log(self, row: dict) -> None:
+        """Put an event of a stage copy on record."""
+        name = f"{row['batch_id']:09d}-{row['log_id'] % 100:02d}-{row['status']}.json"
+        write_text(self.spark, self.path("stage_log", name), json.dumps(row, default=str))
 
     def run_metrics(self) -> DataFrame:
-        return self._read_or_empty("run_metrics", METRICS_SCHEMA)
+        return self._json("run_metrics", METRICS_SCHEMA)
 
     def append_metrics(self, rows: list[tuple]) -> None:
-        (self.spark.createDataFrame(rows, METRICS_SCHEMA).coalesce(1)
-         .write.mode("append").parquet(self.path("run_metrics")))
+        lines = [json.dumps(dict(zip(METRICS_SCHEMA.names, r)), default=str) for r in rows]
+        write_text(self.spark, self.path("run_metrics", f"{rows[0][0]:09d}.json"), "\n".join(lines))
 
     def next_batch_id(self) -> int:
         """One more than the largest batch in the load log (1 if none)."""
-        v = self.load_log().agg(F.max("batch_id")).first()[0]
-        return 1 if v is None else int(v) + 1
+        return max((int(n[:9]) for n in names_below(self.spark, self.path("stage_log")) if n[:1].isdigit()), default=0) + 1
+
+    # ---- stage -------------------------------------------------------
+    def publish_stage(self, batch_id: int) -> None:
+        write_text(self.spark, self.path("stage", f"batch={batch_id}", "_published"), "")
+
+    def stage_published(self, batch_id: int) -> bool:
+        return path_exists(self.spark, self.path("stage", f"batch={batch_id}", "_published"))
+
+    def last_stage(self) -> int | None:
+        """The newest published stage batch."""
+        batches = [int(n.split("=")[1]) for n in names_below(self.spark, self.path("stage")) if n.startswith("batch=")]
+        return next((b for b in sorted(batches, reverse=True) if self.stage_published(b)), None)
 
     # ---- manifests ---------------------------------------------------
-    def manifests(self) -> dict[int, dict[str, dict]]:
-        """Every published manifest by sequence number (one small read; the
-        manifests are a few rows per run)."""
-        if self._manifests is None:
-            rows = []
-            if self.exists(self.path("_manifest")):
-                schema = T.StructType(MANIFEST_SCHEMA.fields + [T.StructField("seq", T.LongType())])
-                rows = self.spark.read.schema(schema).parquet(self.path("_manifest")).collect()
-            out: dict[int, dict[str, dict]] = {}
-            for r in rows:
-                out.setdefault(int(r["seq"]), {})[r["table_name"]] = r.asDict()
-            self._manifests = out
-        return self._manifests
+    def _sequence(self) -> list[int]:
+        return [int(n.split(".")[0]) for n in names_below(self.spark, self.path("_manifest")) if n[:1].isdigit()]
 
     def manifest(self, seq: int | None = None) -> dict[str, dict] | None:
         """The newest (or the given) published manifest as {table_name: entry}."""
-        ms = self.manifests()
-        if not ms:
+        published = self._sequence()
+        if not published:
             return None
-        return ms.get(max(ms) if seq is None else seq)
+        seq = max(published) if seq is None else seq
+        return json.loads(read_text(self.spark, self.path("_manifest", f"{seq:09d}.json")))
+
+    def manifests(self) -> list[dict[str, dict]]:
+        """Every published manifest, oldest first."""
+        return [self.manifest(seq) for seq in self._sequence()]
 
     def publish(self, entries: list[dict]) -> int:
         """Make a set of snapshots visible at once (a new manifest)."""
-        ms = self.manifests()
-        seq = max(ms) + 1 if ms else 1
-        rows = [(e["table_name"], list(e["paths"]), int(e["rows"]), int(e.get("added", 0)),
-                 int(e["batch_id"]), str(e.get("as_of", "")), int(e.get("max_key", 0)))
-                for e in entries]
-        (self.spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1)
-         .write.mode("overwrite").parquet(self.path("_manifest", f"seq={seq}")))
-        self._manifests = None
+        seq = max(self._sequence(), default=0) + 1
+        manifest = {e["table_name"]: {**e, "seq": seq} for e in entries}
+        write_text(self.spark, self.path("_manifest", f"{seq:09d}.json"), json.dumps(manifest))
+        if path_exists(self.spark, self.path("_catalog")):
+            from martforge.plans.views import move_tables
+            move_tables(self)
         return seq
 
     def read(self, table: str, entry: dict | None = None) -> DataFrame:
