@@ -22,7 +22,11 @@ from martforge.plans import breakdowns as B
 from martforge.plans import quality as Q
 from martforge.plans import reports as R
 from martforge.plans import source_reports as S
+from martforge.plans.baskets import products_bought_together as _bought_together
+from martforge.plans.constraints import constraint_violations
+from martforge.plans.cube import sales_cube as _sales_cube
 from martforge.plans.dims import CUSTOMER_SCD2, PRODUCT_SCD2, customer_source, product_source
+from martforge.plans.domain_repair import repair_domains
 from martforge.plans.fact import FACT_COLUMNS, fact_validate as _fact_validate
 from martforge.plans.pipeline import counts_frame, etl_incremental as _etl_incremental
 from martforge.plans.pipeline import etl_initial as _etl_initial, etl_series
@@ -30,6 +34,7 @@ from martforge.plans.point_in_time import fact_point_in_time, loadable_lines
 from martforge.plans.quarantine import quarantine_lines as _quarantine_lines
 from martforge.plans.replay import (customer_dim_replay as _customer_replay,
                                     product_dim_replay as _product_replay, same_day_conflicts)
+from martforge.plans.stage_check import stage_vs_source
 from martforge.plans.stage import audit_stage_log as _audit, hash_diff as _hash_diff
 from martforge.plans.stage import read_stage, row_hashes, stage_load as _stage_load
 from martforge.plans.synth import synth_customers as _synth_customers
@@ -279,6 +284,26 @@ def dq_constraint_report(spark, source_dir):
     return Q.dq_constraint_report(_raw(spark, source_dir))
 
 
+def dq_warehouse_constraints(spark, source_dir):
+    """Every rule the warehouse declares, on the star and load log after both loads."""
+    return constraint_violations({**_star(spark, source_dir), "load_log": star_warehouse(spark, source_dir).load_log()})
+
+
+def dq_stage_vs_source(spark, source_dir):
+    """The stage copies of both loads against the source as of their cutoffs."""
+    wh = star_warehouse(spark, source_dir)
+    return stage_vs_source(wh, _raw(spark, source_dir), {_batch(wh, 1): FIRST_LOAD, _batch(wh): SECOND_LOAD})
+
+
+def domain_value_repair(spark, source_dir):
+    """Writes customers and invoices with repaired values; returns the report of all values that were not allowed."""
+    tables, report = repair_domains(_raw(spark, source_dir))
+    out = new_run_dir(spark, "domain-repair")
+    for name, rows in tables.items():
+        rows.write.parquet(f"{out}/{name}")
+    return report
+
+
 def dq_header_vs_lines(spark, source_dir):
     raw = _raw(spark, source_dir)
     return Q.dq_header_vs_lines(raw["invoices"], raw["invoice_lines"])
@@ -494,6 +519,16 @@ def synth_sales(spark, source_dir, n=1000, seed=42):
 
 
 # ----------------------------------------------------------------- reports
+def sales_cube(spark, source_dir):
+    """Writes the cube; returns the written table."""
+    return _written(spark, _sales_cube(_star(spark, source_dir)), "cube", "sales_cube")
+
+
+def products_bought_together(spark, source_dir):
+    raw = _raw(spark, source_dir)
+    return _bought_together(raw["invoices"], raw["invoice_lines"])
+
+
 def revenue_by_year_category(spark, source_dir):
     return R.revenue_by_year_category(_star(spark, source_dir))
 

@@ -126,7 +126,8 @@ def scd2_step(dim: DataFrame, src: DataFrame, spec: Scd2Spec, as_of,
     opened = assign_keys(opened.select(*attr_cols, *HISTORY_COLUMNS), spec.surrogate_key,
                          [spec.natural_key, "dw_version"], start=start)
 
-    changed_keys = touched.filter(F.col("_status") == "changed").select(spec.natural_key)
+    # Read from the stored new rows, so that source and dimension are compared once.
+    changed_keys = opened.filter(F.col("dw_version") > 1).select(spec.natural_key)
     current = dim.filter("is_current")
     closing = current.join(changed_keys, spec.natural_key, "left_semi")
     closed = (closing.withColumn("effective_to", F.date_sub(as_of_c, 1))

@@ -2,6 +2,7 @@
 delivered tables registered as views under their own names.  Each statement
 lives beside the job it checks; this module only collects them by job name."""
 
+from martforge.plans import baskets as _b
 from martforge.plans import quality as _q
 from martforge.plans import quarantine as _qr
 from martforge.plans import source_reports as _s
@@ -26,6 +27,7 @@ ORACLE_SQL: dict[str, str] = {
     "dq_check_domain": _q.DQ_CHECK_DOMAIN_SQL,
     "dq_header_vs_lines": _q.DQ_HEADER_VS_LINES_SQL,
     "quarantine_lines": _qr.QUARANTINE_LINES_SQL,
+    "products_bought_together": _b.PRODUCTS_BOUGHT_TOGETHER_SQL,
     "revenue_by_year_category": _st.REVENUE_BY_YEAR_CATEGORY_SQL,
     "monthly_trend": _st.MONTHLY_TREND_SQL,
     "geographic_performance": _st.GEOGRAPHIC_PERFORMANCE_SQL,
