@@ -5,8 +5,9 @@
    class keeps only those (its prefix), ordered by a count over all documents.
 3. Classes are linked to the purest holder of each shared prefix shingle.  That
    partitions similar classes into groups with a few links each.
+   Classes that no link holds are grouped by the class they share most with, and by size.
 4. A matrix holds, per group, the union of its members' prefix shingles.  A class
-   counts its own shingles in the unions of other groups; only groups that can still
+   counts its own shingles in the unions of the groups; only groups that can still
    hold a similar set are opened, and their members are compared one by one.
 
 Classes already connected are never compared again, so thousands of copies cost
@@ -31,6 +32,8 @@ from martforge.llm.shingles import mix, shingle_set
 #: The count over all documents is kept per hash bucket, in blocks of bounded size.
 BUCKET_BITS = 20
 BLOCK_BITS = 12
+#: Tasks whose counts are added in one place before all are.
+TASKS_ADDED = 64
 #: How many shingles two similar sets share in their prefixes at the least.
 LEAST_SHARED = 3
 GROUP_SIZE = 64
@@ -63,7 +66,10 @@ def shingle_levels(docs: DataFrame, size: int) -> np.ndarray:
         total = sum(np.frombuffer(x.as_py(), dtype=np.int64) for x in table["counts"])
         return pa.table({"block": table["block"][:1], "counts": pa.array([total.tobytes()], pa.binary())})
 
-    blocks = docs.select("text").mapInArrow(count, "block int, counts binary").groupBy("block").applyInArrow(add, "block int, counts binary")
+    # Summed in two steps, so that no task holds a block from every other task.
+    blocks = docs.select("text").mapInArrow(count, "block int, counts binary").withColumn("tasks", F.floor(F.spark_partition_id() / TASKS_ADDED))
+    for keys in (["block", "tasks"], ["block"]):
+        blocks = blocks.groupBy(*keys).applyInArrow(add, "block int, counts binary")
     levels = np.zeros((1 << BUCKET_BITS) // width * width, dtype=np.uint8).reshape(-1, width)
     for block, counts in blocks.collect():
         levels[block] = np.log2(np.frombuffer(counts, dtype=np.int64) + 1) * 5
@@ -215,27 +221,42 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
 
     # The holder in which a shingle comes first has the fewest rarer ones of its own.
     leaders = marked.groupBy("token").agg(F.min(F.struct("place", "node", "n")).alias("l")).select("token", "l.node", "l.n")
-    star = (marked.alias("m").join(leaders.alias("l"), "token").where(F.col("m.node") != F.col("l.node"))
+    shares = (marked.alias("m").join(leaders.alias("l"), "token").where(F.col("m.node") != F.col("l.node"))
             .groupBy(F.greatest("m.node", "l.node").alias("a"), F.least("m.node", "l.node").alias("b"))
-            .agg(F.count("*").alias("shared"), F.max(F.greatest("m.n", "l.n")).alias("most"), F.min(F.least("m.n", "l.n")).alias("least"))
+            .agg(F.count("*").alias("shared"), F.max(F.greatest("m.n", "l.n")).alias("most"), F.min(F.least("m.n", "l.n")).alias("least")))
+    shares = saved(shares, "shares")
+    star = (shares
             .where(_can_be_similar(F.col("shared"), F.col("most"), F.col("least"), percent)))
     pairs = saved(star.select("a", "b"), "pairs")
     links = saved(_similar(pairs, texts, percent, size), "links")
 
-    rest = saved(_open_groups(_in_groups(marked, components(links)), percent).join(pairs, ["a", "b"], "left_anti"), "pairs")
+    rest = saved(_open_groups(_in_groups(marked, components(links), shares), percent).join(pairs, ["a", "b"], "left_anti"), "pairs")
     found = components(links.unionByName(_similar(rest, texts, percent, size)))
     return (sets.join(classes, ["one", "two"], "left").join(found, "node", "left")
             .select(F.col("doc").alias(key), "content", F.col("n").alias("n_shingles"),
                     F.coalesce("component", "node", "doc").alias("component_id")))
 
 
-def _in_groups(marked: DataFrame, groups: DataFrame) -> DataFrame:
-    """Give every class its group: a component, split into parts of about ``GROUP_SIZE``."""
-    sizes = groups.groupBy("component").agg(F.count("*").alias("members"))
-    members = groups.join(sizes, "component").withColumn("part", F.pmod(F.xxhash64("node"), F.ceil(F.col("members") / GROUP_SIZE)))
-    return (marked.join(members, "node", "left")
-            .select("token", "node", "n", F.coalesce("component", "node").alias("component"), F.coalesce("part", F.lit(0)).alias("part"),
-                    F.coalesce("members", F.lit(1)).alias("members")))
+def _in_groups(marked: DataFrame, groups: DataFrame, shares: DataFrame) -> DataFrame:
+    """Give every class its component, and its group in parts of about ``GROUP_SIZE``.
+
+    A component of linked classes is a group. Classes without a link join those that share most with the
+    same class and are about as large: many texts around one common passage then stand in few groups."""
+    linked = groups.select("node", "component", F.col("component").alias("group"), F.lit(0).alias("band"))
+    partners = shares.select(F.col("a").alias("node"), F.col("b").alias("other"), "shared").unionByName(
+        shares.select(F.col("b").alias("node"), F.col("a").alias("other"), "shared"))
+    nearest = partners.groupBy("node").agg(F.max(F.struct("shared", -F.col("other"))).alias("best"))
+    # Sizes of similar sets are at most one band apart.
+    band = F.floor(F.log(F.col("n")) / F.log(F.lit(1.25)))
+    sizes = marked.groupBy("node").agg(F.first("n").alias("n"))
+    loose = (sizes.join(groups, "node", "left_anti").join(nearest, "node", "left")
+             .select("node", F.col("node").alias("component"), F.coalesce(F.col("best.col2"), -F.col("node")).alias("group"), band.alias("band")))
+    members = linked.withColumn("linked", F.lit(True)).unionByName(loose.withColumn("linked", F.lit(False)))
+    counts = members.groupBy("linked", "group", "band").agg(F.count("*").alias("size"))
+    placed = (members.join(counts, ["linked", "group", "band"])
+              .select("node", "component", F.when(F.col("linked"), F.col("size")).otherwise(1).alias("members"),
+                      F.struct("linked", "group", "band", F.pmod(F.xxhash64("node"), F.ceil(F.col("size") / GROUP_SIZE)).alias("part")).alias("group")))
+    return marked.join(saved(placed, "groups"), "node").select("token", "node", "n", "component", "group", "members")
 
 
 def _open_groups(labelled: DataFrame, percent: int) -> DataFrame:
@@ -243,7 +264,7 @@ def _open_groups(labelled: DataFrame, percent: int) -> DataFrame:
     # Shingles held by a single component have nothing left to join.
     between = (labelled.groupBy("token").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
                .where("lo < hi").select("token"))
-    classes = (labelled.join(between, "token").groupBy("node", "n", "component", "part", "members")
+    classes = (labelled.join(between, "token").groupBy("node", "n", "component", "group", "members")
                .agg(F.collect_list("token").alias("tokens")))
     # Of two sets, the one whose prefix ends first finds every shared shingle of it in the
     # other's prefix too.  Those that no other component's prefix holds are then unshared,
@@ -251,20 +272,24 @@ def _open_groups(labelled: DataFrame, percent: int) -> DataFrame:
     # its own rest, so the larger rest of the two is the bound.
     alone = F.least("n", F.col("n") - F.ceil(percent * F.col("n") / 100) + LEAST_SHARED) - F.size("tokens")
     classes = saved(classes.withColumn("reach", F.col("n") - alone), "open-classes")
-    rows = classes.select("node", "n", "component", "part", "members", "reach", F.explode("tokens").alias("token"))
-    matrix = rows.groupBy("token", "component", "part", "members").agg(
-        F.min("n").alias("least"), F.max("n").alias("most"), F.max("reach").alias("reach"))
+    rows = classes.select("node", "n", "component", "group", "members", "reach", F.explode("tokens").alias("token"))
+    matrix = rows.groupBy("token", "group", "members").agg(
+        F.min("n").alias("least"), F.max("n").alias("most"), F.max("reach").alias("reach"), F.min("component").alias("component"), F.count("*").alias("holders"))
+    # A pair is found from its smaller component, so that thousands of connected copies ask nothing.
+    # Classes without a link are compared inside their own group too, by what another member shares.
+    q, g = F.struct("q.members", "q.group"), F.struct("g.members", "g.group")
+    other = F.when(F.col("q.members") == 1, (q < g) | (q == g) & (F.col("g.holders") > 1)).otherwise(
+        F.struct("q.members", "q.component") < F.struct("g.members", "g.component"))
     opened = (rows.alias("q").join(matrix.alias("g"), "token")
-              # A pair is found from its smaller component, so that thousands of connected copies ask nothing.
-              .where((F.struct("q.members", "q.component") < F.struct("g.members", "g.component"))
-                     & _enough(F.greatest("q.reach", "g.reach"), F.col("q.n"), F.col("g.least"), percent)
+              .where(other & _enough(F.greatest("q.reach", "g.reach"), F.col("q.n"), F.col("g.least"), percent)
                      & (100 * F.col("g.most") >= percent * F.col("q.n")) & (100 * F.col("q.n") >= percent * F.col("g.least")))
-              .groupBy("q.node", "q.n", "g.component", "g.part")
+              .groupBy("q.node", "q.n", F.col("g.group").alias("opens"))
               .agg(F.count("*").alias("shared"), F.min("g.least").alias("least"), F.max("g.most").alias("most"))
               .where(_some_can_be_similar(F.col("shared"), F.col("n"), F.col("least"), F.col("most"), percent)))
     # Inside an opened group the members are told apart by their own shared shingles.
-    asked = opened.select("node", "component", "part").join(classes.select("node", "n", "reach", "tokens"), "node")
-    return (asked.alias("q").join(classes.alias("m"), ["component", "part"])
+    asked = opened.select("node", "opens").join(classes.select("node", "n", "reach", "tokens", "group"), "node")
+    return (asked.alias("q").join(classes.alias("m"), F.col("opens") == F.col("m.group"))
+            .where((F.col("q.group") != F.col("m.group")) | (F.col("q.node") > F.col("m.node")))
             .where(_enough(F.greatest("q.reach", "m.reach"), F.col("q.n"), F.col("m.n"), percent))
             .where(_can_be_similar(F.size(F.array_intersect("q.tokens", "m.tokens")), F.col("q.n"), F.col("m.n"), percent))
             .select(F.greatest("q.node", "m.node").alias("a"), F.least("q.node", "m.node").alias("b")))

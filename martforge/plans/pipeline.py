@@ -97,10 +97,10 @@ def _entry(table, paths, counts, batch_id, as_of, rows=None, added=None):
                 max_key=counts.get("max_key", 0), batch_id=batch_id, as_of=str(as_of))
 
 
-def _together(*tasks) -> list:
+def _together(spark: SparkSession, *tasks) -> list:
     """Run independent steps at the same time: each leaves most of a cluster idle at its ends."""
     with ThreadPoolExecutor(len(tasks)) as pool:
-        return [f.result() for f in [pool.submit(inheritable_thread_target(t)) for t in tasks]]
+        return [f.result() for f in [pool.submit(inheritable_thread_target(spark)(t)) for t in tasks]]
 
 
 class _Load:
@@ -165,6 +165,7 @@ class _Load:
         lines = (self.stage["invoice_lines"], self.stage["invoices"], *dims)
         failures = value_check_failures(self.stage["invoice_lines"])
         validation, _, _ = _together(
+            self.spark,
             lambda: fact_validate(*lines).first().asDict(),
             lambda: failures.write.mode("overwrite").parquet(self.wh.path("quarantine", "lines", f"batch={self.batch_id}")),
             lambda: self.fact(fact_rows(*lines, batch_id=self.batch_id, loaded_at=self.loaded_at), old_fact))
@@ -182,6 +183,7 @@ def etl_initial(spark: SparkSession, raw: dict[str, DataFrame], wh: Warehouse,
     load = _Load(raw, wh, cutoff, as_of)
     stage = load.stage
     dims = _together(
+        spark,
         lambda: load.calendar(calendar_rows(spark, calendar_start, calendar_end), None),
         lambda: load.dimension(9, "dim_product", "product_id", lambda _: product_dim_initial(
             stage["products"], stage["subcategories"], stage["categories"], as_of), None),
@@ -211,6 +213,7 @@ def etl_incremental(spark: SparkSession, raw: dict[str, DataFrame], wh: Warehous
                                  start_key=start_key).dimension.select(*CUSTOMER_DIM_COLUMNS)
 
     dims = _together(
+        spark,
         lambda: load.calendar(extend_calendar(spark, wh.read("dim_time", old["dim_time"]), calendar_end), old["dim_time"]),
         lambda: load.dimension(9, "dim_product", "product_id", products, old["dim_product"]),
         lambda: load.dimension(10, "dim_customer", "customer_id", customers, old["dim_customer"]))
