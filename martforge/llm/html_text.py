@@ -241,6 +241,8 @@ def extract_text(pages: DataFrame, min_pages: int = MIN_TEMPLATE_PAGES, min_shar
     templates = (parsed.select("page", "host", "marked", F.inline("subtrees")).join(recurring, ["host", "digest"])
                  .where(F.col("share") >= F.when(F.col("marked"), max(MIN_ARTICLE_SHARE, min_share)).otherwise(min_share))
                  .groupBy("page").agg(F.collect_set(F.struct("first", "last")).alias("templates")))
+    # Once stored, their size is known: few are broadcast, and the texts stay where they are.
+    templates = saved(templates, "page-templates")
     left = F.filter("blocks", lambda _, i: ~F.exists("templates", lambda t: (i >= t["first"]) & (i < t["last"])))
     text = F.array_join(F.when(F.col("templates").isNull(), F.col("blocks")).otherwise(left), "\n")
     return (parsed.select("row", "page", "blocks").join(templates, "page", "left")
