@@ -45,7 +45,8 @@ def shared_root(spark: SparkSession) -> str:
     """The shared folder jobs write to: the session's checkpoint directory.
 
     A cluster names it in ``spark.checkpoint.dir``.  When the session has none
-    (a local run), one is set below the session's warehouse directory.
+    (a local run), one is set below the session's warehouse directory; on a cluster
+    that is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -53,6 +54,8 @@ def shared_root(spark: SparkSession) -> str:
         return current.rstrip("/")
     conf_dir = sc.getConf().get("spark.checkpoint.dir", None)
     if not conf_dir:
+        if not sc.master.startswith("local"):
+            raise ValueError("name a folder that all executors share in spark.checkpoint.dir")
         wh = spark.conf.get("spark.sql.warehouse.dir")
         if wh.startswith("file:"):
             wh = wh[len("file:"):]
