@@ -25,13 +25,17 @@ from martforge.plans import source_reports as S
 from martforge.plans.baskets import products_bought_together as _bought_together
 from martforge.plans.constraints import constraint_violations
 from martforge.plans.cube import sales_cube as _sales_cube
+from martforge.plans.customer_duplicates import customer_duplicates as _customer_duplicates
 from martforge.plans.dims import CUSTOMER_SCD2, PRODUCT_SCD2, customer_source, product_source
 from martforge.plans.domain_repair import repair_domains
 from martforge.plans.fact import FACT_COLUMNS, fact_validate as _fact_validate
-from martforge.plans.pipeline import counts_frame, etl_incremental as _etl_incremental
+from martforge.plans.forecast import demand_forecast as _demand_forecast
+from martforge.plans.pipeline import STAR_TABLES, counts_frame, etl_incremental as _etl_incremental
 from martforge.plans.pipeline import etl_initial as _etl_initial, etl_series
 from martforge.plans.point_in_time import fact_point_in_time, loadable_lines
+from martforge.plans.price_effect import price_change_effect as _price_change_effect
 from martforge.plans.quarantine import quarantine_lines as _quarantine_lines
+from martforge.plans.reload import LOAD_COLUMNS, differing_rows, rebuild_preview
 from martforge.plans.replay import (customer_dim_replay as _customer_replay,
                                     product_dim_replay as _product_replay, same_day_conflicts)
 from martforge.plans.stage_check import stage_vs_source
@@ -203,6 +207,18 @@ def product_price_history(spark, source_dir):
     return feeds.product_price_history(raw["products"], raw["product_updates"])
 
 
+def price_change_effect(spark, source_dir):
+    raw = _raw(spark, source_dir)
+    return _price_change_effect(raw["products"], raw["product_updates"], raw["invoices"], raw["invoice_lines"])
+
+
+def customer_duplicates(spark, source_dir, cutoff=SECOND_LOAD):
+    """Writes the mapping from customer to master; returns it."""
+    raw = _raw(spark, source_dir)
+    customers = feeds.customers_upsert(raw["customers"], raw["customer_updates"], cutoff)
+    return _written(spark, _customer_duplicates(customers), "customer-duplicates", "customer_master")
+
+
 def source_as_of(spark, source_dir, cutoff=FIRST_LOAD):
     """Writes the seven source tables as of the cutoff (and the quarantined
     feed rows) into a fresh run folder; returns their row counts."""
@@ -485,6 +501,39 @@ def etl_incremental(spark, source_dir):
     return counts_frame(spark, res, with_added=True)
 
 
+def etl_rebuild_preview(spark, source_dir):
+    """What a first load of the newest stage batch would change in the published fact."""
+    wh = star_warehouse(spark, source_dir)
+    return rebuild_preview(wh.read("fact_sales"), read_stage(wh, _batch(wh)), SECOND_LOAD, CALENDAR_START, CALENDAR_END)
+
+
+def etl_undo_load(spark, source_dir):
+    """Runs both loads, takes the second back and runs it again; returns the size of each
+    table after every step and how many rows the undone and the repeated state have wrong."""
+    raw = _raw(spark, source_dir)
+    wh = Warehouse(spark, new_run_dir(spark, "undo"))
+    states = []
+
+    def keep_state() -> None:
+        states.append({t: wh.read(t) for t in STAR_TABLES})
+
+    _etl_initial(spark, raw, wh, FIRST_LOAD, FIRST_LOAD, CALENDAR_START, CALENDAR_END)
+    keep_state()
+    _etl_incremental(spark, raw, wh, SECOND_LOAD, SECOND_LOAD, CALENDAR_EXTEND_TO)
+    keep_state()
+    wh.undo_load()
+    keep_state()
+    _etl_incremental(spark, raw, wh, SECOND_LOAD, SECOND_LOAD, CALENDAR_EXTEND_TO)
+    keep_state()
+    rows = []
+    for t in STAR_TABLES:
+        initial, loaded, undone, reloaded = (s[t] for s in states)
+        rows.append((t, *(s[t].count() for s in states), differing_rows(initial, undone),
+                     differing_rows(loaded.drop(*LOAD_COLUMNS), reloaded.drop(*LOAD_COLUMNS))))
+    return spark.createDataFrame(rows, "table_name string, rows_initial bigint, rows_loaded bigint, rows_undone bigint, "
+                                       "rows_reloaded bigint, differing_undone bigint, differing_reloaded bigint")
+
+
 def etl_run_metrics(spark, source_dir):
     wh = star_warehouse(spark, source_dir)
     return (wh.run_metrics().orderBy("batch_id", "step_no")
@@ -524,6 +573,10 @@ def sales_cube(spark, source_dir):
     return _written(spark, _sales_cube(_star(spark, source_dir)), "cube", "sales_cube")
 
 
+def demand_forecast(spark, source_dir):
+    return _demand_forecast(_star(spark, source_dir))
+
+
 def products_bought_together(spark, source_dir):
     raw = _raw(spark, source_dir)
     return _bought_together(raw["invoices"], raw["invoice_lines"])

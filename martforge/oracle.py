@@ -3,6 +3,7 @@ delivered tables registered as views under their own names.  Each statement
 lives beside the job it checks; this module only collects them by job name."""
 
 from martforge.plans import baskets as _b
+from martforge.plans import price_effect as _pe
 from martforge.plans import quality as _q
 from martforge.plans import quarantine as _qr
 from martforge.plans import source_reports as _s
@@ -20,6 +21,7 @@ ORACLE_SQL: dict[str, str] = {
     "products_upsert": _f.PRODUCTS_UPSERT_SQL,
     "customers_upsert": _f.CUSTOMERS_UPSERT_SQL,
     "product_price_history": _f.PRODUCT_PRICE_HISTORY_SQL,
+    "price_change_effect": _pe.PRICE_CHANGE_EFFECT_SQL,
     "dq_primary_key": _q.DQ_PRIMARY_KEY_SQL,
     "dq_foreign_key": _q.DQ_FOREIGN_KEY_SQL,
     "dq_unique": _q.DQ_UNIQUE_SQL,

@@ -90,6 +90,10 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def _batch_of(manifest: dict[str, dict]) -> int:
+    return int(manifest["fact_sales"]["batch_id"])
+
+
 class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -164,8 +168,23 @@ class Warehouse:
         return json.loads(read_text(self.spark, self.path("_manifest", f"{seq:09d}.json")))
 
     def manifests(self) -> list[dict[str, dict]]:
-        """Every published manifest, oldest first."""
-        return [self.manifest(seq) for seq in self._sequence()]
+        """The manifest of every load that is still part of the star, oldest first."""
+        loads: list[dict[str, dict]] = []
+        for m in map(self.manifest, self._sequence()):
+            loads = [earlier for earlier in loads if _batch_of(earlier) < _batch_of(m)] + [m]
+        return loads
+
+    def undo_load(self) -> int:
+        """Take back the newest load: publish the state before it again, as a whole.
+
+        Files and log rows of the load stay, but nothing reads its rows any more.  Its surrogate
+        keys are not given out again.  Returns the batch that is current now."""
+        loads = self.manifests()
+        if len(loads) < 2:
+            raise LookupError(f"no earlier load under {self.root} to return to")
+        before, undone = loads[-2:]
+        self.publish([{**e, "max_key": max(int(e["max_key"]), int(undone[t]["max_key"]))} for t, e in before.items()])
+        return _batch_of(before)
 
     def publish(self, entries: list[dict]) -> int:
         """Make a set of snapshots visible at once (a new manifest)."""
