@@ -26,8 +26,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martforge.llm.files import saved, small_batches
-from martforge.llm.graph import components
 from martforge.llm.shingles import mix, shingle_set
+from martforge.operators.components import connected_components
 
 #: The count over all documents is kept per hash bucket, in blocks of bounded size.
 BUCKET_BITS = 20
@@ -230,8 +230,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
     pairs = saved(star.select("a", "b"), "pairs")
     links = saved(_similar(pairs, texts, percent, size), "links")
 
-    rest = saved(_open_groups(_in_groups(marked, components(links), shares), percent).join(pairs, ["a", "b"], "left_anti"), "pairs")
-    found = components(links.unionByName(_similar(rest, texts, percent, size)))
+    rest = saved(_open_groups(_in_groups(marked, connected_components(links), shares), percent).join(pairs, ["a", "b"], "left_anti"), "pairs")
+    found = connected_components(links.unionByName(_similar(rest, texts, percent, size)))
     return (sets.join(classes, ["one", "two"], "left").join(found, "node", "left")
             .select(F.col("doc").alias(key), "content", F.col("n").alias("n_shingles"),
                     F.coalesce("component", "node", "doc").alias("component_id")))

@@ -68,12 +68,13 @@ def mix_sources(docs: DataFrame, target: DataFrame | None = None, source: str =
     local = rates.limit(LOCAL_SOURCES + 1).collect()
     if len(local) <= LOCAL_SOURCES:
         rates = F.broadcast(spark.createDataFrame(local, rates.schema))
-    sums = rates.select(F.struct("source").alias("_source"), F.when(F.col("rate") > 0, _cumulative_poisson(F.col("rate"))).alias("_sums"))
-    own = [F.col(c) for c in docs.columns if c != "repeat"]
-    drawn = (docs.withColumns({"_source": F.struct(F.col(source).alias("source")), "_at": _unit_hash(F.lit(seed), F.col(key), F.col(text))})
-             .join(sums, "_source")
-             .withColumn("_times", F.size(F.filter("_sums", lambda p: p <= F.col("_at"))))
-             .where("_times > 0"))
-    copies = drawn.select(*own, F.explode(F.sequence(F.lit(0), F.col("_times") - 1)).alias("repeat"))
-    order = F.xxhash64(F.lit(seed + 1), F.col(key), F.col("repeat"), F.col(text))
-    return (copies.withColumn("_order", order).repartition("_order").sortWithinPartitions("_order").drop("_order"))
+    sums = rates.select(F.struct("source").alias("from"), F.when(F.col("rate") > 0, _cumulative_poisson(F.col("rate"))).alias("sums"))
+    # The input row travels as one column, so that none of its names can clash.
+    row = F.struct(*(F.col(c) for c in docs.columns if c != "repeat")).alias("row")
+    drawn = (docs.select(row, F.struct(F.col(source).alias("source")).alias("from"), _unit_hash(F.lit(seed), F.col(key), F.col(text)).alias("at"))
+             .join(sums, "from")
+             .withColumn("times", F.size(F.filter("sums", lambda p: p <= F.col("at"))))
+             .where("times > 0"))
+    copies = drawn.select("row", F.explode(F.sequence(F.lit(0), F.col("times") - 1)).alias("repeat"))
+    order = F.xxhash64(F.lit(seed + 1), F.col("row")[key], F.col("repeat"), F.col("row")[text])
+    return copies.withColumn("order", order).repartition("order").sortWithinPartitions("order").select("row.*", "repeat")

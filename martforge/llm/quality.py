@@ -29,6 +29,7 @@ MARKS_PER_WORD = 0.25
 MIN_WORDS = 50
 MAX_REPEATED_SHARE = 0.5
 MIN_KEPT_SHARE = 0.5
+ADDED = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "clean_text", "base_failed", "kept_share", "kept")
 
 
 def _line_fails(line: Column) -> Column:
@@ -53,16 +54,16 @@ def clean_lines(docs: DataFrame, text: str = "text") -> DataFrame:
     rows get equal verdicts; an empty table gives an empty result.  Input columns
     stay as they are, except that one with the name of an added column is replaced.
     """
-    own = [c for c in docs.columns if c not in
-           {"n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-            "kept_share", "kept", "clean_text"}]
-    t = F.col(text)
+    own = [c for c in docs.columns if c not in ADDED]
+    # The input row travels as one column, so that none of its names can clash.
+    t = F.col("_text")
     split = docs.select(
-        *own, words_between(t, BLANKS).alias("_words"), F.split(t, "\n", -1).alias("_lines"))
+        F.struct(*own).alias("_row"), F.col(text).alias("_text"), words_between(F.col(text), BLANKS).alias("_words"),
+        F.split(F.col(text), "\n", -1).alias("_lines"))
     # A window's key is its hash in the high bits and its place in the low bits, so
     # that sorting plain numbers brings equal windows together.
     measured = split.select(
-        *own, "_lines", F.size("_words").cast("bigint").alias("n_words"),
+        "_row", "_text", "_lines", F.size("_words").cast("bigint").alias("n_words"),
         F.length(F.array_join("_words", "")).cast("bigint").alias("word_chars"),
         F.length(F.bin(F.size("_words"))).alias("_bits"),
         F.filter("_lines", lambda x: x.rlike(HAS_WORD)).alias("_full"),
@@ -84,9 +85,10 @@ def clean_lines(docs: DataFrame, text: str = "text") -> DataFrame:
         F.coalesce(F.size("_full") - F.size(F.array_distinct("_full")), F.lit(0)).cast("bigint")
         .alias("n_dup_lines"),
         n_repeat.alias("n_repeat_words"), F.array_join("_good", "\n").alias("clean_text"))
-    counted = twice.select(*own, F.explode_outer(F.array(values)).alias("_values")).select(*own, "_values.*")
+    counted = twice.select("_row", F.explode_outer(F.array(values)).alias("_values")).select("_row", "_values.*")
     failed = (F.col("n_words") < MIN_WORDS) | (F.col("n_repeat_words") > MAX_REPEATED_SHARE * F.col("n_words"))
     left = F.length(F.regexp_replace("clean_text", BLANKS, ""))
     return (counted.withColumn("base_failed", failed)
             .withColumn("kept_share", F.coalesce(left / F.nullif("word_chars", F.lit(0)), F.lit(0.0)))
-            .withColumn("kept", ~F.col("base_failed") & (F.col("kept_share") >= MIN_KEPT_SHARE)))
+            .withColumn("kept", ~F.col("base_failed") & (F.col("kept_share") >= MIN_KEPT_SHARE))
+            .select("_row.*", *ADDED))

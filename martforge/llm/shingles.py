@@ -14,6 +14,8 @@ _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _STEP = np.uint64(0xD1342543DE82EF95)
 _BLANK = np.zeros(256, dtype=bool)
 _BLANK[[0x20, *range(0x09, 0x0E)]] = True
+# Bytes of a text that are hashed at once; each takes some fifty bytes of memory meanwhile.
+BLOCK = 1 << 20
 _powers = np.ones(1, dtype=np.uint64), np.ones(1, dtype=np.uint64)
 
 
@@ -34,8 +36,16 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 def word_hashes(text: str | None) -> np.ndarray:
-    """One hash per word, in text order."""
+    """One hash per word, in text order.  Long texts are hashed in blocks, cut at blanks."""
     raw = np.frombuffer((text or "").encode("utf-8", "surrogatepass").lower(), dtype=np.uint8)
+    if len(raw) <= BLOCK:
+        return _hashes(raw)
+    blanks = np.flatnonzero(_BLANK[raw])
+    cuts = np.searchsorted(blanks, np.arange(BLOCK, len(raw), BLOCK))
+    return np.concatenate([_hashes(block) for block in np.split(raw, np.unique(blanks[cuts[cuts < len(blanks)]]))])
+
+
+def _hashes(raw: np.ndarray) -> np.ndarray:
     inside = np.zeros(len(raw) + 2, dtype=np.int8)
     inside[1:-1] = ~_BLANK[raw]
     edges = np.diff(inside)
