@@ -35,6 +35,7 @@ from martforge.plans.pipeline import etl_initial as _etl_initial, etl_series
 from martforge.plans.point_in_time import fact_point_in_time, loadable_lines
 from martforge.plans.price_effect import price_change_effect as _price_change_effect
 from martforge.plans.quarantine import quarantine_lines as _quarantine_lines
+from martforge.plans.recommendations import product_recommendations as _product_recommendations
 from martforge.plans.reload import LOAD_COLUMNS, differing_rows, rebuild_preview
 from martforge.plans.replay import (customer_dim_replay as _customer_replay,
                                     product_dim_replay as _product_replay, same_day_conflicts)
@@ -582,6 +583,12 @@ def products_bought_together(spark, source_dir):
     return _bought_together(raw["invoices"], raw["invoice_lines"])
 
 
+def product_recommendations(spark, source_dir, cutoff="2025-07-01"):
+    raw = _raw(spark, source_dir)
+    products, _ = feeds.products_upsert(raw["products"], raw["product_updates"], raw["categories"], raw["subcategories"], cutoff)
+    return _product_recommendations(raw["invoices"], raw["invoice_lines"], products, cutoff)
+
+
 def revenue_by_year_category(spark, source_dir):
     return R.revenue_by_year_category(_star(spark, source_dir))
 
