@@ -2,7 +2,8 @@
 
 A store is a folder with ``shards/<name>.zst`` (frames end to end), ``dictionary``
 (Parquet: digest and bytes) and ``index`` (Parquet: per document its shard, byte
-offset, frame length, token count and the digest of the dictionary).  Documents
+offset, frame length, token count and the digest of the dictionary).  Where none
+could be trained, the dictionary table is empty and the digests are null.  Documents
 stand in ascending key order.  A short document is opened by one ranged read.
 """
 
@@ -26,15 +27,18 @@ SAMPLE_MAX_CHARS = 8000
 DICTIONARY_BYTES = 64 * 1024
 
 
-def train_dictionary(docs: DataFrame, tokenizer: str) -> bytes:
-    """A dictionary fitted on the serialized ids of at most ``SAMPLE_ROWS`` documents.
+def train_dictionary(docs: DataFrame, tokenizer: str, rows: int = SAMPLE_ROWS) -> bytes:
+    """A dictionary fitted on the serialized ids of at most ``rows`` documents.
 
     The sample holds short documents (``SAMPLE_MAX_CHARS``), the ones a dictionary
-    helps.  Only compression depends on it, never what is stored.  Too few or too
-    uniform documents give an empty dictionary.
+    helps: those different texts of the whole table whose hashes are smallest, so
+    neither file order nor copies decide it.  Only compression depends on it, never
+    what is stored.  Too few or too uniform documents give an empty dictionary.
     """
-    short = docs.select("text").where(F.length("text").between(1, SAMPLE_MAX_CHARS)).limit(SAMPLE_ROWS)
-    samples = [piece_encoder(tokenizer).encode(r.text) for r in short.collect()]
+    short = docs.where(F.length("text").between(1, SAMPLE_MAX_CHARS)).select("text", F.xxhash64("text").alias("hash"))
+    last = short.select("hash").distinct().orderBy("hash").limit(rows).agg(F.max("hash")).first()[0]
+    sample = short.where(F.col("hash") <= F.lit(last)).groupBy("hash").agg(F.min("text").alias("text")).orderBy("hash")
+    samples = [piece_encoder(tokenizer).encode(r.text) for r in sample.collect()]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()
     except zstandard.ZstdError:
@@ -57,8 +61,8 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
     small_batches(spark)
     rows = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
     raw = train_dictionary(rows, tokenizer)
-    digest = hashlib.sha256(raw).hexdigest()
-    spark.createDataFrame([(digest, bytearray(raw))], "dictionary string, content binary").coalesce(1) \
+    digest = hashlib.sha256(raw).hexdigest() if raw else None
+    spark.createDataFrame([(digest, bytearray(raw))] if raw else [], "dictionary string, content binary").coalesce(1) \
         .write.parquet(f"{folder}/dictionary")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,7 +108,7 @@ def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
     placed = index.join(shards, "part").withColumn("start", F.col("first") + F.col("before"))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        unpack = {d: zstandard.ZstdDecompressor(dict_data=_dictionary(x)).decompress for d, x in raw.items()}
+        unpack = {d: zstandard.ZstdDecompressor(dict_data=_dictionary(x)).decompress for d, x in {None: b"", **raw}.items()}
         shard, source = None, None
         for batch in batches:
             content = []
