@@ -19,6 +19,14 @@ from functools import lru_cache
 SPACE_BEFORE_WORD = re.compile(r"(?<=\S) (?=\S)")
 # Only what every library takes for a blank; rarer ones stay inside their piece.
 BLANKS = re.compile(r"[\x20\x09-\x0D]+")
+# Words, marks with what follows them, each with the blanks before it: byte-level tokenizers
+# never join a letter or digit with a later mark or blank, nor a mark with a later blank.
+WORD_OR_MARKS = re.compile(r"\s*(?:[^\W_]+|(?:[^\w\s]|_)+[^\W_]*)|\s+")
+# Characters that libraries may class differently as letters or blanks.
+UNSURE = re.compile(r"[^\x00-\x1B\x20-\u052F]")
+# Byte-level vocabularies write each byte as a character: printable ones as themselves, the others from U+0100 on.
+BYTE_CHARACTERS = {b: 256 + i for i, b in enumerate(
+    b for b in range(256) if not (0x21 <= b <= 0x7E or 0xA1 <= b <= 0xAC or b >= 0xAE))}
 #: Longer pieces (text without spaces) hardly come again and would fill the memory.
 LONGEST_KEPT = 50
 
@@ -31,6 +39,16 @@ def drops_blanks(path: str) -> bool:
                and r"[^\s\p{L}\p{N}]" in s["pattern"].get("Regex", "") for s in steps)
 
 
+def byte_level_tokens(path: str) -> list[str] | None:
+    """The added tokens of a byte-level tokenizer that cuts texts by its usual pattern; None for others."""
+    with open(path, encoding="utf-8") as f:
+        known = json.load(f)
+    first = known.get("pre_tokenizer") or {}
+    if first.get("type") == "ByteLevel" and first.get("use_regex", True) and not known.get("normalizer") and not first.get("add_prefix_space"):
+        return [t["content"] for t in known.get("added_tokens") or []]
+    return None
+
+
 class PieceEncoder:
     """Token ids of whole texts, equal to the library's own encoding.
 
@@ -47,16 +65,25 @@ class PieceEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.model = self.tokenizer.model
         self.cut, self.lead = (BLANKS, "") if drops_blanks(path) else (SPACE_BEFORE_WORD, " ")
+        self.added = byte_level_tokens(path)
         self.most = most
         self.new: dict[str, bytes] = {}
         self.old: dict[str, bytes] = {}
 
-    def encode(self, text: str | None) -> bytes:
-        """The ids of a text; none for null and empty texts."""
-        parts = self.cut.split(text or "")
+    def pieces(self, text: str) -> list[str]:
+        """The text in pieces that the tokenizer encodes alone as it does within the text."""
+        if self.added is not None and not UNSURE.search(text) and not any(t in text for t in self.added):
+            return WORD_OR_MARKS.findall(text)
+        parts = self.cut.split(text)
         if self.lead:
             parts[1:] = map(self.lead.__add__, parts[1:])
+        return parts
+
+    def encode(self, text: str | None) -> bytes:
+        """The ids of a text; none for null and empty texts."""
+        parts = self.pieces(text or "")
         missing = {p for p in parts if p not in self.new}
         self.new.update((p, self.old[p] if p in self.old else self._ids(p)) for p in missing)
         ids = b"".join(map(self.new.__getitem__, parts))
@@ -68,6 +95,10 @@ class PieceEncoder:
         return ids
 
     def _ids(self, piece: str) -> bytes:
+        if self.added is not None and piece.removeprefix(" ").isalpha() and not UNSURE.search(piece) and not any(t in piece for t in self.added):
+            # One word is one unit of the tokenizer, so its model alone gives the ids, in a third of the time.
+            units = self.model.tokenize(piece.encode().decode("latin-1").translate(BYTE_CHARACTERS))
+            return array("I", [u.id for u in units]).tobytes()
         return array("I", self.tokenizer.encode_batch_fast([piece], add_special_tokens=False)[0].ids).tobytes()
 
 
