@@ -12,6 +12,7 @@ import json
 import os
 import re
 from array import array
+from collections.abc import Callable
 from functools import lru_cache
 
 # A single space between two non-blank characters: tokenizers that keep blanks
@@ -49,6 +50,19 @@ def byte_level_tokens(path: str) -> list[str] | None:
     return None
 
 
+class Memory(dict):
+    """Ids of pieces, found when first asked for and then kept, unless the piece is long."""
+
+    def __init__(self, find: Callable[[str], bytes]):
+        self.find = find
+
+    def __missing__(self, piece: str) -> bytes:
+        ids = self.find(piece)
+        if len(piece) <= LONGEST_KEPT:
+            self[piece] = ids
+        return ids
+
+
 class PieceEncoder:
     """Token ids of whole texts, equal to the library's own encoding.
 
@@ -69,7 +83,7 @@ class PieceEncoder:
         self.cut, self.lead = (BLANKS, "") if drops_blanks(path) else (SPACE_BEFORE_WORD, " ")
         self.added = byte_level_tokens(path)
         self.most = most
-        self.new: dict[str, bytes] = {}
+        self.new = Memory(self._recall)
         self.old: dict[str, bytes] = {}
 
     def pieces(self, text: str) -> list[str]:
@@ -83,17 +97,14 @@ class PieceEncoder:
 
     def encode(self, text: str | None) -> bytes:
         """The ids of a text; none for null and empty texts."""
-        parts = self.pieces(text or "")
-        missing = {p for p in parts if p not in self.new}
-        self.new.update((p, self.old[p] if p in self.old else self._ids(p)) for p in missing)
-        ids = b"".join(map(self.new.__getitem__, parts))
-        for p in missing:
-            if len(p) > LONGEST_KEPT:
-                del self.new[p]
+        ids = b"".join(map(self.new.__getitem__, self.pieces(text or "")))
         if len(self.new) > self.most:
-            self.old, self.new = self.new, {}
+            self.old, self.new = self.new, Memory(self._recall)
         return ids
 
+    def _recall(self, piece: str) -> bytes:
+        return self.old[piece] if piece in self.old else self._ids(piece)
+
     def _ids(self, piece: str) -> bytes:
         if self.added is not None and piece.removeprefix(" ").isalpha() and not UNSURE.search(piece) and not any(t in piece for t in self.added):
             # One word is one unit of the tokenizer, so its model alone gives the ids, in a third of the time.
