@@ -42,4 +42,8 @@ ORACLE_SQL: dict[str, str] = {
     "customer_segment_mix": _st.CUSTOMER_SEGMENT_MIX_SQL,
     "revenue_by_region_month": _st.REVENUE_BY_REGION_MONTH_SQL,
     "category_revenue_share": _st.CATEGORY_REVENUE_SHARE_SQL,
+    "product_month_pivot": _st.PRODUCT_MONTH_PIVOT_SQL,
+    "top_customers_per_city": _st.TOP_CUSTOMERS_PER_CITY_SQL,
+    "customer_purchase_summary": _st.CUSTOMER_PURCHASE_SUMMARY_SQL,
+    "customer_cohort_revenue": _st.CUSTOMER_COHORT_REVENUE_SQL,
 }

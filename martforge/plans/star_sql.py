@@ -289,3 +289,49 @@ SELECT CAST(year_number AS VARCHAR) AS year_label, category_name, n AS lines,
        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) * 100 / NULLIF(SUM(net) OVER y, 0), 2) AS DECIMAL(38,2)) AS pct_kumulativ
 FROM g WINDOW y AS (PARTITION BY year_number)
 """
+
+PRODUCT_MONTH_PIVOT_SQL = STAR_LINES_SQL + """
+SELECT CAST(year_number AS VARCHAR) AS viti, category_name AS kategoria, product_name AS produkti,
+  COALESCE(SUM(revenue_net) FILTER (month_number = 1), 0)::DECIMAL(22,2) AS jan,
+  COALESCE(SUM(revenue_net) FILTER (month_number = 2), 0)::DECIMAL(22,2) AS shk,
+  COALESCE(SUM(revenue_net) FILTER (month_number = 3), 0)::DECIMAL(22,2) AS mar,
+  COALESCE(SUM(revenue_net) FILTER (month_number = 4), 0)::DECIMAL(22,2) AS pri,
+  COALESCE(SUM(revenue_net) FILTER (month_number = 5), 0)::DECIMAL(22,2) AS maj,
+  COALESCE(SUM(revenue_net) FILTER (month_number = 6), 0)::DECIMAL(22,2) AS qer,
+  COALESCE(SUM(revenue_net) FILTER (month_number = 7), 0)::DECIMAL(22,2) AS kor,
+  COALESCE(SUM(revenue_net) FILTER (month_number = 8), 0)::DECIMAL(22,2) AS gus,
+  COALESCE(SUM(revenue_net) FILTER (month_number = 9), 0)::DECIMAL(22,2) AS sht,
+  COALESCE(SUM(revenue_net) FILTER (month_number = 10), 0)::DECIMAL(22,2) AS tet,
+  COALESCE(SUM(revenue_net) FILTER (month_number = 11), 0)::DECIMAL(22,2) AS nen,
+  COALESCE(SUM(revenue_net) FILTER (month_number = 12), 0)::DECIMAL(22,2) AS dhj,
+  SUM(revenue_net)::DECIMAL(22,2) AS total_vjetor,
+  COALESCE(MAX(revenue_net) FILTER (quarter_number = 1), 0)::DECIMAL(22,2) AS total_q1,
+  COALESCE(MAX(revenue_net) FILTER (quarter_number = 2), 0)::DECIMAL(22,2) AS total_q2,
+  COALESCE(MAX(revenue_net) FILTER (quarter_number = 3), 0)::DECIMAL(22,2) AS total_q3,
+  COALESCE(MAX(revenue_net) FILTER (quarter_number = 4), 0)::DECIMAL(22,2) AS total_q4
+FROM star GROUP BY year_number, category_name, product_name
+"""
+
+TOP_CUSTOMERS_PER_CITY_SQL = STAR_LINES_SQL + """,
+names AS (SELECT customer_id, country, county, city, arg_max(customer_name, v) AS customer_name
+          FROM (SELECT * FROM dc0 UNION ALL SELECT * FROM dc2) GROUP BY 1, 2, 3, 4),
+sums AS (SELECT country, county, city, customer_id, COUNT(*) AS lines, SUM(revenue_net) AS net FROM star GROUP BY 1, 2, 3, 4)
+SELECT country, county, city, row_number() OVER (PARTITION BY country, county, city ORDER BY net DESC, customer_id) AS renditja,
+  customer_id, customer_name, lines, CAST(net AS DECIMAL(22,2)) AS te_ardhura_neto
+FROM sums JOIN names USING (customer_id, country, county, city) QUALIFY renditja <= 3
+"""
+
+CUSTOMER_PURCHASE_SUMMARY_SQL = STAR_LINES_SQL + f""",
+g AS (SELECT customer_id, COUNT(DISTINCT customer_version) AS versions, COUNT(DISTINCT sale_code) AS invoices, COUNT(*) AS lines,
+        SUM(quantity) AS sasia, SUM(revenue_net) AS net, SUM(gross_profit) AS profit, MIN(sale_date) AS d1, MAX(sale_date) AS d2
+      FROM star GROUP BY 1)
+SELECT customer_id, versions, invoices, lines, sasia, CAST(net AS DECIMAL(22,2)) AS te_ardhura, CAST(profit AS DECIMAL(22,2)) AS fitimi,
+  d1 AS first_purchase, d2 AS last_purchase, CAST({mean2("net", "invoices")} AS DECIMAL(22,2)) AS aov
+FROM g
+"""
+
+CUSTOMER_COHORT_REVENUE_SQL = STAR_LINES_SQL + f"""
+SELECT year(c.customer_since) AS cohort_year, year_number AS sale_year, COUNT(DISTINCT customer_id) AS customers, COUNT(*) AS lines,
+  CAST(SUM(revenue_net) AS DECIMAL(22,2)) AS te_ardhura_neto
+FROM star JOIN {_customers_at(T2)} c USING (customer_id) GROUP BY 1, 2
+"""
