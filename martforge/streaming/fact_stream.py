@@ -1,7 +1,7 @@
 """Keep the sales fact current from invoice lines arriving as a stream.
 
 Each micro-batch (``foreachBatch``):
-  1. drops lines repeated inside the batch (by item_id);
+  1. stores lines repeated inside the batch once (by item_id);
   2. drops lines already stored by earlier batches (anti-join reading only
      the sink's item_id column, earlier epochs only);
   3. sets aside lines failing the value checks (quarantine, with reason);
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from martforge.plans.warehouse import path_exists
 
 from martforge.plans.fact import fact_candidates
-from martforge.plans.quarantine import value_check_failures
+from martforge.plans.quarantine import value_check_failures, value_check_reason
 from martforge.sources.schemas import SOURCE_SCHEMAS
 
 STREAM_FACT_COLUMNS = ["item_id", "time_key", "product_key", "customer_key", "quantity",
@@ -35,11 +35,14 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def read_line_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
-                     max_files_per_trigger: int = 1) -> DataFrame:
+                     max_bytes_per_trigger: int = 8 << 30) -> DataFrame:
     """invoice_lines files landing in ``folder`` (only names matching
-    ``file_glob`` when given), oldest first."""
+    ``file_glob`` when given), oldest first.
+
+    A batch takes files up to a size, however many they are: each batch reads all
+    invoices, so a table of many small files would read them again for every file."""
     r = (spark.readStream.schema(SOURCE_SCHEMAS["invoice_lines"])
-         .option("maxFilesPerTrigger", max_files_per_trigger)
+         .option("maxBytesPerTrigger", max_bytes_per_trigger)
          .option("latestFirst", "false"))
     if file_glob:
         r = r.option("pathGlobFilter", file_glob)
@@ -83,27 +86,26 @@ class FactStream:
         return None if df is None else df.filter(F.col("epoch") < epoch)
 
     def process_batch(self, batch: DataFrame, epoch: int) -> None:
-        lines = batch.dropDuplicates(["item_id"])
+        lines = batch
         pend = self._earlier(self.pending, epoch)
         if pend is not None:
             # pending lines of the latest epoch that wrote them (each epoch
             # rewrites the whole pending set)
             last = pend.agg(F.max("epoch")).first()[0]
             if last is not None:
-                lines = (lines.unionByName(pend.filter(F.col("epoch") == last).drop("epoch"))
-                         .dropDuplicates(["item_id"]))
+                lines = lines.unionByName(pend.filter(F.col("epoch") == last).drop("epoch"))
         stored = self._stored()
         if stored is not None:
             lines = lines.join(stored.filter(F.col("epoch") < epoch).select("item_id"), "item_id", "left_anti")
-        bad = value_check_failures(lines)
-        bad.withColumn("epoch", F.lit(epoch)).write.mode("overwrite").parquet(
-            f"{self.quarantine}/epoch={epoch}")
-        good = lines.join(bad.select("item_id"), "item_id", "left_anti")
-        known = self.invoices.select("sale_id").distinct()
-        waiting = good.join(known, "sale_id", "left_anti")
+        # Repeated lines are copies, so each output drops them after it took its few or many lines.
+        reason = value_check_reason()
+        (value_check_failures(lines).dropDuplicates(["item_id"]).withColumn("epoch", F.lit(epoch))
+         .write.mode("overwrite").parquet(f"{self.quarantine}/epoch={epoch}"))
+        good = lines.filter(reason.isNull())
+        waiting = good.join(self.invoices.select("sale_id"), "sale_id", "left_anti").dropDuplicates(["item_id"])
         waiting.write.mode("overwrite").parquet(f"{self.pending}/epoch={epoch}")
-        ready = good.join(known, "sale_id", "left_semi")
-        self._load(ready, self.sink, epoch)
+        # The join to the invoices leaves out the waiting lines.
+        self._load(good.dropDuplicates(["item_id"]), self.sink, epoch)
 
     def run(self, source: DataFrame, checkpoint: str, available_now: bool = True):
         q = (source.writeStream.foreachBatch(self.process_batch)

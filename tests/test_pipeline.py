@@ -127,3 +127,13 @@ def test_stream_loads_lines_whose_invoice_comes_later(spark, small, loaded):
     for _ in range(2):
         late = run(invoices)
         assert len(late) == len(want) and set(late) == want
+
+
+def test_many_small_files_make_one_batch(spark, small, loaded):
+    raw, wh, _, _ = loaded
+    s = star(wh)
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    raw["invoice_lines"].repartition(6).write.parquet(f"{folder}/lines")
+    job = FactStream(spark, once_by_key(raw["invoices"], "invoices"), s["dim_time"], s["dim_product"], s["dim_customer"], f"{folder}/out")
+    job.run(read_line_stream(spark, f"{folder}/lines"), f"{folder}/checkpoint")
+    assert spark.read.parquet(f"{folder}/out/fact").select("epoch").distinct().count() == 1
