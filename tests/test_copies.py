@@ -1,7 +1,9 @@
 """Rows delivered more than once, and counts that must not cost a sketch for each row."""
 
-from martforge.plans.source_reports import monthly_active_customers_approx
-from martforge.sources.tables import once_by_key, once_given_repeated, repeated_keys
+from martforge.plans.pipeline import _write_observed
+from martforge.plans.reload import differing_rows
+from martforge.plans.source_reports import line_sums, monthly_active_customers_approx
+from martforge.sources.tables import once_by_key, once_given_repeated, repeated_keys, repeated_rows
 
 
 def test_only_repeated_rows_are_shuffled(spark):
@@ -19,3 +21,33 @@ def test_months_hold_the_sketches(spark):
     plan = report._jdf.queryExecution().optimizedPlan().toString()
     grouped = [line for line in plan.splitlines() if "approx_count_distinct" in line]
     assert grouped and not any("sale_id" in line for line in grouped)
+
+
+def test_stored_copies_are_not_searched_again(spark):
+    lines = spark.createDataFrame([(1, "a"), (2, "b"), (2, "b"), (None, "c"), (None, "c"), (3, "d")], "item_id long, text string")
+    copies = repeated_rows(lines, "invoice_lines")
+    assert copies.count() == 4
+    once = once_given_repeated(lines, "invoice_lines", copies, copies)
+    assert sorted(map(str, once.collect())) == sorted(map(str, once_by_key(lines, "invoice_lines").collect()))
+    assert "LeftSemi" not in once._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_months_are_written_by_the_tasks_that_have_them(spark, tmp_path):
+    rows = spark.range(0, 100, 1, 4).selectExpr("id", "id % 2 as month")
+    assert _write_observed(rows, f"{tmp_path}/fact", "month", key="id") == {"rows": 100, "max_key": 99}
+    assert [len(list((tmp_path / "fact" / f"month={m}").glob("*.parquet"))) for m in (0, 1)] == [4, 4]
+
+
+def test_lines_are_shuffled_once_for_their_sums(spark):
+    lines = spark.sql("""select id div 2 as item_id, id div 4 as sale_id, 2 as quantity, cast(1.5 as decimal(10,2)) as unit_price,
+                         cast(null as decimal(5,2)) as discount_pct, cast(20 as decimal(5,2)) as tax_rate from range(12)""")
+    sums = line_sums(lines, 3)
+    assert sorted((r.sale_id, r.line_count, str(r.line_total)) for r in sums.collect()) == [(0, 2, "7.20"), (1, 2, "7.20"), (2, 2, "7.20")]
+    assert sums._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1].count("Exchange") == 1
+
+
+def test_differing_rows_count_repeats_and_nulls(spark):
+    one = spark.createDataFrame([(1, None), (None, 1), (2, 2), (2, 2), (3, 3)], "a int, b int")
+    other = spark.createDataFrame([(None, 1), (None, 1), (2, 2), (3, 3)], "a int, b int")
+    assert differing_rows(one, one) == 0
+    assert differing_rows(one, other) == 3
