@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from martforge.plans.stage import stage_columns
 from martforge.plans.warehouse import Warehouse
-from martforge.sources.feeds import source_as_of
+from martforge.sources.feeds import repeated_sales, source_as_of
 
 IDS_PER_RANGE = 65_536
 
@@ -39,8 +39,9 @@ def compare(copies: dict[str, DataFrame], source: dict[str, DataFrame]) -> DataF
     sizes = ranges.groupBy("table_name").agg(F.sum("source_rows").alias("source_rows"), F.sum("stage_rows").alias("stage_rows"))
     differing = ranges.where("source_rows <> stage_rows or rest <> 0").select(F.col("table_name").alias("t"), F.col("id_range").alias("r"))
 
+    # One row for each range at most; known before the join, so that rows of equal ranges are not even shuffled.
     hashes = lambda side: F.array_sort(F.collect_list(F.when(F.col("side") == side, F.col("row"))))
-    single = (rows.join(differing, F.col("id_range").eqNullSafe(F.col("r")) & (F.col("table_name") == F.col("t")), "left_semi")
+    single = (rows.join(F.broadcast(differing), F.col("id_range").eqNullSafe(F.col("r")) & (F.col("table_name") == F.col("t")), "left_semi")
               .groupBy("table_name", "id").agg(of("source").alias("s"), of("stage").alias("c"), (hashes("source") != hashes("stage")).alias("differs")))
     both = (F.col("s") > 0) & (F.col("c") > 0)
     found = single.groupBy("table_name").agg(
@@ -54,9 +55,9 @@ def compare(copies: dict[str, DataFrame], source: dict[str, DataFrame]) -> DataF
 
 def stage_vs_source(wh: Warehouse, raw: dict[str, DataFrame], cutoffs: dict[int, str]) -> DataFrame:
     """Compare the stage batches of ``cutoffs`` (batch id: cutoff it was loaded at) with the source as of then."""
-    parts = []
+    parts, repeated = [], repeated_sales(raw)
     for batch, cutoff in cutoffs.items():
-        source, _ = source_as_of(raw, cutoff)
+        source, _ = source_as_of(raw, cutoff, repeated)
         copies = {t: wh.spark.read.parquet(wh.stage_path(batch, t)) for t in source}
         parts.append(compare(copies, source).withColumn("batch_id", F.lit(batch).cast("bigint")))
     log = wh.load_log().select("batch_id", "table_name", F.col("rows_loaded").alias("logged_rows"))
