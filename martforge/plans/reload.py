@@ -34,8 +34,22 @@ def rebuild_preview(fact: DataFrame, stage: dict[str, DataFrame], as_of, calenda
         money(F.sum("gross_profit"), "fitimi_now"), money(F.sum("fresh.gross_profit"), "fitimi_rebuilt"))
 
 
+#: Groups into which rows are dealt by their hash to find where two tables differ.
+DIGESTS = 16_384
+
+
 def differing_rows(one: DataFrame, other: DataFrame) -> int:
-    """How many rows only one of two tables has; repeated rows count as often as they are surplus, nulls are equal."""
+    """How many rows only one of two tables has; repeated rows count as often as they are surplus, nulls are equal.
+
+    Both tables are first reduced to digests of groups of rows, which Spark combines before the
+    shuffle; only rows of groups that differ are then compared as a whole."""
     signed = one.withColumn("_side", F.lit(1)).unionByName(other.withColumn("_side", F.lit(-1)))
+    # Nulls are told apart from each other, because a hash passes over them.
+    columns = [x for c in one.columns for x in (F.col(c).isNull(), F.col(c))]
+    signed = signed.withColumn("_group", F.pmod(F.hash(*columns), F.lit(DIGESTS)))
+    digest = F.sum(F.xxhash64(*columns).cast("decimal(38,0)") * F.col("_side"))
+    differing = (signed.groupBy("_group").agg(F.sum("_side").alias("_rows"), digest.alias("_digest"))
+                 .where("_rows <> 0 or _digest <> 0").select("_group"))
+    signed = signed.join(F.broadcast(differing), "_group", "left_semi")
     surplus = signed.groupBy(*one.columns).agg(F.abs(F.sum("_side")).alias("n"))
     return surplus.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
