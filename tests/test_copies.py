@@ -3,6 +3,7 @@
 from martforge.plans.pipeline import _write_observed
 from martforge.plans.reload import differing_rows
 from martforge.plans.source_reports import line_sums, monthly_active_customers_approx
+from martforge.session import apply_job_conf
 from martforge.sources.tables import once_by_key, once_given_repeated, repeated_keys, repeated_rows
 
 
@@ -51,3 +52,22 @@ def test_differing_rows_count_repeats_and_nulls(spark):
     other = spark.createDataFrame([(None, 1), (None, 1), (2, 2), (3, 3)], "a int, b int")
     assert differing_rows(one, one) == 0
     assert differing_rows(one, other) == 3
+
+
+def test_rows_are_told_from_copies_by_a_plain_key(spark):
+    lines = spark.createDataFrame([(1, "a"), (2, "b"), (2, "b"), (None, "c"), (3, "d")], "item_id long, text string")
+    copies = repeated_rows(lines, "invoice_lines")
+    once = once_given_repeated(lines, "invoice_lines", copies, copies)
+    assert sorted(map(str, once.collect())) == sorted(map(str, once_by_key(lines, "invoice_lines").collect()))
+    joins = [line for line in once._jdf.queryExecution().optimizedPlan().toString().splitlines() if "LeftAnti" in line]
+    assert joins and not any("coalesce" in line for line in joins)
+
+
+def test_months_are_written_without_sorting_the_rows(spark, tmp_path):
+    apply_job_conf(spark)
+    spark.sql(f"create table unsorted_months (id long, month long) using parquet partitioned by (month) location '{tmp_path}/months'")
+    try:
+        plan = spark.sql("explain insert into unsorted_months select id, id % 40 from range(100)").first()[0]
+    finally:
+        spark.sql("drop table unsorted_months")
+    assert "Insert" in plan and "Sort" not in plan
