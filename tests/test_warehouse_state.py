@@ -42,6 +42,13 @@ def wh(spark, raw):
     return wh
 
 
+def test_buyers_are_told_apart_for_the_top_products_only(spark, wh):
+    """The names of a product version are not shuffled with every customer who bought it."""
+    plan = spark.table("views_test.v_r02_top_products")._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    counts = [line for line in plan if "count(distinct customer_key" in line]
+    assert counts and not any("sum(" in line for line in counts)
+
+
 @pytest.mark.parametrize("view", REPORT_VIEWS)
 def test_views_show_the_newest_star(spark, wh, view):
     name = REPORT_VIEWS[view][0]
