@@ -15,11 +15,11 @@ from martforge.plans import cube, reports
 from martforge.plans.constraints import constraint_violations
 from martforge.plans.fact import item_bitmaps, without_stored
 from martforge.plans.pipeline import etl_incremental, etl_initial, etl_series, star
-from martforge.plans.stage import audit_stage_log, read_stage, stage_load, stage_log_published
+from martforge.plans.stage import audit_stage_log, read_stage, sales_by_load, stage_load, stage_log_published, with_audit
 from martforge.plans.stage_check import compare, stage_vs_source
 from martforge.plans.views import REPORT_VIEWS, register_report_views
 from martforge.plans.warehouse import Warehouse
-from martforge.sources.feeds import source_as_of
+from martforge.sources.feeds import repeated_sales, source_as_of
 from martforge.sources.tables import read_sources
 
 
@@ -143,6 +143,20 @@ def test_series_goes_on_where_it_stopped(spark, raw):
     assert loads[1].lines_added > 0 and star(wh)["dim_time"].agg(F.max("full_date")).first()[0] == dt.date(2026, 3, 1)
 
 
+def test_series_prepares_its_sales_once(spark, raw):
+    """Each load copies what the source held on its day, and reads no rows that came later."""
+    more = {t: raw[t].union(raw[t].limit(5)) for t in ("invoices", "invoice_lines")}
+    days = [dt.date(2024, 1, 10), dt.date(2024, 2, 1), dt.date(2024, 3, 1)]
+    sales = sales_by_load(more, repeated_sales(more), days[0], days[-1])
+    for day in days:
+        want, _ = source_as_of({**raw, **more}, day)
+        for table, got in sales(day).items():
+            audited = [rows(with_audit(table, t, 1, dt.datetime(2024, 1, 1))) for t in (got, want[table])]
+            assert audited[0] and audited[0] == audited[1]
+            plan = got._jdf.queryExecution().executedPlan().toString()
+            assert "(_seen_by#" in plan.split("PartitionFilters")[1] and f"<= {day})" in plan.split("PartitionFilters")[1]
+
+
 def test_item_index_tells_stored_lines(spark):
     ids = [1, 2, 8, 32767, 32768, 32769, 65536, 65537, 10**12, 10**12 + 5]
     frame = lambda some: spark.createDataFrame([(i,) for i in some], "item_id long")
