@@ -4,7 +4,8 @@ from martforge.plans.pipeline import _write_observed
 from martforge.plans.reload import differing_rows
 from martforge.plans.source_reports import line_sums, monthly_active_customers_approx
 from martforge.session import apply_job_conf
-from martforge.sources.tables import once_by_key, once_given_repeated, repeated_keys, repeated_rows
+from martforge.sources import tables
+from martforge.sources.tables import key_counts, once_by_key, once_given_repeated, repeated_keys, repeated_rows
 
 
 def test_only_repeated_rows_are_shuffled(spark):
@@ -15,6 +16,16 @@ def test_only_repeated_rows_are_shuffled(spark):
     assert sorted(map(str, once.collect())) == sorted(map(str, once_by_key(lines, "invoice_lines").collect()))
 
 
+def test_more_keys_take_more_tasks(spark, monkeypatch):
+    """No task counts all keys of the one file that holds them."""
+    monkeypatch.setattr(tables, "ROWS_PER_TASK", 10)
+    counts = key_counts(spark.range(0, 100, 1, 1).selectExpr("id % 90 as item_id"), "invoice_lines")
+    assert sorted(r["count"] for r in counts.collect()) == [1] * 80 + [2] * 10
+    plan = counts._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1]
+    assert plan.count("Exchange") == 1 and "partial_count" in plan.split("Exchange")[0] and "partial_count" not in plan.split("Exchange")[1]
+    assert counts.rdd.getNumPartitions() == 11
+
+
 def test_months_hold_the_sketches(spark):
     sales = spark.sql("select id div 2 as sale_id, id % 7 as customer_id, date'2024-01-05' as sale_date from range(40)")
     report = monthly_active_customers_approx(sales)
